@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnkit import sqlref as sq
 from churnkit.functions.dates import to_yyyymmdd, valid_yyyymmdd
 from churnkit.operators.billing import BILLING_ROLLUP_SQL, billing_rollup, monthly_billing
 from churnkit.operators.members import DEFAULT_AS_OF, MEMBER_BLOCK_SQL, member_block
@@ -83,3 +84,20 @@ LEFT JOIN ({BILLING_ROLLUP_SQL}) b USING (msno)
 COMPLETE_CASE_FEATURES_SQL = f"""
 SELECT * FROM ({USER_FEATURES_SQL}) f WHERE COLUMNS(*) IS NOT NULL
 """
+
+SUBMISSION_FEATURES_SQL = f"""
+SELECT {", ".join(c for c in FEATURE_COLUMNS if c != "is_churn")}
+FROM ({MEMBER_BLOCK_SQL.replace("churn_labels", "submission")}) mb
+LEFT JOIN ({USAGE_ROLLUP_SQL}) u USING (msno)
+LEFT JOIN ({BILLING_ROLLUP_SQL}) b USING (msno)
+"""
+
+# Features from events up to 2017-02-28 only, tenure measured to that date.
+FEATURES_AS_OF_CUTOFF_SQL = f"""
+WITH user_logs AS (SELECT * FROM user_logs WHERE date <= 20170228 AND {sq.try_ymd('date')} IS NOT NULL),
+transactions AS (SELECT * FROM transactions WHERE transaction_date <= 20170228)
+SELECT {_FEATURE_LIST}
+FROM ({MEMBER_BLOCK_SQL.replace("DATE '2017-04-30'", "DATE '2017-02-28'")}) mb
+LEFT JOIN ({USAGE_ROLLUP_SQL}) u USING (msno)
+LEFT JOIN ({BILLING_ROLLUP_SQL}) b USING (msno)
+"""

@@ -125,3 +125,13 @@ def contract_type_name(dtype: T.DataType) -> str:
         if isinstance(dtype, cls):
             return name
     return dtype.simpleString().upper()
+
+
+# SQL type of each feature column, in table order.
+FEATURE_TYPES = dict(zip(FEATURE_COLUMNS, [
+    "STRING", "INT", "INT", "DATE", "DOUBLE",
+    "DOUBLE", "DOUBLE", "DOUBLE", "DOUBLE", "DOUBLE", "DOUBLE", "DOUBLE", "BIGINT", "DOUBLE",
+    "DOUBLE", "BIGINT", "DOUBLE", "DOUBLE",
+    "INT", "INT", "BIGINT", "INT", "BIGINT", "INT", "BIGINT", "INT", "BIGINT", "INT", "BIGINT",
+    "BIGINT", "INT", "INT",
+]))

@@ -29,6 +29,9 @@ def build_session(master: str | None = None, app_name: str = "churnkit",
         builder = builder.master(master)
     for key, value in {**DEFAULT_CONF, **conf}.items():
         builder = builder.config(key, value)
+    if master and master.startswith("local"):
+        # In local mode the driver JVM is the only executor.
+        builder = builder.config("spark.driver.memory", conf.get("spark.driver.memory", "16g"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = builder.getOrCreate()

@@ -32,14 +32,23 @@ def _norm(v):
     if isinstance(v, (int, float)):
         if isinstance(v, float) and math.isnan(v):
             return None
-        return float(f"{float(v):.10g}")
+        return float(v)
     return v
 
 
+def _close(x, y) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-12)
+    return x == y
+
+
 def rows_of(pdf: pd.DataFrame) -> list[tuple]:
     pdf = pdf.astype(object).where(pdf.notna(), None)
     rows = [tuple(_norm(v) for v in r) for r in pdf.itertuples(index=False, name=None)]
-    return sorted(rows, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
+    def key(r):
+        return tuple((x is None, str(type(x)), float(f"{x:.6g}") if isinstance(x, float) else x if x is not None else 0)
+                     for x in r)
+    return sorted(rows, key=key)
 
 
 def assert_same(spark_df: DataFrame, con: duckdb.DuckDBPyConnection, sql: str) -> int:
@@ -50,5 +59,5 @@ def assert_same(spark_df: DataFrame, con: duckdb.DuckDBPyConnection, sql: str) -
     a, e = rows_of(actual), rows_of(expected)
     assert len(a) == len(e), f"{len(a)} rows, expected {len(e)}"
     for ra, re_ in zip(a, e):
-        assert ra == re_, f"{ra}\n!=\n{re_}"
+        assert len(ra) == len(re_) and all(_close(x, y) for x, y in zip(ra, re_)), f"{ra}\n!=\n{re_}"
     return len(a)
