@@ -42,16 +42,10 @@ def billing_events(transactions: DataFrame, method: int = DOMINANT_PAYMENT_METHO
     ).withColumn("transaction_month", month_start("transaction_date"))
 
 
-def monthly_billing(transactions: DataFrame, method: int = DOMINANT_PAYMENT_METHOD) -> DataFrame:
-    """One row per (msno, transaction_month) of modes, maxima and the signed largest gap.
-
-    Modes take the most frequent non-NULL value, the smallest winning a tie.
-    For the largest gap, when x and -x tie the earlier transaction date wins,
-    then the positive value.  Repeated events count each time.
-    """
-    events = billing_events(transactions, method)
+def monthly_aggregates() -> list:
+    """The user-month aggregates over billing events (shared by batch and stream)."""
     earlier_first = F.negative(F.unix_date("transaction_date")).alias("earlier")
-    return events.groupBy("msno", "transaction_month").agg(
+    return [
         mode_of("payment_method_most_common").alias("payment_method_most_common_agg_mode"),
         mode_of("payment_plan_days").alias("payment_plan_days_agg_mode"),
         mode_of("plan_list_price").alias("plan_list_price_agg_mode"),
@@ -60,7 +54,19 @@ def monthly_billing(transactions: DataFrame, method: int = DOMINANT_PAYMENT_METH
         F.max("is_cancel").alias("is_cancel_max"),
         signed_abs_max("plan_actual_diff", earlier_first).alias("plan_actual_diff_abs_max"),
         mode_of("plan_actual_diff").alias("plan_actual_diff_agg_mode"),
-    ).select(*MONTHLY_BILLING)
+    ]
+
+
+def monthly_billing(transactions: DataFrame, method: int = DOMINANT_PAYMENT_METHOD) -> DataFrame:
+    """One row per (msno, transaction_month) of modes, maxima and the signed largest gap.
+
+    Modes take the most frequent non-NULL value, the smallest winning a tie.
+    For the largest gap, when x and -x tie the earlier transaction date wins,
+    then the positive value.  Repeated events count each time.
+    """
+    events = billing_events(transactions, method)
+    return (events.groupBy("msno", "transaction_month").agg(*monthly_aggregates())
+            .select(*MONTHLY_BILLING))
 
 
 def billing_rollup(monthly: DataFrame) -> DataFrame:

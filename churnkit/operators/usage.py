@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnkit import sqlref as sq
-from churnkit.functions.aggregates import exact_mean, exact_sum, ratio_mean
 from churnkit.functions.plays import full_pct, num_songs, short_pct
 from churnkit.schemas import PLAY_BUCKETS, USAGE_BLOCK
 
@@ -38,6 +37,35 @@ def log_day_metrics(user_logs: DataFrame) -> DataFrame:
     )
 
 
+def usage_partials(kept: DataFrame, keys: list[str]) -> DataFrame:
+    """Mergeable per-key sums and counts behind the usage means.
+
+    Everything here is a sum or a count, so partial results from different
+    batches or tasks combine by addition (used by the streaming rollup).
+    """
+    aggs = []
+    for c in PLAY_BUCKETS + ["num_unq", "num_songs"]:
+        aggs += [F.sum(F.col(c).cast("long")).alias(f"{c}_s"), F.count(c).alias(f"{c}_n")]
+    for c, scale in (("total_secs", "decimal(38,9)"), ("full_pct", "decimal(38,18)"),
+                     ("short_pct", "decimal(38,18)")):
+        val = F.when(~F.isnan(F.col(c)), F.col(c))
+        aggs += [F.sum(val.cast(scale)).alias(f"{c}_s"), F.count(val).alias(f"{c}_n")]
+    aggs.append(F.count(F.lit(1)).alias("num_log_entries"))
+    return kept.groupBy(*keys).agg(*aggs)
+
+
+def usage_from_partials(partials: DataFrame) -> DataFrame:
+    """The 13 usage measures from :func:`usage_partials` columns."""
+    def mean(c):
+        return F.try_divide(F.col(f"{c}_s").cast("double"), F.col(f"{c}_n").cast("double"))
+    return partials.select(
+        "msno", *[mean(c).alias(f"{c}_mean") for c in PLAY_BUCKETS + ["num_unq", "num_songs"]],
+        F.col("num_songs_s").alias("num_songs_sum"), mean("total_secs").alias("total_secs_mean"),
+        F.col("total_secs_s").cast("double").alias("total_secs_sum"),
+        "num_log_entries", mean("full_pct").alias("full_pct_mean"),
+        mean("short_pct").alias("short_pct_mean")).select("msno", *USAGE_BLOCK)
+
+
 def usage_rollup(user_logs: DataFrame) -> DataFrame:
     """The 13 usage measures per user over plausible days.
 
@@ -47,17 +75,7 @@ def usage_rollup(user_logs: DataFrame) -> DataFrame:
     the rows costs one pre-aggregated row per map task, not a hot reducer.
     """
     kept = with_play_measures(plausible_days(user_logs))
-    aggs = [exact_mean(c, integral=True).alias(f"{c}_mean") for c in PLAY_BUCKETS + ["num_unq"]]
-    aggs += [
-        exact_mean("num_songs", integral=True).alias("num_songs_mean"),
-        F.sum("num_songs").alias("num_songs_sum"),
-        exact_mean("total_secs").alias("total_secs_mean"),
-        exact_sum("total_secs").alias("total_secs_sum"),
-        F.count(F.lit(1)).alias("num_log_entries"),
-        ratio_mean("full_pct").alias("full_pct_mean"),
-        ratio_mean("short_pct").alias("short_pct_mean"),
-    ]
-    return kept.groupBy("msno").agg(*aggs).select("msno", *USAGE_BLOCK)
+    return usage_from_partials(usage_partials(kept, ["msno"]))
 
 
 def heavy_listening_days(user_logs: DataFrame, min_songs: int = 100) -> DataFrame:
