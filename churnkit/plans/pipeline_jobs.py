@@ -1,0 +1,62 @@
+"""Jobs for restartable builds, incremental refresh and validated ingestion."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from churnkit.operators import features
+from churnkit.plans import stages
+from churnkit.session import work_path
+from churnkit.sources.tables import ChurnInputs, load_inputs, table_path
+
+FEATURE_INPUTS = ["churn_labels", "members", "user_logs", "transactions"]
+# Events dated up to this yyyyMMdd value form the first arrival.
+FIRST_ARRIVAL_END = 20170315
+
+
+def feature_stage_resume(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run (or resume) the staged feature build for these inputs and return the feature table.
+
+    Stage outputs live under a folder named by a fingerprint of the input
+    files, so a later run over the same inputs resumes from whatever stages
+    finished, and a run over changed inputs starts afresh.
+    """
+    fp = stages.input_fingerprint(spark, base_dir, FEATURE_INPUTS)
+    store = stages.StageStore(spark, work_path(spark, "stages", fp))
+    return stages.staged_feature_build(store, load_inputs(spark, base_dir))
+
+
+def _arrivals(t: ChurnInputs) -> tuple[ChurnInputs, DataFrame, DataFrame]:
+    first_logs = t.user_logs.where(F.col("date") <= FIRST_ARRIVAL_END)
+    first_tx = t.transactions.where(F.col("transaction_date") <= FIRST_ARRIVAL_END)
+    later_logs = t.user_logs.where(~F.coalesce(F.col("date") <= FIRST_ARRIVAL_END, F.lit(False)))
+    later_tx = t.transactions.where(~F.coalesce(F.col("transaction_date") <= FIRST_ARRIVAL_END, F.lit(False)))
+    first = ChurnInputs(t.members, first_tx, first_logs, t.churn_labels, t.submission)
+    return first, later_logs, later_tx
+
+
+def feature_refresh_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Build features from the first arrival, save them, then merge the second arrival in."""
+    t = load_inputs(spark, base_dir)
+    first, later_logs, later_tx = _arrivals(t)
+    root = work_path(spark, "refresh", unique=True)
+    table = f"{root}/user_features"
+    stages.save_bucketed_features(
+        features.user_features(first.churn_labels, first.members, first.user_logs, first.transactions), table)
+    stages.refresh_features(spark, table, f"{root}/staging", t, later_logs, later_tx)
+    return stages.read_features(spark, table)
+
+
+INGEST_TABLES = ["members", "transactions", "user_logs", "churn_labels", "submission"]
+
+
+def raw_ingest_validation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Validate the five raw inputs; save clean and quarantined rows; return rule counts."""
+    output = work_path(spark, "ingest", unique=True)
+    parts = [stages.validate_table(spark, name, table_path(base_dir, name), output)
+             for name in INGEST_TABLES]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
