@@ -66,3 +66,13 @@ def to_yyyymmdd(value: dt.date | str) -> int:
     if isinstance(value, str):
         value = dt.date.fromisoformat(value)
     return value.year * 10000 + value.month * 100 + value.day
+
+
+def to_numeric(c: str | Column, dtype: str = "double", strict: bool = True) -> Column:
+    """Text to a number of type ``dtype``: bad text raises when ``strict``, else NULL."""
+    c = _as_col(c)
+    parsed = F.try_cast(F.trim(c), dtype)
+    if not strict:
+        return parsed
+    return F.when(c.isNotNull() & parsed.isNull(),
+                  F.raise_error(F.concat(F.lit("not a number: "), c)).cast(dtype)).otherwise(parsed)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -175,21 +176,32 @@ def model_assessment_round2(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "model string, train_loss double, test_loss double")
 
 
+TUNING_GRID = [(it, depth, 0.1) for it in (30, 60) for depth in (3, 5)]
+
+
 def tune_categorical_boosting(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Cross-validated log loss of the chosen model over a grid of its settings, best first."""
+    """Cross-validated log loss of the chosen model over a grid of its settings, best first.
+
+    Every (setting, fold) fit is independent; they run from a small thread
+    pool so their Spark jobs share the cluster.
+    """
     folds = _training_folds(spark, base_dir).persist()
-    grid = [(it, d, r) for it in (30, 60) for d in (3, 5) for r in (0.1,)]
-    rows = []
+
+    def one(task):
+        (it, depth, rate), f = task
+        train, test = folds.where(F.col("fold") != f), folds.where(F.col("fold") == f)
+        m = models.fit_categorical_boosting(train, max_iter=it, depth=depth, rate=rate)
+        return (it, depth, rate), evaluation.log_loss(m.score(train)), evaluation.log_loss(m.score(test))
+
     try:
-        for it, d, r in grid:
-            losses = []
-            for f in range(5):
-                train, test = folds.where(F.col("fold") != f), folds.where(F.col("fold") == f)
-                m = models.fit_categorical_boosting(train, max_iter=it, depth=d, rate=r)
-                losses.append((evaluation.log_loss(m.score(train)), evaluation.log_loss(m.score(test))))
-            rows.append((it, d, r, sum(a for a, _ in losses) / 5, sum(b for _, b in losses) / 5))
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            results = list(pool.map(one, [(g, f) for g in TUNING_GRID for f in range(5)]))
     finally:
         folds.unpersist()
+    rows = []
+    for g in TUNING_GRID:
+        mine = [(a, b) for key, a, b in results if key == g]
+        rows.append((*g, sum(a for a, _ in mine) / len(mine), sum(b for _, b in mine) / len(mine)))
     out = spark.createDataFrame(rows, "max_iter int, max_depth int, learning_rate double, "
                                       "train_loss double, test_loss double")
     return out.orderBy("test_loss")
