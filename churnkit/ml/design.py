@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnkit.ml.stages import CenteredPCA, ChannelIndicators, PopulationScaler
+from churnkit.operators.features import COMPLETE_CASE_FEATURES_SQL
 from churnkit.schemas import (
     BILLING_PCA_INPUTS, FS2_EXTRA, PASSTHROUGH_FLAGS, SCALED_NUMERICS, SHARED_FEATURES,
     SONG_PCA_INPUTS,
@@ -111,3 +112,15 @@ def scale_population(fs1: DataFrame) -> DataFrame:
     """Z-score the six numerics of feature set 1 over all rows (population deviation)."""
     model = PopulationScaler(inputCols=SCALED_NUMERICS).fit(fs1)
     return model.transform(fs1).select("msno", *SCALED_NUMERICS)
+
+
+FEATURE_SET_TWO_SQL = f"SELECT {', '.join(FS2_COLUMNS)} FROM ({COMPLETE_CASE_FEATURES_SQL}) c"
+
+ONE_HOT_REGISTRATION_SQL = f"""
+WITH c AS ({COMPLETE_CASE_FEATURES_SQL}),
+levels AS (SELECT v, CAST(row_number() OVER (ORDER BY v) AS INTEGER) AS position
+           FROM (SELECT DISTINCT registered_via AS v FROM c) d)
+SELECT c.msno, 'reg_via_' || CASE WHEN v < 0 THEN 'neg' || CAST(-v AS VARCHAR) ELSE CAST(v AS VARCHAR) END
+         AS feature, position, CAST(c.registered_via = v AS INTEGER) AS value
+FROM c, levels
+"""

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnkit.operators.features import COMPLETE_CASE_FEATURES_SQL
+
 TEST_SHARE = 0.3
 SPLIT_SEED = 12
 N_FOLDS = 5
@@ -52,9 +54,22 @@ def stratified_folds(df: DataFrame, label: str = "is_churn", k: int = N_FOLDS,
             .drop("_h", "_b", "_r", "_off"))
 
 
-TRAIN_TEST_SPLIT_SQL_TEMPLATE = """
+
+def _unit_hash_sql(seed: int) -> str:
+    return f"(CAST(('0x' || substr(md5('{seed}:' || msno), 1, 8)) AS BIGINT) / 4294967296.0)"
+
+
+# The split in SQL over the raw tables (complete-case users).
+TRAIN_TEST_SPLIT_SQL = f"""
+SELECT msno, is_churn,
+       CASE WHEN {_unit_hash_sql(SPLIT_SEED)} < {TEST_SHARE} THEN 'test' ELSE 'train' END AS split
+FROM ({COMPLETE_CASE_FEATURES_SQL}) c
+"""
+
+# Folds of the training users while they fit in one bucket (fewer than a million).
+STRATIFIED_FOLDS_SQL = f"""
 SELECT msno, is_churn,
-       CASE WHEN CAST(('0x' || substr(md5('12:' || msno), 1, 8)) AS BIGINT) / 4294967296.0 < 0.3
-            THEN 'test' ELSE 'train' END AS split
-FROM ({complete}) c
+       CAST((row_number() OVER (PARTITION BY is_churn ORDER BY {_unit_hash_sql(FOLD_SEED)}, msno) - 1) % {N_FOLDS}
+            AS INTEGER) AS fold
+FROM ({TRAIN_TEST_SPLIT_SQL}) s WHERE split = 'train'
 """

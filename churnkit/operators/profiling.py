@@ -210,13 +210,12 @@ def approx_describe(df: DataFrame, columns: list[str], accuracy: int = 10_000) -
 
 def value_shares(df: DataFrame, table_name: str, column: str) -> DataFrame:
     """Share of each non-NULL value of one column, repeats counted."""
-    counts = (df.where(F.col(column).isNotNull())
-              .groupBy(F.col(column).cast("long").alias("value")).count())
-    # The window runs over the grouped values only (one row per distinct value).
-    total = F.sum("count").over(Window.partitionBy())
+    present = df.where(F.col(column).isNotNull())
+    total = present.count()
+    counts = present.groupBy(F.col(column).cast("long").alias("value")).count()
     return counts.select(F.lit(table_name).alias("table_name"), F.lit(column).alias("column_name"),
                          "value", F.col("count").alias("rows"),
-                         (F.col("count") / total).alias("share"))
+                         (F.col("count") / F.lit(float(total))).alias("share"))
 
 
 def distinct_levels(members: DataFrame, columns: list[str]) -> DataFrame:
@@ -229,22 +228,22 @@ def distinct_levels(members: DataFrame, columns: list[str]) -> DataFrame:
 
 def joint_counts(df: DataFrame, x: str, y: str) -> DataFrame:
     """Rows and share of every (x, y) pair among rows where both are present."""
-    pairs = df.where(F.col(x).isNotNull() & F.col(y).isNotNull()).groupBy(x, y).agg(
-        F.count(F.lit(1)).alias("rows"))
-    total = df.where(F.col(x).isNotNull() & F.col(y).isNotNull()).agg(F.count(F.lit(1)).alias("total"))
-    # One-row total: a broadcast of bounded size.
-    return pairs.join(F.broadcast(total), how="inner").select(
-        x, y, "rows", (F.col("rows") / F.col("total")).alias("share"))
+    present = df.where(F.col(x).isNotNull() & F.col(y).isNotNull())
+    total = present.count()
+    return present.groupBy(x, y).agg(F.count(F.lit(1)).alias("rows")).select(
+        x, y, "rows", (F.col("rows") / F.lit(float(total))).alias("share"))
 
 
 def top_values(df: DataFrame, column: str, k: int) -> DataFrame:
     """The ``k`` most frequent non-NULL values (ties: smaller value first) with shares."""
-    counts = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("users"))
-    whole = Window.partitionBy()
-    ranked = counts.select(column, "users", (F.col("users") / F.sum("users").over(whole)).alias("share"))
-    top = ranked.orderBy(F.col("users").desc(), F.col(column)).limit(k)
+    present = df.where(F.col(column).isNotNull())
+    total = present.count()
+    counts = present.groupBy(column).agg(F.count(F.lit(1)).alias("users"))
+    top = counts.orderBy(F.col("users").desc(), F.col(column)).limit(k)
+    # The window runs over at most k rows.
     order = Window.orderBy(F.col("users").desc(), F.col(column))
-    return top.select(F.row_number().over(order).cast("int").alias("rank"), column, "users", "share")
+    return top.select(F.row_number().over(order).cast("int").alias("rank"), column, "users",
+                      (F.col("users") / F.lit(float(total))).alias("share"))
 
 
 def row_counts(tables: dict[str, DataFrame]) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from churnkit.ml import design, evaluation, models, split
 from churnkit.operators import features as feature_ops
+from churnkit.operators.features import COMPLETE_CASE_FEATURES_SQL
 from churnkit.operators.profiling import complete_flag
 from churnkit.plans.feature_jobs import complete_feature_table, saved
 from churnkit.schemas import SCALED_NUMERICS
@@ -268,3 +269,20 @@ def model_bundle_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     before = models.churn_probability(bundle.transform(spark.read.parquet(f"{root}/test_users")))
     return (before.select("msno", F.col("probability").alias("probability_before"))
             .join(spark.read.parquet(f"{root}/after"), "msno"))
+
+
+# Out-of-fold channel rates in SQL, over the folds restated in SQL.
+TARGET_ENCODING_OUT_OF_FOLD_SQL = f"""
+WITH c AS ({COMPLETE_CASE_FEATURES_SQL}),
+s AS ({split.TRAIN_TEST_SPLIT_SQL}),
+f AS ({split.STRATIFIED_FOLDS_SQL}),
+tr AS (SELECT f.msno, f.fold, f.is_churn, c.registered_via FROM f JOIN c USING (msno)),
+per AS (SELECT registered_via, fold, sum(is_churn) AS sc, count(*) AS n FROM tr GROUP BY ALL),
+tot AS (SELECT registered_via, sum(sc) AS tsc, sum(n) AS tn FROM per GROUP BY ALL)
+SELECT tr.msno, tr.fold, tr.registered_via,
+       CAST(tot.tsc - per.sc AS DOUBLE) / NULLIF(tot.tn - per.n, 0) AS channel_rate
+FROM tr JOIN per USING (registered_via, fold) JOIN tot USING (registered_via)
+UNION ALL
+SELECT s.msno, CAST(NULL AS INTEGER), c.registered_via, CAST(tot.tsc AS DOUBLE) / tot.tn
+FROM s JOIN c USING (msno) LEFT JOIN tot USING (registered_via) WHERE s.split = 'test'
+"""
