@@ -211,38 +211,52 @@ def tune_categorical_boosting(spark: SparkSession, base_dir: str) -> DataFrame:
 def holdout_evaluation(spark: SparkSession, base_dir: str) -> DataFrame:
     """The chosen model on the 30% hold-out, with components fitted on training users only.
 
-    The components are saved after fitting and loaded back before use, so the
-    hold-out is scored with the stored state, not a refit.
+    The components and the feature set 1 column list are saved after fitting
+    and loaded back before use, so the hold-out is scored with the stored
+    state, not a refit.  The hold-out log loss (and the constant-rate bar it
+    must beat) is saved beside the scores and logged.
     """
     users = split_users(spark, base_dir)
     train = users.where(F.col("split") == "train")
     root = work_path(spark, "holdout")
     design.fit_components(train).write().overwrite().save(f"{root}/components")
+    spark.createDataFrame([(i, c) for i, c in enumerate(design.FS1_COLUMNS)],
+                          "position int, column_name string").write.mode("overwrite").parquet(
+        f"{root}/feature_set_one_columns")
     components = PipelineModel.load(f"{root}/components")
+    columns = [r["column_name"] for r in
+               spark.read.parquet(f"{root}/feature_set_one_columns").orderBy("position").collect()]
     model = models.fit_categorical_boosting(train, components=components)
-    scored = model.score(users.where(F.col("split") == "test")).select("msno", "is_churn", "probability")
+    test = users.where(F.col("split") == "test")
+    scored = model.score(test).select("msno", "is_churn", "probability")
     result = saved(spark, "holdout_scores", scored)
-    log.info("hold-out log loss: %s", evaluation.log_loss(result))
+    metrics = evaluation.constant_baseline(result).select(
+        F.lit(evaluation.log_loss(result)).alias("log_loss"), "const_rate_log_loss", "users")
+    saved(spark, "holdout_metrics", metrics.withColumn("features", F.lit(",".join(columns))))
+    log.info("hold-out log loss: %s", metrics.first()["log_loss"])
     return result
 
 
 def submission_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score every user to predict with the chosen model and write the submission CSV.
 
-    The model is fitted on labelled complete-case training users; users whose
-    feature row is incomplete get the training churn rate.
+    The model (components, channel encoder, boosted trees) is fitted on
+    labelled complete-case training users, saved, and loaded back to score;
+    users whose feature row is incomplete get the training churn rate.
     """
     t = load_inputs(spark, base_dir)
     users = split_users(spark, base_dir)
     train = users.where(F.col("split") == "train")
-    model = models.fit_categorical_boosting(train)
-    rate = model.prior
+    fitted = models.fit_categorical_boosting(train)
+    root = work_path(spark, "submission")
+    fitted.as_pipeline().write().overwrite().save(f"{root}/model")
+    model = PipelineModel.load(f"{root}/model")
     feats = feature_ops.submission_features(t.submission, t.members, t.user_logs, t.transactions)
     complete = feats.where(complete_flag(feats))
-    scored = model.score(complete.withColumn("is_churn", F.lit(0))).select("msno", "probability")
+    scored = models.churn_probability(model.transform(complete)).select("msno", "probability")
     out = (feats.select("msno").join(scored, "msno", "left")
-           .select("msno", F.coalesce("probability", F.lit(rate)).alias("is_churn")))
-    path = work_path(spark, "submission", "submission_csv")
+           .select("msno", F.coalesce("probability", F.lit(fitted.prior)).alias("is_churn")))
+    path = f"{root}/submission_csv"
     out.write.mode("overwrite").option("header", True).csv(path)
     return spark.read.schema("msno string, is_churn double").option("header", True).csv(path)
 
