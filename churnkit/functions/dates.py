@@ -49,8 +49,7 @@ def month_start(date: str | Column) -> Column:
 
 def tenure_months(date: str | Column, as_of: dt.date | str | Column) -> Column:
     """Days from ``date`` to ``as_of`` in 30-day units, rounded to 2 decimals."""
-    end = as_of if isinstance(as_of, Column) else F.lit(as_of).cast("date") \
-        if isinstance(as_of, str) else F.lit(as_of)
+    end = as_of if isinstance(as_of, Column) else date_literal(as_of)
     return F.round(F.datediff(end, _as_col(date)) / F.lit(30.0), 2)
 
 
@@ -67,12 +66,3 @@ def to_yyyymmdd(value: dt.date | str) -> int:
         value = dt.date.fromisoformat(value)
     return value.year * 10000 + value.month * 100 + value.day
 
-
-def to_numeric(c: str | Column, dtype: str = "double", strict: bool = True) -> Column:
-    """Text to a number of type ``dtype``: bad text raises when ``strict``, else NULL."""
-    c = _as_col(c)
-    parsed = F.try_cast(F.trim(c), dtype)
-    if not strict:
-        return parsed
-    return F.when(c.isNotNull() & parsed.isNull(),
-                  F.raise_error(F.concat(F.lit("not a number: "), c)).cast(dtype)).otherwise(parsed)

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from churnkit import sqlref as sq
 from churnkit.functions.dates import parse_yyyymmdd, tenure_months
