@@ -19,6 +19,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ACCURACY = 100_000
+# Up to this many values a column's exact percentile buffer (one entry per
+# distinct value) is small enough to aggregate directly.
+DIRECT_LIMIT = 1_000_000
 
 
 def _finite(c: str):
@@ -27,16 +30,23 @@ def _finite(c: str):
 
 
 def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float],
-                    accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+                    accuracy: int = DEFAULT_ACCURACY, direct_limit: int = DIRECT_LIMIT) -> DataFrame:
     """Rows (column_name, p, value) of exact interpolated quantiles.
 
     NULL and NaN values are skipped; a column without values gives NULL.
-    Runs two small aggregations whose one-row results are read on the driver
-    (counts and bracket bounds), then one distributed pass over the data.
+    A first aggregation counts the values per column.  When every column has
+    at most ``direct_limit`` values, Spark's exact ``percentile`` runs in one
+    more pass; beyond that size, a second small aggregation finds bracket
+    bounds and one distributed pass ranks only the bracketed values.
     """
     spark = df.sparkSession
     vals = df.select([_finite(c).alias(c) for c in columns])
     counts = vals.agg(*[F.count(c).alias(c) for c in columns]).first().asDict()
+    if max(counts.values(), default=0) <= direct_limit:
+        wide = vals.agg(*[F.percentile(c, probs).alias(c) for c in columns])
+        return wide.select(F.explode(F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.lit(p).alias("p"), F.col(c)[i].alias("value"))
+            for c in columns for i, p in enumerate(probs)])).alias("q")).select("q.*")
     eps = 1.0 / accuracy
 
     # Bracket bounds per (column, p): approximate quantiles a safe margin away.

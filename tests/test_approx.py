@@ -35,14 +35,17 @@ def test_approx_quartiles_rank_error(spark, mid_dir):
 
 def test_exact_quantiles_interpolate(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (4.0,)], "x double")
-    got = {r["p"]: r["value"] for r in exact_quantiles(df, ["x"], [0.25, 0.5, 0.75], accuracy=100).collect()}
-    assert got == {0.25: 1.75, 0.5: 2.5, 0.75: 3.25}
+    for limit in (0, 10):
+        got = {r["p"]: r["value"] for r in
+               exact_quantiles(df, ["x"], [0.25, 0.5, 0.75], accuracy=100, direct_limit=limit).collect()}
+        assert got == {0.25: 1.75, 0.5: 2.5, 0.75: 3.25}
 
 
 def test_exact_quantiles_on_large_column_match_numpy(spark):
     import numpy as np
     df = spark.range(0, 20000).select(((F.col("id") * 7919) % 10007 / 3.0).alias("x"))
-    got = {r["p"]: r["value"] for r in exact_quantiles(df, ["x"], [0.1, 0.5, 0.9], accuracy=1000).collect()}
+    got = {r["p"]: r["value"] for r in
+           exact_quantiles(df, ["x"], [0.1, 0.5, 0.9], accuracy=1000, direct_limit=0).collect()}
     xs = np.array([r[0] for r in df.collect()])
     for p, v in got.items():
         assert abs(v - np.quantile(xs, p)) < 1e-9
