@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnkit.operators import features
-from churnkit.plans import pipeline_jobs, stages
+from churnkit.plans import build_jobs, stages
 from churnkit.sources.tables import load_inputs
 from tests.compare import rows_of
 
@@ -34,7 +34,7 @@ def test_resume_after_stop(spark, small_dir, scratch, stop_after):
 
 def test_refresh_matches_rebuild_and_keeps_unaffected_buckets(spark, small_dir, scratch):
     t = load_inputs(spark, small_dir)
-    first, later_logs, later_tx = pipeline_jobs._arrivals(t)
+    first, later_logs, later_tx = build_jobs._arrivals(t)
     # Only a handful of users get new rows, so most buckets must stay untouched.
     few = later_tx.select("msno").distinct().orderBy("msno").limit(3)
     later_tx = later_tx.join(few, "msno", "left_semi")
