@@ -15,7 +15,7 @@ from churnkit.operators.features import COMPLETE_CASE_FEATURES_SQL
 from churnkit.operators.profiling import complete_flag
 from churnkit.plans.feature_jobs import complete_feature_table, saved
 from churnkit.schemas import SCALED_NUMERICS
-from churnkit.session import work_path
+from churnkit.session import checkpointed, work_path
 from churnkit.sources.tables import load_inputs, write_table
 
 log = logging.getLogger(__name__)
@@ -23,7 +23,7 @@ log = logging.getLogger(__name__)
 
 def complete_users(spark: SparkSession, base_dir: str) -> DataFrame:
     """Complete-case feature rows, checkpointed once: every model job reads them repeatedly."""
-    return complete_feature_table(spark, base_dir).checkpoint()
+    return checkpointed(complete_feature_table(spark, base_dir))
 
 
 def split_users(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -63,7 +63,7 @@ def one_hot_registration(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _design(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
-    fs1 = design.feature_set_one(complete_users(spark, base_dir)).checkpoint()
+    fs1 = checkpointed(design.feature_set_one(complete_users(spark, base_dir)))
     return fs1, design.design_long(fs1, design.scale_population(fs1))
 
 
@@ -136,7 +136,7 @@ def categorical_boosting_churn(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _training_folds(spark: SparkSession, base_dir: str) -> DataFrame:
     users = split_users(spark, base_dir)
-    return split.stratified_folds(users.where(F.col("split") == "train")).checkpoint()
+    return checkpointed(split.stratified_folds(users.where(F.col("split") == "train")))
 
 
 def cross_validated_loss(spark: SparkSession, base_dir: str, model: str = "LogReg-FS1") -> DataFrame:
@@ -167,7 +167,7 @@ def model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def model_assessment_round2(spark: SparkSession, base_dir: str) -> DataFrame:
     """Six candidates by five-fold log loss over all complete-case users (no hold-out)."""
-    folds = split.stratified_folds(complete_users(spark, base_dir)).checkpoint()
+    folds = checkpointed(split.stratified_folds(complete_users(spark, base_dir)))
     names = {"LogReg": "LogReg-FS1"}
     rows = []
     for name in STUDY_TWO:

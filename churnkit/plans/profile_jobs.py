@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from churnkit.operators import lookup, profiling
 from churnkit.plans.feature_jobs import complete_feature_table, feature_table
 from churnkit.schemas import FEATURE_COLUMNS, NON_NUMERIC_FEATURES
+from churnkit.session import checkpointed
 from churnkit.sources.tables import load_inputs, read_input
 
 NUMERIC_FEATURES = [c for c in FEATURE_COLUMNS if c not in NON_NUMERIC_FEATURES]
@@ -19,7 +20,7 @@ def column_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def describe_columns(spark: SparkSession, base_dir: str) -> DataFrame:
-    feats = feature_table(spark, base_dir).select(*NUMERIC_FEATURES).checkpoint()
+    feats = checkpointed(feature_table(spark, base_dir).select(*NUMERIC_FEATURES))
     return profiling.describe(feats, NUMERIC_FEATURES)
 
 
@@ -59,7 +60,7 @@ def finite_check(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def listening_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
-    secs = profiling.plausible_seconds(read_input(spark, base_dir, "user_logs")).checkpoint()
+    secs = checkpointed(profiling.plausible_seconds(read_input(spark, base_dir, "user_logs")))
     return profiling.histogram(secs, "total_secs")
 
 

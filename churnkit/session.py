@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution (coalescing, skew-join
 # splitting, runtime broadcast under a size check) and a fixed time zone so
@@ -18,6 +18,8 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Reliable checkpoints are removed once nothing references them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -66,3 +68,13 @@ def work_path(spark: SparkSession, *parts: str, unique: bool = False) -> str:
     """A path under the shared folder; ``unique`` appends a fresh run id."""
     pieces = ["churnkit", *parts] + ([uuid.uuid4().hex] if unique else [])
     return "/".join([shared_root(spark)] + [p.strip("/") for p in pieces])
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Cut the lineage of ``df`` with a reliable checkpoint in the shared folder.
+
+    Used before a table is read many times (model fits, multi-pass profiles),
+    so a lost executor costs a re-read of the checkpoint, not a rebuild.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint()
