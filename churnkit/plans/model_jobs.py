@@ -168,12 +168,10 @@ def model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
 def model_assessment_round2(spark: SparkSession, base_dir: str) -> DataFrame:
     """Six candidates by five-fold log loss over all complete-case users (no hold-out)."""
     folds = checkpointed(split.stratified_folds(complete_users(spark, base_dir)))
-    names = {"LogReg": "LogReg-FS1"}
-    rows = []
-    for name in STUDY_TWO:
-        folds_out = evaluation.cross_validate(names.get(name, name), folds)
-        rows.append((name, sum(r["train_loss"] for r in folds_out) / len(folds_out),
-                     sum(r["test_loss"] for r in folds_out) / len(folds_out)))
+    fitted_as = {"LogReg": "LogReg-FS1"}
+    names = [fitted_as.get(n, n) for n in STUDY_TWO]
+    rows = evaluation.mean_losses(evaluation.cross_validate_many(names, folds), names,
+                                  labels={v: k for k, v in fitted_as.items()})
     return spark.createDataFrame(rows, "model string, train_loss double, test_loss double")
 
 
