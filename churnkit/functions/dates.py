@@ -15,19 +15,17 @@ def _as_col(c: str | Column) -> Column:
 def _try_parse(c: Column) -> Column:
     """The date of a yyyyMMdd number, or NULL when it names no calendar day.
 
-    Computed arithmetically (year, month and day digits, checked against the
-    month's length) rather than by formatting and parsing text, which is
-    several times slower per row.  Only eight-digit values qualify; the cast
-    to long first keeps a double such as 20170228.0 exact.
+    The year, month and day digits go to ``try_make_timestamp_ntz``, which
+    checks the calendar; this is several times faster per row than formatting
+    and parsing text, and keeps the expression small.  Only eight-digit values
+    qualify; the cast to long first keeps a double such as 20170228.0 exact.
     """
     v = c.cast("long")
     year = (v / 10000).cast("int")
     month = ((v / 100).cast("long") % 100).cast("int")
     day = (v % 100).cast("int")
-    first = F.make_date(year, month, F.lit(1))
-    plausible = v.between(10000101, 99991231) & month.between(1, 12) & (day >= 1)
-    return F.when(plausible, F.when(day <= F.dayofmonth(F.last_day(first)),
-                                    F.date_add(first, day - 1)))
+    return F.when(v.between(10000101, 99991231), F.try_make_timestamp_ntz(
+        year, month, day, F.lit(0), F.lit(0), F.lit(0)).cast("date"))
 
 
 def parse_yyyymmdd(c: str | Column, strict: bool = True, name: str = "date") -> Column:
