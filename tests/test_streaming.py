@@ -49,3 +49,19 @@ def test_billing_stream_out_of_order(spark, small_dir, scratch):
     out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
     rollups.monthly_billing_stream(spark, landing + "/*", out, ck, files_per_batch=1).awaitTermination()
     _assert_equal(rollups.monthly_billing_result(spark, out), monthly_billing(tx))
+
+
+def test_daily_listening_stream_matches_sql(spark, small_dir, scratch):
+    from churnkit.streaming.rollups import DAILY_LISTENING_SQL
+    from tests.compare import assert_same, duck
+    logs = read_input(spark, small_dir, "user_logs")
+    parts = _land_in_pieces(spark, logs, os.path.join(scratch, "parts"), pieces=3)
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    os.symlink(parts[0], os.path.join(landing, "a0"))
+    rollups.daily_listening_stream(spark, landing + "/*", out, ck, files_per_batch=1).awaitTermination()
+    for i, p in enumerate(parts[1:], start=1):
+        os.symlink(p, os.path.join(landing, f"a{i}"))
+    rollups.daily_listening_stream(spark, landing + "/*", out, ck, files_per_batch=1).awaitTermination()
+    assert_same(rollups.daily_listening_result(spark, out), duck(small_dir), DAILY_LISTENING_SQL)
