@@ -21,7 +21,7 @@ from churnkit.functions.dates import parse_yyyymmdd
 from churnkit.functions.quantiles import exact_quantiles
 from churnkit.operators.features import COMPLETE_CASE_FEATURES_SQL, USER_FEATURES_SQL
 from churnkit.operators.usage import plausible_days
-from churnkit.schemas import FEATURE_COLUMNS, FEATURE_TYPES, NON_NUMERIC_FEATURES, contract_type_name
+from churnkit.schemas import FEATURE_COLUMNS, FEATURE_TYPES, NON_NUMERIC_FEATURES, sql_type_name
 
 
 def _is_missing(df: DataFrame, c: str) -> Column:
@@ -66,7 +66,7 @@ def column_profile(features: DataFrame) -> DataFrame:
     wide = features.agg(
         F.count(F.lit(1)).alias("rows"),
         *[F.count_if(~_is_missing(features, c)).alias(f"non_null__{i}") for i, c in enumerate(cols)],
-        *[F.lit(contract_type_name(features.schema[c].dataType)).alias(f"data_type__{i}")
+        *[F.lit(sql_type_name(features.schema[c].dataType)).alias(f"data_type__{i}")
           for i, c in enumerate(cols)])
     return _unpivot_row(wide, cols, ["data_type", "non_null"], keep=["rows"]).select(
         F.col("position").cast("int"), "column_name", "data_type", "non_null", "rows")

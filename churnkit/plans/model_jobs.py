@@ -165,7 +165,7 @@ def model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     return saved(spark, "model_comparison", table)
 
 
-def model_assessment_round2(spark: SparkSession, base_dir: str) -> DataFrame:
+def second_model_study(spark: SparkSession, base_dir: str) -> DataFrame:
     """Six candidates by five-fold log loss over all complete-case users (no hold-out)."""
     folds = checkpointed(split.stratified_folds(complete_users(spark, base_dir)))
     fitted_as = {"LogReg": "LogReg-FS1"}

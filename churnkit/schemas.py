@@ -113,7 +113,7 @@ SCALED_NUMERICS = [
 PASSTHROUGH_FLAGS = ["payment_method_most_common_mode", "is_auto_renew_mode", "is_cancel_mode"]
 
 
-def contract_type_name(dtype: T.DataType) -> str:
+def sql_type_name(dtype: T.DataType) -> str:
     """SQL type name used in reports (INT, BIGINT, DOUBLE, STRING, DATE, ...)."""
     names = {
         T.IntegerType: "INT", T.LongType: "BIGINT", T.DoubleType: "DOUBLE",

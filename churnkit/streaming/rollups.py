@@ -1,6 +1,6 @@
 """Streaming rollups that end equal to their batch counterparts.
 
-No watermark is set: the contracts count every row however late it arrives,
+No watermark is set: every row counts however late it arrives,
 so state is kept per key (user, user-month, or day and user) for the life of
 the stream, bounded by the number of keys, not of rows.  Outputs are written
 in update mode through :class:`Changelog`; progress lives in the checkpoint
