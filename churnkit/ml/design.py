@@ -59,11 +59,12 @@ class Preprocessing:
     def __init__(self, feature_set: str = "fs1", scaled: bool = True):
         self.feature_set, self.scaled = feature_set, scaled
 
-    def fit(self, train: DataFrame) -> PipelineModel:
+    def fit(self, train: DataFrame, components: PipelineModel | None = None) -> PipelineModel:
+        """Fit on ``train``; ``components`` already fitted on the same rows may be passed in."""
         stages = []
         data = train
         if self.feature_set == "fs1":
-            comps = fit_components(train)
+            comps = components or fit_components(train)
             stages += comps.stages
             data = comps.transform(train)
         numerics = numerics_of(self.feature_set)

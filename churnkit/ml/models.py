@@ -88,12 +88,16 @@ CANDIDATES = {
 }
 
 
-def fit_candidate(name: str, train: DataFrame) -> FittedModel:
-    """Fit one named candidate (preprocessing included) on ``train``."""
+def fit_candidate(name: str, train: DataFrame, components: PipelineModel | None = None) -> FittedModel:
+    """Fit one named candidate (preprocessing included) on ``train``.
+
+    ``components`` fitted on the same training rows can be shared between
+    candidates instead of being refitted by each.
+    """
     if name == "Cat Boost":
-        return fit_categorical_boosting(train)
+        return fit_categorical_boosting(train, components=components)
     feature_set, scaled, factory = CANDIDATES[name]
-    pre = Preprocessing(feature_set, scaled).fit(train)
+    pre = Preprocessing(feature_set, scaled).fit(train, components)
     data = pre.transform(train).select(LABEL, "features").persist()
     try:
         model = factory(data.count()).fit(data)
