@@ -124,7 +124,7 @@ def decode_documents(encoded: DataFrame, ranks_file: bytes) -> DataFrame:
                                              [*batch.schema.names, "decoded"])
 
     rows = encoded.select("doc_id", "n_tokens", "ids")
-    return rows.mapInArrow(run, rows.withColumn("decoded", F.lit(b"")).schema)
+    return rows.mapInArrow(run, rows.withColumn("decoded", F.lit(None).cast("binary")).schema)
 
 
 def round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:

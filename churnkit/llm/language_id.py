@@ -20,7 +20,6 @@ import html
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -112,58 +111,57 @@ def fit_text_model(texts: DataFrame, rows: int = TRAINING_ROWS) -> TextModel:
     return TextModel(languages, np.log(table / table.sum(axis=0)).astype(np.float32))
 
 
-def _softmax(logs: list[Column]) -> list[Column]:
-    top = F.greatest(*logs) if len(logs) > 1 else logs[0]
-    parts = [F.exp(x - top) for x in logs]
-    total = reduce(lambda a, b: a + b, parts)
-    return [p / total for p in parts]
+def _total(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda a, b: a + b)
 
 
 def fuse(evidence: DataFrame, languages: list[str]) -> DataFrame:
     """``id, language, confidence`` from narrow rows of evidence.
 
     ``evidence`` has ``id``, ``logs`` (text log likelihoods, NULL without letters),
-    ``declared``, ``suffix``, ``domain`` and ``host``, each of which may be NULL.
+    ``declared``, ``suffix``, ``domain`` and ``host``, each of which may be NULL.  All
+    arrays hold one value for each of ``languages``.
     """
-    names = [f"p{k}" for k in range(len(languages))]
-    text_only = _softmax([F.col("logs")[k] for k in range(len(languages))])
-    rows = evidence.where("logs is not null").select("*", *[p.alias(n) for n, p in zip(names, text_only)])
-    sums = [F.sum(n).alias(n) for n in names]
-    total = rows.agg(*sums).first()
-    counts = np.array([float(x or 0.0) for x in total]) + 1.0
-    share = counts / counts.sum()
-
-    def grouped(key: str) -> DataFrame:
-        """Language sums of every value of ``key``, ready for a join."""
-        found = rows.where(F.col(key).isNotNull()).groupBy(key).agg(*sums)
-        return stored(found.select(key, F.array(*names).alias(f"{key}_sums")), f"language-by-{key}")
-
-    for key in ("host", "domain", "suffix", "declared"):
-        rows = rows.join(grouped(key), key, "left")
-
-    def others(key: str, k: int) -> Column:
-        """Documents of language k in the row's group, the row itself left out."""
-        return F.greatest(F.coalesce(F.col(f"{key}_sums")[k] - F.col(names[k]), F.lit(0.0)), F.lit(0.0))
-
-    def prior(key: str, wider: list[Column]) -> list[Column]:
-        own = [others(key, k) for k in range(len(languages))]
-        size = reduce(lambda a, b: a + b, own)
-        return [(o + PRIOR_WEIGHT * w) / (size + PRIOR_WEIGHT) for o, w in zip(own, wider)]
-
-    corpus = [F.lit(float(s)) for s in share]
-    domain = prior("domain", corpus)
-    host = prior("host", domain)
-    # P(value | language) up to a factor that all languages share.
-    given = {key: [F.log(p / s) for p, s in zip(prior(key, corpus), corpus)] for key in ("declared", "suffix")}
-    posterior = _softmax([F.col("logs")[k] + F.log(host[k]) + given["declared"][k] + given["suffix"][k]
-                          for k in range(len(languages))])
-    best = F.array_max(F.array(*[F.struct(p.alias("p"), F.lit(name).alias("language"))
-                                 for p, name in zip(posterior, languages)]))
-    known = rows.select("id", best.alias("best")).select("id", "best.language", F.col("best.p").alias("confidence"))
+    rows = evidence.where("logs is not null")
+    rows = _probabilities(rows, "logs", "text")
+    sums = F.array(*[F.coalesce(F.sum(F.col("text")[k]), F.lit(0.0)) for k in range(len(languages))])
+    counts = np.array(rows.agg(sums).first()[0], float) + 1.0
+    corpus = F.array(*[F.lit(float(s)) for s in counts / counts.sum()])
+
+    def with_prior(rows: DataFrame, key: str, wider: Column) -> DataFrame:
+        """Add ``{key}_prior``: the languages of the other documents with the same ``key``,
+        smoothed towards ``wider``."""
+        grouped = stored(rows.where(F.col(key).isNotNull()).groupBy(key).agg(sums.alias("sums")), f"language-by-{key}")
+        others = F.when(F.col("sums").isNull(), F.transform("text", lambda _: F.lit(0.0))).otherwise(
+            F.zip_with("sums", "text", lambda s, own: F.greatest(s - own, F.lit(0.0))))
+        rows = rows.join(grouped, key, "left").withColumn("others", others).withColumn("size", _total(F.col("others")))
+        smoothed = F.zip_with("others", wider, lambda o, w: o + PRIOR_WEIGHT * w)
+        return rows.withColumn(f"{key}_prior", F.transform(smoothed, lambda x: x / (F.col("size") + PRIOR_WEIGHT))).drop(
+            "sums", "others", "size")
+
+    for key, wider in (("domain", corpus), ("host", F.col("domain_prior")), ("suffix", corpus), ("declared", corpus)):
+        rows = with_prior(rows, key, wider)
+    # P(value | language) is P(language | value) / P(language), up to a common factor.
+    summed = F.col("logs")
+    for key in ("host", "suffix", "declared"):
+        summed = F.zip_with(summed, f"{key}_prior", lambda x, p: x + F.log(p))
+    rows = rows.withColumn("joint", F.zip_with(summed, corpus, lambda x, p: x - 2 * F.log(p)))
+    rows = _probabilities(rows, "joint", "posterior").withColumn("confidence", F.array_max("posterior"))
+    named = F.array(*[F.lit(name) for name in languages])
+    known = rows.select("id", F.get(named, (F.array_position("posterior", F.col("confidence")) - 1).cast("int")).alias("language"),
+                        "confidence")
     silent = evidence.where("logs is null").select("id", F.lit(UNKNOWN).alias("language"), F.lit(0.0).alias("confidence"))
     return known.unionByName(silent)
 
 
+def _probabilities(rows: DataFrame, logs: str, name: str) -> DataFrame:
+    """Add ``name``: the array ``logs`` as probabilities that sum to one."""
+    rows = rows.withColumn("top", F.array_max(logs))
+    rows = rows.withColumn("parts", F.transform(logs, lambda x: F.exp(x - F.col("top"))))
+    rows = rows.withColumn("whole", _total(F.col("parts")))
+    return rows.withColumn(name, F.transform("parts", lambda x: x / F.col("whole"))).drop("top", "parts", "whole")
+
+
 def _evidence(rows: DataFrame, model: TextModel, markup: bool, label: str) -> DataFrame:
     """Replace the texts of ``rows`` by their log likelihoods, and store the result."""
     others = [c for c in rows.columns if c not in ("text", "declared")]
@@ -177,7 +175,8 @@ def _evidence(rows: DataFrame, model: TextModel, markup: bool, label: str) -> Da
                 [*[batch.column(c) for c in others], pa.array(declared, pa.string()), pa.array(logs, pa.list_(pa.float64()))],
                 [*others, "declared", "logs"])
 
-    schema = rows.select(*others, F.lit("").alias("declared"), F.array(F.lit(0.0)).alias("logs")).schema
+    schema = rows.select(*others, F.lit(None).cast("string").alias("declared"),
+                         F.lit(None).cast("array<double>").alias("logs")).schema
     return stored(rows.select("text", "declared", *others).mapInArrow(run, schema), label)
 
 
