@@ -3,9 +3,9 @@
 Spark's exact ``percentile`` keeps every distinct value of a group in one
 aggregation buffer, which does not hold for a column of billions of rows.
 Here an approximate sketch (bounded memory per task) brackets each wanted
-rank, only the values inside the bracket are ranked exactly, and the count of
-values below the bracket turns a bracket rank into a global rank.  The bracket
-holds about ``4 * n / accuracy + 4`` values whatever the data size.
+rank.  Values inside a bracket are counted by value before they are ordered,
+so a value that fills most of the column is one row of the ordering, and the
+count of values below the bracket turns their ranks into ranks of the column.
 
 Quantile p of n values is the linear interpolation between order statistics
 ``floor(p * (n - 1))`` and the next one (the usual "linear" definition).
@@ -19,9 +19,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ACCURACY = 100_000
-# Up to this many values a column's exact percentile buffer (one entry per
-# distinct value) is small enough to aggregate directly.
-DIRECT_LIMIT = 1_000_000
 
 
 def _finite(c: str):
@@ -30,67 +27,52 @@ def _finite(c: str):
 
 
 def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float],
-                    accuracy: int = DEFAULT_ACCURACY, direct_limit: int = DIRECT_LIMIT) -> DataFrame:
+                    accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
     """Rows (column_name, p, value) of exact interpolated quantiles.
 
-    NULL and NaN values are skipped; a column without values gives NULL.
-    A first aggregation counts the values per column.  When every column has
-    at most ``direct_limit`` values, Spark's exact ``percentile`` runs in one
-    more pass; beyond that size, a second small aggregation finds bracket
-    bounds and one distributed pass ranks only the bracketed values.
+    NULL and NaN values are skipped; a column without values gives NULL.  Two
+    small aggregations find the brackets, one counts the values below them, and
+    one counts the distinct values inside.  A rank that no bracket holds is an
+    error, never a NULL.
     """
     spark = df.sparkSession
-    vals = df.select([_finite(c).alias(c) for c in columns])
-    counts = vals.agg(*[F.count(c).alias(c) for c in columns]).first().asDict()
-    if max(counts.values(), default=0) <= direct_limit:
-        wide = vals.agg(*[F.percentile(c, probs).alias(c) for c in columns])
-        return wide.select(F.explode(F.array(*[
-            F.struct(F.lit(c).alias("column_name"), F.lit(p).alias("p"), F.col(c)[i].alias("value"))
-            for c in columns for i, p in enumerate(probs)])).alias("q")).select("q.*")
-    eps = 1.0 / accuracy
-
-    # Bracket bounds per (column, p): approximate quantiles a safe margin away.
-    specs = []
-    bounds_exprs = []
-    for ci, c in enumerate(columns):
-        n = counts[c]
-        margin = 2 * eps + (2.0 / n if n else 0.0)
-        for pi, p in enumerate(probs):
-            specs.append((ci, pi, c, p, n))
-            if n:
-                bounds_exprs.append(F.percentile_approx(
-                    c, [max(0.0, p - margin), min(1.0, p + margin)], accuracy).alias(f"b_{ci}_{pi}"))
-    bounds = vals.agg(*bounds_exprs).first().asDict() if bounds_exprs else {}
-
-    rows = []
-    for ci, pi, c, p, n in specs:
-        if not n:
-            rows.append((c, p, None, None, None, None, None))
-            continue
-        lo, hi = bounds[f"b_{ci}_{pi}"]
-        pos = p * (n - 1)
-        k = int(math.floor(pos))
-        rows.append((c, p, float(lo), float(hi), k, min(k + 1, n - 1), pos - k))
+    vals = df.select([_finite(c).alias(f"c{i}") for i, c in enumerate(columns)])
+    counts = vals.agg(*[F.count(c) for c in vals.columns]).first()
+
+    def around(n: int) -> list[float]:
+        """Lower and upper share of every wanted rank, a safe margin apart."""
+        margin = 2.0 / accuracy + 2.0 / n
+        return [min(1.0, max(0.0, p + side * margin)) for p in probs for side in (-1, 1)]
+
+    filled = [i for i, n in enumerate(counts) if n]
+    sketched = vals.agg(*[F.percentile_approx(f"c{i}", around(counts[i]), accuracy) for i in filled]).first() \
+        if filled else []
+    wanted = []                 # bracket, column, p, lower and upper bound, first rank, share of the next one
+    for i, bounds in zip(filled, sketched):
+        for k, p in enumerate(probs):
+            rank = p * (counts[i] - 1)
+            wanted.append((len(wanted), i, p, bounds[2 * k], bounds[2 * k + 1], math.floor(rank), rank % 1.0))
+    missing = [(columns[i], p, None) for i, n in enumerate(counts) if not n for p in probs]
+    empty = spark.createDataFrame(missing, "column_name string, p double, value double")
+    if not wanted:
+        return empty
+
+    below = vals.agg(*[F.count_if(F.col(f"c{i}") < lo) for _, i, _, lo, _, _, _ in wanted]).first()
+    inside = F.array(*[F.when(F.col(f"c{i}").between(lo, hi), F.struct(F.lit(b).alias("b"), F.col(f"c{i}").alias("v")))
+                       for b, i, _, lo, hi, _, _ in wanted])
+    found = (vals.select(F.explode(F.filter(inside, lambda x: x.isNotNull())).alias("x"))
+             .groupBy("x.b", "x.v").count())
+    # One row for each bracket: columns x probabilities.
     spec = spark.createDataFrame(
-        rows, "column_name string, p double, lo double, hi double, k long, k2 long, frac double")
-
-    # Long form of the values, one row per (column, value); pruned to columns.
-    long = vals.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("v")) for c in columns])).alias("e")
-    ).select("e.column_name", "e.v").where(F.col("v").isNotNull())
-    # The spec table has one row per (column, p): a bounded broadcast.
-    joined = long.join(F.broadcast(spec.where(F.col("lo").isNotNull())), "column_name")
-    below = joined.groupBy("column_name", "p").agg(F.count_if(F.col("v") < F.col("lo")).alias("below"))
-    inside = joined.where(F.col("v").between(F.col("lo"), F.col("hi")))
-    w = Window.partitionBy("column_name", "p").orderBy("v")
-    ranked = (inside.withColumn("r", F.row_number().over(w) - 1)
-              .join(below, ["column_name", "p"])
-              .withColumn("rank", F.col("r") + F.col("below")))
-    picked = ranked.groupBy("column_name", "p").agg(
-        F.max(F.when(F.col("rank") == F.col("k"), F.col("v"))).alias("v1"),
-        F.max(F.when(F.col("rank") == F.col("k2"), F.col("v"))).alias("v2"),
-        F.first("frac").alias("frac"))
-    value = F.col("v1") + F.col("frac") * (F.col("v2") - F.col("v1"))
-    result = picked.select("column_name", "p", F.when(F.col("frac") == 0, F.col("v1"))
-                           .otherwise(value).alias("value"))
-    return spec.select("column_name", "p").join(result, ["column_name", "p"], "left")
+        [(b, columns[i], p, first - below[b], min(first + 1, counts[i] - 1) - below[b], share)
+         for b, i, p, _, _, first, share in wanted],
+        "b int, column_name string, p double, first long, second long, share double")
+    upto = F.sum("count").over(Window.partitionBy("b").orderBy("v"))
+    ranked = found.withColumn("end", upto).join(F.broadcast(spec), "b")
+
+    def at(rank: str):
+        held = (F.col(rank) < F.col("end")) & (F.col(rank) >= F.col("end") - F.col("count"))
+        return F.coalesce(F.max(F.when(held, F.col("v"))), F.raise_error(F.lit("a quantile lies outside its bracket")).cast("double"))
+
+    picked = ranked.groupBy("column_name", "p").agg(at("first").alias("a"), at("second").alias("b"), F.first("share").alias("share"))
+    return picked.select("column_name", "p", (F.col("a") + F.col("share") * (F.col("b") - F.col("a"))).alias("value")).union(empty)
