@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from churnkit.schemas import INPUT_SCHEMAS
+from churnkit.sources.storage import exists
 
 
 class SchemaMismatch(ValueError):
@@ -40,10 +41,14 @@ def read_input(spark: SparkSession, base_dir: str, name: str, validate: bool = T
 
     With ``validate`` the file footer is compared with the declared schema
     first (metadata only, no data scan), so a type or column mismatch fails
-    the job instead of turning into NULLs.
+    the job instead of turning into NULLs.  A folder that has ``<name>.csv`` and
+    no Parquet table of that name is read from the CSV export.
     """
     schema = INPUT_SCHEMAS[name]
     path = table_path(base_dir, name)
+    exported = path.removesuffix(".parquet") + ".csv"
+    if not exists(spark, path) and exists(spark, exported):
+        return read_csv_table(spark, exported, name)
     if validate:
         check_schema(spark.read.parquet(path).schema, schema, name)
     return spark.read.schema(schema).parquet(path)
