@@ -163,14 +163,19 @@ class CatBoostModel:
 
 
 def fit_categorical_boosting(train: DataFrame, max_iter: int = 50, depth: int = 4,
-                             rate: float = 0.1, components: PipelineModel | None = None) -> CatBoostModel:
-    """Fit the chosen model on ``train``: raw feature set 1, channel as a category."""
+                             rate: float = 0.1, components: PipelineModel | None = None,
+                             columns: list[str] | None = None) -> CatBoostModel:
+    """Fit the chosen model on ``train``: raw feature set 1, channel as a category.
+
+    ``columns`` names the features, if not those of feature set 1 in the usual order.
+    """
+    inputs = ["channel_rate" if c == "registered_via" else c for c in columns] if columns else CAT_INPUTS
     components = components or fit_components(train)
     data = components.transform(_fold_of(train))
     prior = float(train.agg(F.avg(LABEL)).first()[0] or 0.0)
     encoded = out_of_fold_rates(data).withColumn(
         "channel_rate", F.coalesce("channel_rate", F.lit(prior)))
-    assembler = VectorAssembler(inputCols=CAT_INPUTS, outputCol="features", handleInvalid="keep")
+    assembler = VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="keep")
     fit_data = assembler.transform(encoded).select(LABEL, "features").persist()
     try:
         clf = gradient_boosting(max_iter, depth, rate).fit(fit_data)

@@ -7,21 +7,31 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from churnkit.operators import billing, features, members, reports, usage
-from churnkit.session import work_path
+from churnkit.session import run_path, runs_root
+from churnkit.sources.storage import newest_run
 from churnkit.sources.tables import load_inputs, read_input, read_saved, write_table
 
 
-def saved(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
-    """Write ``df`` as the named table under the shared folder and read it back."""
-    path = work_path(spark, "tables", name)
+def saved(spark: SparkSession, name: str, base_dir: str, df: DataFrame) -> DataFrame:
+    """Save ``df`` as the newest table ``name`` of the inputs in ``base_dir``, and read it back.
+
+    Results of earlier runs, and of other inputs, stay readable.
+    """
+    path = run_path(spark, name, base_dir)
     write_table(df, path)
     return read_saved(spark, path)
 
 
+def newest_saved(spark: SparkSession, name: str, base_dir: str) -> DataFrame | None:
+    """The last table that :func:`saved` wrote for these inputs, if any."""
+    path = newest_run(spark, runs_root(spark, name, base_dir))
+    return read_saved(spark, path) if path else None
+
+
 def user_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build the 32-column feature table and save it, replacing any earlier one."""
     t = load_inputs(spark, base_dir)
-    return saved(spark, "user_features",
+    return saved(spark, "user_features", base_dir,
                  features.user_features(t.churn_labels, t.members, t.user_logs, t.transactions))
 
 
@@ -37,7 +47,7 @@ def complete_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def complete_case_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Keep complete feature rows and save them for modelling."""
-    return saved(spark, "complete_case_features", complete_feature_table(spark, base_dir))
+    return saved(spark, "complete_case_features", base_dir, complete_feature_table(spark, base_dir))
 
 
 def member_block(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -15,7 +15,8 @@ from churnkit.operators.features import COMPLETE_CASE_FEATURES_SQL
 from churnkit.operators.profiling import complete_flag
 from churnkit.plans.feature_jobs import complete_feature_table, saved
 from churnkit.schemas import SCALED_NUMERICS
-from churnkit.session import checkpointed, work_path
+from churnkit.session import checkpointed, run_path, runs_root
+from churnkit.sources.storage import newest_run
 from churnkit.sources.tables import load_inputs, write_table
 
 log = logging.getLogger(__name__)
@@ -144,6 +145,7 @@ def cross_validated_loss(spark: SparkSession, base_dir: str, model: str = "LogRe
     return evaluation.cv_table(spark, evaluation.cross_validate(model, _training_folds(spark, base_dir)))
 
 
+STUDY_COLUMNS = "feature_set_one_columns"
 STUDY_ONE = ["LogReg-FS1", "LogReg-FS2", "RandFor", "GradBst", "Cat Boost"]
 STUDY_TWO = ["LogReg", "LogReg-FS2", "RandFor", "GradBst", "Bagged-DecTr", "Cat Boost"]
 
@@ -157,12 +159,17 @@ def model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     folds = _training_folds(spark, base_dir)
     zero = evaluation.constant_baseline(folds).first()["log_loss"]
     table = evaluation.compare_models(spark, folds, STUDY_ONE, zero_loss=zero)
-    root = work_path(spark, "model_study")
-    design.fit_components(folds).write().overwrite().save(f"{root}/components")
+    _save_study(spark, base_dir, folds)
+    return saved(spark, "model_comparison", base_dir, table).orderBy("test_loss", "model")
+
+
+def _save_study(spark: SparkSession, base_dir: str, train: DataFrame) -> str:
+    """Save the components fitted on ``train`` and the list of feature set 1; return the folder."""
+    root = run_path(spark, "model_study", base_dir)
+    design.fit_components(train).save(f"{root}/components")
     spark.createDataFrame([(i, c) for i, c in enumerate(design.FS1_COLUMNS)],
-                          "position int, column_name string").write.mode("overwrite").parquet(
-        f"{root}/feature_set_one_columns")
-    return saved(spark, "model_comparison", table)
+                          "position int, column_name string").write.parquet(f"{root}/{STUDY_COLUMNS}")
+    return root
 
 
 def second_model_study(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -209,28 +216,24 @@ def tune_categorical_boosting(spark: SparkSession, base_dir: str) -> DataFrame:
 def holdout_evaluation(spark: SparkSession, base_dir: str) -> DataFrame:
     """The chosen model on the 30% hold-out, with components fitted on training users only.
 
-    The components and the feature set 1 column list are saved after fitting
-    and loaded back before use, so the hold-out is scored with the stored
-    state, not a refit.  The hold-out log loss (and the constant-rate bar it
+    The components and the list of features come from the newest model study of
+    these inputs; only if there is none are they fitted (and saved) here.  The hold-out log loss (and the constant-rate bar it
     must beat) is saved beside the scores and logged.
     """
     users = split_users(spark, base_dir)
     train = users.where(F.col("split") == "train")
-    root = work_path(spark, "holdout")
-    design.fit_components(train).write().overwrite().save(f"{root}/components")
-    spark.createDataFrame([(i, c) for i, c in enumerate(design.FS1_COLUMNS)],
-                          "position int, column_name string").write.mode("overwrite").parquet(
-        f"{root}/feature_set_one_columns")
+    root = (newest_run(spark, runs_root(spark, "model_study", base_dir), STUDY_COLUMNS)
+            or _save_study(spark, base_dir, train))
     components = PipelineModel.load(f"{root}/components")
     columns = [r["column_name"] for r in
-               spark.read.parquet(f"{root}/feature_set_one_columns").orderBy("position").collect()]
-    model = models.fit_categorical_boosting(train, components=components)
+               spark.read.parquet(f"{root}/{STUDY_COLUMNS}").orderBy("position").collect()]
+    model = models.fit_categorical_boosting(train, components=components, columns=columns)
     test = users.where(F.col("split") == "test")
     scored = model.score(test).select("msno", "is_churn", "probability")
-    result = saved(spark, "holdout_scores", scored)
+    result = saved(spark, "holdout_scores", base_dir, scored)
     metrics = evaluation.constant_baseline(result).select(
         F.lit(evaluation.log_loss(result)).alias("log_loss"), "const_rate_log_loss", "users")
-    saved(spark, "holdout_metrics", metrics.withColumn("features", F.lit(",".join(columns))))
+    saved(spark, "holdout_metrics", base_dir, metrics.withColumn("features", F.lit(",".join(columns))))
     log.info("hold-out log loss: %s", metrics.first()["log_loss"])
     return result
 
@@ -246,7 +249,7 @@ def submission_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
     users = split_users(spark, base_dir)
     train = users.where(F.col("split") == "train")
     fitted = models.fit_categorical_boosting(train)
-    root = work_path(spark, "submission")
+    root = run_path(spark, "submission", base_dir)
     fitted.as_pipeline().write().overwrite().save(f"{root}/model")
     model = PipelineModel.load(f"{root}/model")
     feats = feature_ops.submission_features(t.submission, t.members, t.user_logs, t.transactions)
@@ -269,12 +272,12 @@ def model_bundle_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     users = split_users(spark, base_dir)
     fitted = models.fit_candidate("LogReg-FS1", users.where(F.col("split") == "train"))
     bundle = fitted.as_pipeline()
-    root = work_path(spark, "bundle")
+    root = run_path(spark, "bundle", base_dir)
     bundle.write().overwrite().save(f"{root}/logistic_regression")
     write_table(users.where(F.col("split") == "test"), f"{root}/test_users")
 
     fresh = spark.newSession()
-    reloaded = PipelineModel.load(f"{root}/logistic_regression")
+    reloaded = PipelineModel.read().session(fresh).load(f"{root}/logistic_regression")
     after = models.churn_probability(reloaded.transform(fresh.read.parquet(f"{root}/test_users")))
     write_table(after.select("msno", F.col("probability").alias("probability_after")), f"{root}/after")
 

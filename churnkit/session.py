@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,6 +72,25 @@ def work_path(spark: SparkSession, *parts: str, unique: bool = False) -> str:
     return "/".join([shared_root(spark)] + [p.strip("/") for p in pieces])
 
 
+def run_path(spark: SparkSession, name: str, base_dir: str) -> str:
+    """A new folder for the results ``name`` of one run over the tables in ``base_dir``.
+
+    Runs never share a folder, so a result stays readable whatever runs later.  Folder
+    names sort by time: :func:`churnkit.sources.storage.newest_run` finds the last one.
+    """
+    return f"{runs_root(spark, name, base_dir)}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def runs_root(spark: SparkSession, name: str, base_dir: str) -> str:
+    """The folder that holds all runs of ``name`` over the tables in ``base_dir``."""
+    return work_path(spark, "runs", name, input_key(base_dir))
+
+
+def input_key(base_dir: str) -> str:
+    """A short folder name that stands for an input folder."""
+    return hashlib.sha256(base_dir.rstrip("/").encode()).hexdigest()[:16]
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """Cut the lineage of ``df`` with a reliable checkpoint in the shared folder.
 

@@ -37,3 +37,12 @@ def fingerprint(spark: SparkSession, paths: list[str]) -> str:
             st = it.next()
             parts.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
     return hashlib.sha256("\n".join(sorted(parts)).encode()).hexdigest()[:16]
+
+
+def newest_run(spark: SparkSession, root: str, part: str = "") -> str | None:
+    """The last folder under ``root`` whose table (or whose ``part``) was fully written."""
+    if not exists(spark, root):
+        return None
+    fs, hpath = _fs(spark, root)
+    runs = sorted((s.getPath().toString() for s in fs.listStatus(hpath)), reverse=True)
+    return next((run for run in runs if is_complete(spark, f"{run}/{part}")), None)
