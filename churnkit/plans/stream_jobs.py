@@ -2,38 +2,44 @@
 
 Each job streams a raw table (a folder of arriving files, or one file), keeps
 its checkpoint and changelog under the shared folder, and returns the current
-result once every available row has been processed.
+result once every available row has been processed.  The checkpoint belongs to
+the source folder: a job that was stopped goes on where it was, and a later run
+reads only files that have arrived since.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnkit.session import work_path
+from churnkit.session import input_key, work_path
 from churnkit.sources.tables import table_path
 from churnkit.streaming import rollups
 
+# Source files that one micro-batch takes at most.
+FILES_PER_BATCH = 200
 
-def _locations(spark: SparkSession, name: str) -> tuple[str, str]:
-    root = work_path(spark, "streams", name, unique=True)
+
+def _locations(spark: SparkSession, name: str, base_dir: str) -> tuple[str, str]:
+    root = work_path(spark, "streams", name, input_key(base_dir))
     return f"{root}/output", f"{root}/checkpoint"
 
 
 def streaming_usage_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
-    output, checkpoint = _locations(spark, "usage_rollup")
-    rollups.usage_rollup_stream(spark, table_path(base_dir, "user_logs"), output, checkpoint).awaitTermination()
+    output, checkpoint = _locations(spark, "usage_rollup", base_dir)
+    rollups.usage_rollup_stream(spark, table_path(base_dir, "user_logs"), output, checkpoint,
+                                files_per_batch=FILES_PER_BATCH).awaitTermination()
     return rollups.usage_rollup_result(spark, output)
 
 
 def streaming_monthly_billing(spark: SparkSession, base_dir: str) -> DataFrame:
-    output, checkpoint = _locations(spark, "monthly_billing")
-    rollups.monthly_billing_stream(spark, table_path(base_dir, "transactions"), output,
-                                   checkpoint).awaitTermination()
+    output, checkpoint = _locations(spark, "monthly_billing", base_dir)
+    rollups.monthly_billing_stream(spark, table_path(base_dir, "transactions"), output, checkpoint,
+                                   files_per_batch=FILES_PER_BATCH).awaitTermination()
     return rollups.monthly_billing_result(spark, output)
 
 
 def streaming_daily_listening(spark: SparkSession, base_dir: str) -> DataFrame:
-    output, checkpoint = _locations(spark, "daily_listening")
-    rollups.daily_listening_stream(spark, table_path(base_dir, "user_logs"), output,
-                                   checkpoint).awaitTermination()
+    output, checkpoint = _locations(spark, "daily_listening", base_dir)
+    rollups.daily_listening_stream(spark, table_path(base_dir, "user_logs"), output, checkpoint,
+                                   files_per_batch=FILES_PER_BATCH).awaitTermination()
     return rollups.daily_listening_result(spark, output)

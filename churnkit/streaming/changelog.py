@@ -28,6 +28,18 @@ class Changelog:
         return latest.select(*self.keys, *[F.col(f"v.{c}").alias(c) for c in values])
 
 
+class PartialSums(Changelog):
+    """Sums and counts per key, one part for each micro-batch, added up on reading.
+
+    The stream keeps no state: a batch only writes the sums of its own rows.
+    """
+
+    def current(self, spark: SparkSession) -> DataFrame:
+        parts = spark.read.parquet(self.path)
+        values = [c for c in parts.columns if c not in self.keys and c != "batch_id"]
+        return parts.groupBy(*self.keys).agg(*[F.sum(c).alias(c) for c in values])
+
+
 def stream_path(spark: SparkSession, path: str) -> str:
     """A file-stream source path: a folder as is, a single file as a glob of itself.
 

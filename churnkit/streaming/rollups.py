@@ -1,14 +1,17 @@
 """Streaming rollups that end equal to their batch counterparts.
 
-No watermark is set: every row counts however late it arrives,
-so state is kept per key (user, user-month, or day and user) for the life of
-the stream, bounded by the number of keys, not of rows.  Outputs are written
-in update mode through :class:`Changelog`; progress lives in the checkpoint
-folder, so a restart neither repeats nor loses rows.
+Every row counts however late it arrives, so no watermark is set.  Usage and daily
+listening are sums: each micro-batch writes its own through :class:`PartialSums`, and
+the stream keeps no state.  Monthly billing has modes, which don't add up; its state
+per user-month is kept by RocksDB, on disk, and changed rows go through
+:class:`Changelog`.  Progress lives in the checkpoint folder, so a restart neither
+repeats nor loses rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,7 +22,7 @@ from churnkit.functions.plays import num_songs
 from churnkit.operators.billing import billing_events, monthly_aggregates
 from churnkit.operators.usage import plausible_days, usage_from_partials, usage_partials, with_play_measures
 from churnkit.schemas import MONTHLY_BILLING, TRANSACTIONS, USER_LOGS
-from churnkit.streaming.changelog import Changelog, stream_path
+from churnkit.streaming.changelog import Changelog, PartialSums, stream_path
 
 
 def read_stream(spark: SparkSession, source: str, schema, files_per_batch: int | None = None) -> DataFrame:
@@ -30,6 +33,15 @@ def read_stream(spark: SparkSession, source: str, schema, files_per_batch: int |
     return reader.parquet(stream_path(spark, source))
 
 
+def _sums(rows: DataFrame, summed: Callable[[DataFrame], DataFrame], log: PartialSums, checkpoint: str,
+          available_now: bool) -> StreamingQuery:
+    """Write the sums of every micro-batch of ``rows``."""
+    writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+        lambda batch, batch_id: log.write_batch(summed(batch), batch_id))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
 def _run(agg: DataFrame, log: Changelog, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = (agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(log.write_batch))
@@ -41,17 +53,19 @@ def usage_rollup_stream(spark: SparkSession, source: str, output: str, checkpoin
                         available_now: bool = True, files_per_batch: int | None = None) -> StreamingQuery:
     """Keep per-user usage sums and counts current; means are formed when reading."""
     logs = read_stream(spark, source, USER_LOGS, files_per_batch)
-    partials = usage_partials(with_play_measures(plausible_days(logs)), ["msno"])
-    return _run(partials, Changelog(output, ["msno"]), checkpoint, available_now)
+    return _sums(with_play_measures(plausible_days(logs)), lambda batch: usage_partials(batch, ["msno"]),
+                 PartialSums(output, ["msno"]), checkpoint, available_now)
 
 
 def usage_rollup_result(spark: SparkSession, output: str) -> DataFrame:
-    return usage_from_partials(Changelog(output, ["msno"]).current(spark))
+    return usage_from_partials(PartialSums(output, ["msno"]).current(spark))
 
 
 def monthly_billing_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
                            available_now: bool = True, files_per_batch: int | None = None) -> StreamingQuery:
     """Keep the user-month billing rollup current as events arrive in any order."""
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass",
+                   "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     events = billing_events(read_stream(spark, source, TRANSACTIONS, files_per_batch))
     agg = events.groupBy("msno", "transaction_month").agg(*monthly_aggregates())
     return _run(agg, Changelog(output, ["msno", "transaction_month"]), checkpoint, available_now)
@@ -63,23 +77,21 @@ def monthly_billing_result(spark: SparkSession, output: str) -> DataFrame:
 
 def daily_listening_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
                            available_now: bool = True, files_per_batch: int | None = None) -> StreamingQuery:
-    """Keep per (day, user) rows, plays and seconds current; days are summed when reading.
-
-    Distinct users per day need the user in the state key: a streaming
-    aggregation cannot count distinct values, but a (day, user) state row per
-    active user and day can, and it stays bounded by active users per day.
-    """
+    """Keep rows, plays and seconds per day and user current; days are summed when reading."""
     logs = read_stream(spark, source, USER_LOGS, files_per_batch)
     kept = (logs.withColumn("day", parse_yyyymmdd("date", strict=False))
             .where(F.col("day").isNotNull() & (F.col("total_secs") < 86400.0)))
-    agg = kept.groupBy("day", "msno").agg(
-        F.count(F.lit(1)).alias("log_rows"), F.sum(num_songs()).alias("plays"),
-        F.sum(F.col("total_secs").cast("decimal(38,9)")).alias("seconds"))
-    return _run(agg, Changelog(output, ["day", "msno"]), checkpoint, available_now)
+
+    def summed(batch: DataFrame) -> DataFrame:
+        return batch.groupBy("day", "msno").agg(
+            F.count(F.lit(1)).alias("log_rows"), F.sum(num_songs()).alias("plays"),
+            F.sum(F.col("total_secs").cast("decimal(38,9)")).alias("seconds"))
+
+    return _sums(kept, summed, PartialSums(output, ["day", "msno"]), checkpoint, available_now)
 
 
 def daily_listening_result(spark: SparkSession, output: str) -> DataFrame:
-    state = Changelog(output, ["day", "msno"]).current(spark)
+    state = PartialSums(output, ["day", "msno"]).current(spark)
     return state.groupBy("day").agg(
         F.count(F.lit(1)).alias("active_users"), F.sum("log_rows").alias("log_rows"),
         F.sum("plays").alias("plays"), F.sum("seconds").cast("double").alias("seconds"))
