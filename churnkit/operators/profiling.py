@@ -210,12 +210,15 @@ def approx_describe(df: DataFrame, columns: list[str], accuracy: int = 10_000) -
 
 def value_shares(df: DataFrame, table_name: str, column: str) -> DataFrame:
     """Share of each non-NULL value of one column, repeats counted."""
-    present = df.where(F.col(column).isNotNull())
-    total = present.count()
-    counts = present.groupBy(F.col(column).cast("long").alias("value")).count()
-    return counts.select(F.lit(table_name).alias("table_name"), F.lit(column).alias("column_name"),
+    counts = df.where(F.col(column).isNotNull()).groupBy(F.col(column).cast("long").alias("value")).count()
+    return counts.withColumn("total", _total("count")).select(F.lit(table_name).alias("table_name"), F.lit(column).alias("column_name"),
                          "value", F.col("count").alias("rows"),
-                         (F.col("count") / F.lit(float(total))).alias("share"))
+                         (F.col("count") / F.col("total")).alias("share"))
+
+
+def _total(counts: str) -> Column:
+    """Sum of grouped counts; the window runs over one row per distinct value."""
+    return F.sum(counts).over(Window.partitionBy(F.lit(0))).cast("double")
 
 
 def distinct_levels(members: DataFrame, columns: list[str]) -> DataFrame:
@@ -229,21 +232,19 @@ def distinct_levels(members: DataFrame, columns: list[str]) -> DataFrame:
 def joint_counts(df: DataFrame, x: str, y: str) -> DataFrame:
     """Rows and share of every (x, y) pair among rows where both are present."""
     present = df.where(F.col(x).isNotNull() & F.col(y).isNotNull())
-    total = present.count()
-    return present.groupBy(x, y).agg(F.count(F.lit(1)).alias("rows")).select(
-        x, y, "rows", (F.col("rows") / F.lit(float(total))).alias("share"))
+    counts = present.groupBy(x, y).agg(F.count(F.lit(1)).alias("rows"))
+    return counts.select(x, y, "rows", (F.col("rows") / _total("rows")).alias("share"))
 
 
 def top_values(df: DataFrame, column: str, k: int) -> DataFrame:
     """The ``k`` most frequent non-NULL values (ties: smaller value first) with shares."""
     present = df.where(F.col(column).isNotNull())
-    total = present.count()
-    counts = present.groupBy(column).agg(F.count(F.lit(1)).alias("users"))
+    counts = present.groupBy(column).agg(F.count(F.lit(1)).alias("users")).withColumn("total", _total("users"))
     top = counts.orderBy(F.col("users").desc(), F.col(column)).limit(k)
     # The window runs over at most k rows.
     order = Window.orderBy(F.col("users").desc(), F.col(column))
     return top.select(F.row_number().over(order).cast("int").alias("rank"), column, "users",
-                      (F.col("users") / F.lit(float(total))).alias("share"))
+                      (F.col("users") / F.col("total")).alias("share"))
 
 
 def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
@@ -256,22 +257,15 @@ def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def daily_active_users(user_logs: DataFrame, small: int = 1000, rsd: float = 0.01) -> DataFrame:
-    """Distinct listening users per valid day, approximated with a sketch.
+def daily_active_users(user_logs: DataFrame, log_entries: int = 13) -> DataFrame:
+    """Distinct listening users per valid day, by one sketch per day in one scan.
 
-    Days whose sketch estimate is below ``small`` are recounted exactly, so
-    small counts (where a sketch's relative error would show) are exact.  The
-    recount touches only those days' rows, through a broadcast of day keys
-    (at most one row per calendar day).
+    A day with fewer than ``2 ** log_entries`` users is counted exactly.
     """
     logs = (user_logs.select("msno", parse_yyyymmdd("date", strict=False).alias("day"))
             .where(F.col("day").isNotNull()))
-    approx = logs.groupBy("day").agg(F.approx_count_distinct("msno", rsd).alias("approx"))
-    small_days = approx.where(F.col("approx") < small).select("day")
-    exact = (logs.join(F.broadcast(small_days), "day")
-             .groupBy("day").agg(F.count_distinct("msno").alias("exact")))
-    return (approx.join(exact, "day", "left")
-            .select("day", F.coalesce("exact", "approx").cast("long").alias("active_users")))
+    sketch = F.theta_sketch_agg("msno", log_entries)
+    return logs.groupBy("day").agg(F.theta_sketch_estimate(sketch).cast("long").alias("active_users"))
 
 
 def histogram(values: DataFrame, column: str, max_bins: int = 50) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,11 @@ from churnkit.plans import stages
 from churnkit.session import work_path
 from churnkit.sources.tables import ChurnInputs, load_inputs, table_path
 
+log = logging.getLogger(__name__)
+
 FEATURE_INPUTS = ["churn_labels", "members", "user_logs", "transactions"]
+# Raise this when a stage computes something else: stored stages are then built anew.
+STAGE_LOGIC = 2
 # Events dated up to this yyyyMMdd value form the first arrival.
 FIRST_ARRIVAL_END = 20170315
 
@@ -23,7 +29,7 @@ def feature_stage_resume(spark: SparkSession, base_dir: str) -> DataFrame:
     finished, and a run over changed inputs starts afresh.
     """
     fp = stages.input_fingerprint(spark, base_dir, FEATURE_INPUTS)
-    store = stages.StageStore(spark, work_path(spark, "stages", fp))
+    store = stages.StageStore(spark, work_path(spark, "stages", f"{fp}-{STAGE_LOGIC}"))
     return stages.staged_feature_build(store, load_inputs(spark, base_dir))
 
 
@@ -56,6 +62,7 @@ def raw_ingest_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     output = work_path(spark, "ingest", unique=True)
     parts = [stages.validate_table(spark, name, table_path(base_dir, name), output)
              for name in INGEST_TABLES]
+    log.info("clean and quarantined tables are in %s", output)
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from churnkit.operators import lookup, profiling
+from churnkit.operators import features, lookup, profiling
 from churnkit.plans.feature_jobs import complete_feature_table, feature_table
 from churnkit.schemas import FEATURE_COLUMNS, NON_NUMERIC_FEATURES
 from churnkit.session import checkpointed
@@ -60,7 +60,7 @@ def finite_check(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def listening_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
-    secs = checkpointed(profiling.plausible_seconds(read_input(spark, base_dir, "user_logs")))
+    secs = profiling.plausible_seconds(read_input(spark, base_dir, "user_logs"))
     return profiling.histogram(secs, "total_secs")
 
 
@@ -116,12 +116,12 @@ def approx_daily_active_users(spark: SparkSession, base_dir: str) -> DataFrame:
 def user_history_lookup(spark: SparkSession, base_dir: str, msno: str | None = None) -> DataFrame:
     """Every billing event of one user (default: the user with the most events)."""
     transactions = read_input(spark, base_dir, "transactions")
-    return lookup.user_history(transactions, msno or lookup.busiest_user(transactions) or "")
+    return lookup.user_history(transactions, lookup.busiest_user(transactions) if msno is None else msno)
 
 
 def user_first_transactions(spark: SparkSession, base_dir: str, msno: str | None = None) -> DataFrame:
     transactions = read_input(spark, base_dir, "transactions")
-    return lookup.user_first_transactions(transactions, msno or lookup.busiest_user(transactions) or "")
+    return lookup.user_first_transactions(transactions, lookup.busiest_user(transactions) if msno is None else msno)
 
 
 def msno_pattern_search(spark: SparkSession, base_dir: str, pattern: str = "[+/]{2}") -> DataFrame:
@@ -129,8 +129,18 @@ def msno_pattern_search(spark: SparkSession, base_dir: str, pattern: str = "[+/]
 
 
 def preview_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    return lookup.preview(feature_table(spark, base_dir))
+    users = lookup.preview(read_input(spark, base_dir, "churn_labels"))
+    return lookup.preview(_features_of(spark, base_dir, users))
 
 
 def sample_users(spark: SparkSession, base_dir: str, n: int = 10, seed: int = 12) -> DataFrame:
-    return lookup.sample_rows(feature_table(spark, base_dir), n, seed)
+    users = lookup.sample_rows(read_input(spark, base_dir, "churn_labels"), n, seed)
+    return lookup.sample_rows(_features_of(spark, base_dir, users), n, seed)
+
+
+def _features_of(spark: SparkSession, base_dir: str, users: DataFrame) -> DataFrame:
+    """Feature rows of a few users; their ids reach the scans of all inputs as filters."""
+    ids = [r["msno"] for r in users.select("msno").collect()]
+    t = load_inputs(spark, base_dir)
+    return features.user_features(*[df.where(F.col("msno").isin(ids)) for df in
+                                    (t.churn_labels, t.members, t.user_logs, t.transactions)])
