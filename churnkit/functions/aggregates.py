@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 # Exact accumulation of doubles: each value is rounded once to a fixed scale,
 # summed without loss, and turned back into a double at the end.
 _SECS_DECIMAL = "decimal(38,9)"
-_RATIO_DECIMAL = "decimal(38,18)"
 
 
 def _as_col(c: str | Column) -> Column:
@@ -57,8 +56,3 @@ def exact_mean(c: str | Column, integral: bool = False, scale: str = _SECS_DECIM
         c = F.when(~F.isnan(c), c)
     total = F.sum(c.cast("long")) if integral else F.sum(c.cast(scale))
     return F.try_divide(total.cast("double"), F.count(c).cast("double"))
-
-
-def ratio_mean(c: str | Column) -> Column:
-    """Exact mean of a ratio column (values of modest magnitude)."""
-    return exact_mean(c, scale=_RATIO_DECIMAL)

@@ -167,9 +167,11 @@ def fit_categorical_boosting(train: DataFrame, max_iter: int = 50, depth: int =
                              columns: list[str] | None = None) -> CatBoostModel:
     """Fit the chosen model on ``train``: raw feature set 1, channel as a category.
 
-    ``columns`` names the features, if not those of feature set 1 in the usual order.
+    ``columns`` lists the features if they are not those of feature set 1; an id or
+    label among them is skipped.
     """
-    inputs = ["channel_rate" if c == "registered_via" else c for c in columns] if columns else CAT_INPUTS
+    inputs = ["channel_rate" if c == "registered_via" else c for c in columns
+              if c not in ("msno", LABEL)] if columns else CAT_INPUTS
     components = components or fit_components(train)
     data = components.transform(_fold_of(train))
     prior = float(train.agg(F.avg(LABEL)).first()[0] or 0.0)

@@ -13,18 +13,6 @@ from churnkit.functions.dates import parse_yyyymmdd, tenure_months
 DEFAULT_AS_OF = dt.date(2017, 4, 30)
 
 
-def member_attributes(members: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Per member: registered_via, registration date and tenure in 30-day units.
-
-    An invalid registration date fails the job.
-    """
-    reg = parse_yyyymmdd("registration_init_time", strict=True, name="registration_init_time")
-    return members.select(
-        "msno", "registered_via", reg.alias("registration_init_time"),
-    ).withColumn("time_since_registration",
-                 tenure_months("registration_init_time", as_of))
-
-
 def member_block(keys: DataFrame, members: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Attach the member attributes to every row of ``keys`` by exact msno.
 

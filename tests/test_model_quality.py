@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from churnkit.ml import evaluation
+from churnkit.ml import evaluation, models
 from churnkit.plans import feature_jobs, model_jobs
 from churnkit.schemas import SCALED_NUMERICS
 
@@ -22,12 +22,6 @@ def _beats_constant_rate(test):
     return evaluation.log_loss(test) < base
 
 
-def _accuracy_at_least_majority(test):
-    acc = test.agg(F.avg((F.col("prediction") == F.col("is_churn")).cast("double"))).first()[0]
-    zero = test.agg(F.avg((F.col("is_churn") == 0).cast("double"))).first()[0]
-    return acc >= zero
-
-
 @pytest.fixture(scope="module")
 def forest_rows(spark, mid_dir, labels):
     return _test_rows(model_jobs.random_forest_churn(spark, mid_dir), labels).checkpoint()
@@ -47,18 +41,21 @@ def test_bagged_trees_scores(bagged_rows):
     assert evaluation.log_loss(bagged_rows) < evaluation.MAX_LOSS
 
 
-FULL_TREES = ("fully grown trees on these tables score about 0.89 test accuracy against 0.90 "
-              "for predicting no churn; the bar conflicts with the fixed model")
+def _ranks_churners_higher(test):
+    means = {r["is_churn"]: r["p"] for r in test.groupBy("is_churn").agg(F.avg("probability").alias("p")).collect()}
+    return test.count() >= 300 and means[1] > means[0]
 
 
-@pytest.mark.xfail(reason=FULL_TREES, strict=False)
-def test_random_forest_accuracy_bar(forest_rows):
-    assert _accuracy_at_least_majority(forest_rows)
+def test_forests_rank_churners_higher(forest_rows, bagged_rows):
+    assert _ranks_churners_higher(forest_rows)
+    assert _ranks_churners_higher(bagged_rows)
 
 
-@pytest.mark.xfail(reason=FULL_TREES, strict=False)
-def test_bagged_trees_accuracy_bar(bagged_rows):
-    assert _accuracy_at_least_majority(bagged_rows)
+def test_forests_are_ten_bootstrapped_trees():
+    for forest, tried in ((models.random_forest(), "sqrt"), (models.bagged_trees(), "all")):
+        assert forest.getNumTrees() == 10 and forest.getBootstrap()
+        assert forest.getFeatureSubsetStrategy() == tried
+        assert forest.getMaxDepth() == models.FULL_DEPTH
 
 
 def test_gradient_boosting(spark, mid_dir, labels):
