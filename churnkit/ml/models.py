@@ -150,7 +150,11 @@ class CatBoostModel:
     prior: float
 
     def score(self, df: DataFrame) -> DataFrame:
-        data = self.encoder.transform(self.components.transform(df))
+        return self.score_features(self.components.transform(df))
+
+    def score_features(self, df: DataFrame) -> DataFrame:
+        """Score rows that hold the component scores already."""
+        data = self.encoder.transform(df)
         data = data.withColumn("channel_rate", F.coalesce("channel_rate", F.lit(self.prior)))
         return churn_probability(self.classifier.transform(self.assembler.transform(data)))
 

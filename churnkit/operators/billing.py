@@ -69,15 +69,15 @@ def monthly_billing(transactions: DataFrame, method: int = DOMINANT_PAYMENT_METH
             .select(*MONTHLY_BILLING))
 
 
-def billing_rollup(monthly: DataFrame) -> DataFrame:
-    """The 14 per-user billing measures over monthly billing rows.
+def billing_rollup(monthly: DataFrame, keys: tuple[str, ...] = ("msno",)) -> DataFrame:
+    """The 14 billing measures over monthly billing rows, per user unless ``keys`` says more.
 
     Modes and sums are taken over the monthly values, so sums add monthly
     modes and maxima (they are not revenue) and trans_count counts billed
     months, not events.  The earliest month wins a tie of x and -x.
     """
     earliest_first = F.negative(F.unix_date("transaction_month")).alias("earlier")
-    return monthly.groupBy("msno").agg(
+    return monthly.groupBy(*keys).agg(
         mode_of("payment_method_most_common_agg_mode").alias("payment_method_most_common_mode"),
         mode_of("payment_plan_days_agg_mode").alias("payment_plan_days_mode"),
         F.sum("payment_plan_days_agg_mode").alias("payment_plan_days_sum"),
@@ -92,7 +92,7 @@ def billing_rollup(monthly: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("trans_count"),
         signed_abs_max("plan_actual_diff_abs_max", earliest_first).alias("plan_actual_diff_abs_max"),
         mode_of("plan_actual_diff_agg_mode").alias("plan_actual_diff_mode"),
-    ).select("msno", *BILLING_BLOCK)
+    ).select(*keys, *BILLING_BLOCK)
 
 
 def monthly_billing_summary(transactions: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from churnkit import sqlref as sq
 from churnkit.functions.dates import parse_yyyymmdd, tenure_months
@@ -13,7 +13,7 @@ from churnkit.functions.dates import parse_yyyymmdd, tenure_months
 DEFAULT_AS_OF = dt.date(2017, 4, 30)
 
 
-def member_block(keys: DataFrame, members: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+def member_block(keys: DataFrame, members: DataFrame, as_of: dt.date | Column = DEFAULT_AS_OF) -> DataFrame:
     """Attach the member attributes to every row of ``keys`` by exact msno.
 
     ``keys`` is the population (labelled users, or users to score); a user

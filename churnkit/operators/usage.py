@@ -54,16 +54,22 @@ def usage_partials(kept: DataFrame, keys: list[str]) -> DataFrame:
     return kept.groupBy(*keys).agg(*aggs)
 
 
-def usage_from_partials(partials: DataFrame) -> DataFrame:
+def merge_partials(partials: DataFrame, keys: list[str]) -> DataFrame:
+    """Add up rows of :func:`usage_partials` that share ``keys``."""
+    values = [c for c in partials.columns if c.endswith(("_s", "_n")) or c == "num_log_entries"]
+    return partials.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in values])
+
+
+def usage_from_partials(partials: DataFrame, keys: tuple[str, ...] = ("msno",)) -> DataFrame:
     """The 13 usage measures from :func:`usage_partials` columns."""
     def mean(c):
         return F.try_divide(F.col(f"{c}_s").cast("double"), F.col(f"{c}_n").cast("double"))
     return partials.select(
-        "msno", *[mean(c).alias(f"{c}_mean") for c in PLAY_BUCKETS + ["num_unq", "num_songs"]],
+        *keys, *[mean(c).alias(f"{c}_mean") for c in PLAY_BUCKETS + ["num_unq", "num_songs"]],
         F.col("num_songs_s").alias("num_songs_sum"), mean("total_secs").alias("total_secs_mean"),
         F.col("total_secs_s").cast("double").alias("total_secs_sum"),
         "num_log_entries", mean("full_pct").alias("full_pct_mean"),
-        mean("short_pct").alias("short_pct_mean")).select("msno", *USAGE_BLOCK)
+        mean("short_pct").alias("short_pct_mean")).select(*keys, *USAGE_BLOCK)
 
 
 def usage_rollup(user_logs: DataFrame) -> DataFrame:

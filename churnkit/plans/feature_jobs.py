@@ -30,15 +30,13 @@ def newest_saved(spark: SparkSession, name: str, base_dir: str) -> DataFrame | N
 
 def user_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build the 32-column feature table and save it, replacing any earlier one."""
-    t = load_inputs(spark, base_dir)
-    return saved(spark, "user_features", base_dir,
-                 features.user_features(t.churn_labels, t.members, t.user_logs, t.transactions))
+    return saved(spark, "user_features", base_dir, feature_table(spark, base_dir))
 
 
 def feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """The feature table as a lazy plan (not saved), input to the profiles."""
-    t = load_inputs(spark, base_dir)
-    return features.user_features(t.churn_labels, t.members, t.user_logs, t.transactions)
+    return features.user_features(*[read_input(spark, base_dir, name) for name in
+                                    ("churn_labels", "members", "user_logs", "transactions")])
 
 
 def complete_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
@@ -189,9 +190,14 @@ def tune_categorical_boosting(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cross-validated log loss of the chosen model over a grid of its settings, best first.
 
     Every (setting, fold) fit is independent; they run from a small thread
-    pool so their Spark jobs share the cluster.
+    pool so their Spark jobs share the cluster.  :func:`tuned_model_scoring` goes on to
+    use the best settings.
     """
-    folds = _training_folds(spark, base_dir).persist()
+    return _compare_settings(_training_folds(spark, base_dir))
+
+
+def _compare_settings(folds: DataFrame) -> DataFrame:
+    spark, folds = folds.sparkSession, folds.persist()
 
     def one(task):
         (it, depth, rate), f = task
@@ -210,7 +216,53 @@ def tune_categorical_boosting(spark: SparkSession, base_dir: str) -> DataFrame:
         rows.append((*g, sum(a for a, _ in mine) / len(mine), sum(b for _, b in mine) / len(mine)))
     out = spark.createDataFrame(rows, "max_iter int, max_depth int, learning_rate double, "
                                       "train_loss double, test_loss double")
-    return out.orderBy("test_loss")
+    return out.orderBy("test_loss", "max_iter", "max_depth")
+
+
+def tuned_model_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tune the chosen model, refit it with the best settings, and score both lists.
+
+    Settings are compared on folds of the training users; test users influence neither the
+    choice nor the fit.  Saves the comparison, the chosen settings, the model and the
+    submission file, and logs the hold-out loss.
+    """
+    root = run_path(spark, "tuned_model", base_dir)
+    users = split_users(spark, base_dir)
+    folds = checkpointed(split.stratified_folds(users.where(F.col("split") == "train")))
+    compared = _compare_settings(folds)
+    write_table(compared, f"{root}/compared_settings")
+    best = compared.first()
+    write_table(compared.limit(1), f"{root}/chosen_settings")
+    model = models.fit_categorical_boosting(folds, best["max_iter"], best["max_depth"], best["learning_rate"])
+    model.as_pipeline().save(f"{root}/model")
+
+    holdout = model.score(users.where(F.col("split") == "test")).select("msno", "is_churn", "probability")
+    t = load_inputs(spark, base_dir)
+    listed = feature_ops.submission_features(t.submission, t.members, t.user_logs, t.transactions)
+    submission = _score_or_rate(model.score, listed, model.prior)
+    scores = (holdout.select(F.lit("holdout").alias("scored_list"), "*").unionByName(
+        submission.select(F.lit("submission").alias("scored_list"), "msno",
+                          F.lit(None).cast("int").alias("is_churn"), "probability")))
+    result = saved(spark, "tuned_model_scores", base_dir, scores)
+    (result.where("scored_list = 'submission'").select("msno", F.col("probability").alias("is_churn"))
+     .write.option("header", True).csv(f"{root}/submission_csv"))
+    log.info("hold-out log loss of the tuned model: %s", evaluation.log_loss(result.where("scored_list = 'holdout'")))
+    return result
+
+
+def _score_or_rate(score: Callable[[DataFrame], DataFrame], feats: DataFrame, rate: float) -> DataFrame:
+    """``msno, probability`` of every row of ``feats``; incomplete rows get ``rate``."""
+    feats = checkpointed(feats.withColumn("complete", complete_flag(feats)))
+    known = score(feats.where("complete")).select("msno", "probability")
+    return known.unionByName(feats.where("not complete").select("msno", F.lit(rate).alias("probability")))
+
+
+def feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much the hold-out loss of the chosen model grows when one feature is shuffled."""
+    users = split_users(spark, base_dir)
+    model = models.fit_categorical_boosting(users.where(F.col("split") == "train"))
+    test = design.feature_set_one(users.where(F.col("split") == "test"), model.components)
+    return evaluation.shuffled_losses(model.score_features, checkpointed(test), design.FS1_COLUMNS[2:])
 
 
 def holdout_evaluation(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -253,10 +305,8 @@ def submission_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
     fitted.as_pipeline().write().overwrite().save(f"{root}/model")
     model = PipelineModel.load(f"{root}/model")
     feats = feature_ops.submission_features(t.submission, t.members, t.user_logs, t.transactions)
-    complete = feats.where(complete_flag(feats))
-    scored = models.churn_probability(model.transform(complete)).select("msno", "probability")
-    out = (feats.select("msno").join(scored, "msno", "left")
-           .select("msno", F.coalesce("probability", F.lit(fitted.prior)).alias("is_churn")))
+    scored = _score_or_rate(lambda df: models.churn_probability(model.transform(df)), feats, fitted.prior)
+    out = scored.select("msno", F.col("probability").alias("is_churn"))
     path = f"{root}/submission_csv"
     out.write.mode("overwrite").option("header", True).csv(path)
     return spark.read.schema("msno string, is_churn double").option("header", True).csv(path)

@@ -49,6 +49,7 @@ INPUT_SCHEMAS: dict[str, T.StructType] = {
     "members": MEMBERS,
     "transactions": TRANSACTIONS,
     "user_logs": USER_LOGS,
+    "user_logs_history": USER_LOGS,
     "churn_labels": CHURN_LABELS,
     "submission": SUBMISSION,
 }

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -12,6 +12,10 @@ from churnkit.schemas import INPUT_SCHEMAS
 from churnkit.sources.storage import exists
 
 
+# Stands for an empty unquoted field while a CSV file is parsed; no text holds it.
+NO_FIELD = "\0"
+
+
 class SchemaMismatch(ValueError):
     """A stored table does not carry the declared columns and types."""
 
@@ -57,14 +61,23 @@ def read_input(spark: SparkSession, base_dir: str, name: str, validate: bool = T
 def read_csv_table(spark: SparkSession, path: str, name: str, infer: bool = False) -> DataFrame:
     """Read a headed CSV export of a raw input.
 
-    By default the declared schema is enforced and a malformed row fails the
-    read; ``infer`` asks Spark to infer types instead, as an exploratory mode.
+    By default columns have their declared types, found by header name in any
+    order, and a malformed row fails the read.  An empty field is NULL and a
+    quoted empty one is empty text.  Quoted text may hold line breaks, so a file
+    is read by one task: export large tables as many files, all with their columns
+    in the same order.  ``infer`` asks Spark to infer types instead, as an exploratory mode.
     """
-    reader = spark.read.option("header", True)
+    reader = spark.read.option("header", True).option("escape", '"')
     if infer:
         return reader.option("inferSchema", True).csv(path)
-    return (reader.schema(INPUT_SCHEMAS[name]).option("enforceSchema", False)
-            .option("mode", "FAILFAST").csv(path))
+    declared = INPUT_SCHEMAS[name]
+    found = reader.csv(path).columns
+    if missing := set(declared.names) - set(found):
+        raise SchemaMismatch(f"{name}: missing column {', '.join(sorted(missing))}")
+    schema = T.StructType([declared[c] if c in declared.names else T.StructField(c, T.StringType()) for c in found])
+    rows = (reader.schema(schema).option("enforceSchema", False).option("mode", "FAILFAST")
+            .option("multiLine", True).option("nullValue", NO_FIELD).csv(path))
+    return rows.select(*declared.names)
 
 
 @dataclass(frozen=True)
@@ -80,8 +93,14 @@ class ChurnInputs:
 
 def load_inputs(spark: SparkSession, base_dir: str, validate: bool = True) -> ChurnInputs:
     """Read all five raw inputs from ``base_dir`` with declared schemas."""
-    return ChurnInputs(**{name: read_input(spark, base_dir, name, validate)
-                          for name in INPUT_SCHEMAS})
+    return ChurnInputs(**{table.name: read_input(spark, base_dir, table.name, validate)
+                          for table in fields(ChurnInputs)})
+
+
+def read_listening(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The whole listening history: the current log table and the one of earlier months."""
+    return read_input(spark, base_dir, "user_logs").unionByName(
+        read_input(spark, base_dir, "user_logs_history"))
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:

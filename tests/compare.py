@@ -9,7 +9,7 @@ import duckdb
 import pandas as pd
 from pyspark.sql import DataFrame
 
-TABLES = ["members", "transactions", "user_logs", "churn_labels", "submission"]
+TABLES = ["members", "transactions", "user_logs", "churn_labels", "submission", "user_logs_history"]
 
 
 def duck(sf_dir: str) -> duckdb.DuckDBPyConnection:

@@ -58,6 +58,13 @@ def test_forests_are_ten_bootstrapped_trees():
         assert forest.getMaxDepth() == models.FULL_DEPTH
 
 
+def test_tuned_model_scores_both_lists_alike(spark, small_dir):
+    scores = model_jobs.tuned_model_scoring(spark, small_dir)
+    lists = {r["scored_list"]: r["count"] for r in scores.groupBy("scored_list").count().collect()}
+    assert lists["submission"] == spark.read.parquet(f"{small_dir}/submission.parquet").count() and lists["holdout"] > 0
+    assert scores.groupBy("msno").agg(F.count_distinct("probability").alias("n")).where("n > 1").count() == 0
+
+
 def test_gradient_boosting(spark, mid_dir, labels):
     assert _beats_constant_rate(_test_rows(model_jobs.gradient_boosting_churn(spark, mid_dir), labels))
 

@@ -17,6 +17,15 @@ def test_csv_round_trip(spark, small_dir, scratch):
     assert back.exceptAll(logs).count() == 0 and logs.exceptAll(back).count() == 0
 
 
+def test_csv_keeps_every_character(spark, scratch):
+    path = os.path.join(scratch, "labels.csv")
+    # Made-up export: columns in another order, odd ids, an empty label, an empty id and no id.
+    with open(path, "w", newline="") as fh:
+        fh.write('is_churn,msno\n1," a,b "\n,"say ""hi""\nthere"\n0,""\n1,\n0,x+/=\n')
+    rows = {(r["msno"], r["is_churn"]) for r in read_csv_table(spark, path, "churn_labels").collect()}
+    assert rows == {(" a,b ", 1), ('say "hi"\nthere', None), ("", 0), (None, 1), ("x+/=", 0)}
+
+
 def test_csv_malformed_row_fails(spark, scratch):
     path = os.path.join(scratch, "labels.csv")
     with open(path, "w") as fh:
