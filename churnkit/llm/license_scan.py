@@ -52,6 +52,7 @@ NOTICES = {
 }
 CUE = re.compile(r"(?i)licen[sc]e|permission is hereby|redistribution and use|under cc0|public domain")
 BLOCK = 300                 # characters on each side of a cue
+LONGEST_BLOCK = 3_000       # characters; in much longer ones a notice saves next to nothing
 LEAST_SAVED = 6             # compressed bytes that a notice saves if the block holds it
 LEVEL = 3
 # Words that may be missing or changed without changing the licence.
@@ -76,15 +77,18 @@ class NoticeScanner:
         self.templates = [(name, [w.lower() for w in WORD.findall(text)], _compressor(text))
                           for name, texts in notices.items() for text in texts]
         self.alone = zstandard.ZstdCompressor(level=LEVEL)
-        self.known: dict[str, list[tuple]] = {}
 
     def scan(self, text: str | None) -> list[Finding]:
         """Every notice in ``text``, in order; NULL and empty texts hold none."""
-        found = []
+        found: list[Finding] = []
         for start, end in candidate_blocks(text or ""):
-            block = text[start:end]
-            found += [Finding(name, start + a, start + b, saved, differs)
-                      for name, a, b, saved, differs in self._block(block)]
+            for name, a, b, saved, differs in self._block(text[start:end]):
+                new = Finding(name, start + a, start + b, saved, differs)
+                # Neighbouring blocks share some text: the closer wording stays.
+                while found and found[-1].end > new.start and new.differences < found[-1].differences:
+                    found.pop()
+                if not found or found[-1].end <= new.start:
+                    found.append(new)
         return found
 
     def _block(self, block: str) -> list[tuple]:
@@ -112,11 +116,15 @@ def _compressor(notice: str) -> zstandard.ZstdCompressor:
 
 
 def candidate_blocks(text: str) -> list[tuple[int, int]]:
-    """Stretches of the text round licence words; those that overlap are one block."""
+    """Stretches of the text round licence words.
+
+    Those that overlap are one block up to LONGEST_BLOCK; after that, the next block starts
+    early enough to hold all the text round its first licence word.
+    """
     blocks: list[tuple[int, int]] = []
     for cue in CUE.finditer(text):
         start, end = max(0, cue.start() - BLOCK), min(len(text), cue.end() + BLOCK)
-        if blocks and start <= blocks[-1][1]:
+        if blocks and start <= blocks[-1][1] and end - blocks[-1][0] <= LONGEST_BLOCK:
             blocks[-1] = (blocks[-1][0], end)
         else:
             blocks.append((start, end))

@@ -131,3 +131,13 @@ def test_notices_of_documents(documents):
     found = scan_licenses(documents([(1, both), (1, both), (2, None), (None, "Licensed under CC BY 4.0.")])).collect()
     assert sorted((r.doc_id or 0, r.license) for r in found) == [(0, "CC-BY-4.0"), *[(1, "CC-BY-NC-4.0")] * 2, *[(1, "MIT")] * 2]
     assert scan_licenses(documents([])).count() == 0
+
+
+def test_notices_among_many_licence_words():
+    # Made-up text that speaks of licences all the time and grants one near its end.
+    talk = " ".join(f"word{k} part{k * 7} piece{k * 13} license" for k in range(3000))
+    notice = "Licensed under the Apache License, Version 2.0."
+    text = f"{talk} {notice} {talk[:3000]}"
+    found = NoticeScanner(NOTICES).scan(text)
+    assert [f.license for f in found] == ["Apache-2.0"]
+    assert text[found[0].start:found[0].end] == notice[:-1]
