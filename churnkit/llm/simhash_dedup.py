@@ -4,11 +4,13 @@ Fingerprints within ``max_bits`` of each other are found by walking pairs of tri
 nodes: both nodes descend together, each step on different branches costs one bit,
 and a pair is pruned once it has spent more than the budget.
 
-The trie's top levels decide which task does the walk.  The 64 bits are cut into
+The tries' top levels decide which task does the walk.  The 64 bits are cut into
 ``max_bits + 1`` blocks; two fingerprints that differ in at most ``max_bits`` bits
-agree in one block at least.  So there is one trie per block, with that block on
-top and no budget for it: only equal top blocks can pair, and each such subtree is
-walked in one task with the whole budget for the other bits.
+agree in one block at least, and the same holds for the bits outside that block.  So
+there is one trie for each block and part of the rest, with these bits on top and no
+budget for them: only equal tops can pair, and each such subtree is walked in one task
+with the whole budget for the other bits.  For three bits, equal tops share 28 of the 64
+bits, so subtrees stay small in very large tables too.
 
 Only distinct fingerprints enter the tries, so copies cost nothing.  A dense group
 of near-copies is not expanded into pairs either: the walk runs with a growing
@@ -22,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnkit.llm.common import read_table, stored
@@ -159,56 +161,63 @@ def trie_links(codes: DataFrame, max_bits: int = 3) -> DataFrame:
     the number of fingerprints, however dense a group is.
     """
     blocks = max_bits + 1
-    width = FINGERPRINT_BITS // blocks
-    depth = FINGERPRINT_BITS - width
-    turned = [F.struct(F.lit(k).alias("trie"), _rotated(F.col("fingerprint"), k * width).alias("code"))
-              for k in range(blocks)]
-    tries = codes.select(F.explode(F.array(*turned)).alias("t")).select("t.*")
-    tries = tries.withColumn("top", F.shiftrightunsigned("code", depth))
-    subtrees = tries.repartition("trie", "top").sortWithinPartitions("trie", "top")
+    outer = FINGERPRINT_BITS // blocks
+    inner = (FINGERPRINT_BITS - outer) // blocks
+    depth = FINGERPRINT_BITS - outer - inner
+    tries = []
+    for k in range(blocks):
+        code = _rotated(F.col("fingerprint"), k * outer, FINGERPRINT_BITS)
+        head = F.shiftrightunsigned(code, inner + depth) if inner + depth else code
+        for j in range(blocks):
+            rest = _rotated(_low_bits(code, inner + depth), j * inner, inner + depth)
+            name = F.lit((k * blocks + j) << (outer + inner)) if inner else F.lit(0)
+            top = name + F.shiftleft(head, inner) + F.shiftrightunsigned(rest, depth)
+            tries.append(F.struct(top.alias("top"), _low_bits(rest, depth).alias("code")))
+    subtrees = (codes.select("fingerprint", F.explode(F.array(*tries)).alias("t")).select("t.*", "fingerprint")
+                .repartition("top").sortWithinPartitions("top"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept: list[tuple[np.ndarray, np.ndarray]] = []
+        kept: list[np.ndarray] = []
         size, full = 0, SUBTREE_ROWS
 
         def flush(last: bool) -> Iterator[pa.RecordBatch]:
             """Walk the subtrees that are complete; the last one may go on."""
             nonlocal kept, size, full
-            trie, code = (np.concatenate(x) for x in zip(*kept))
-            tops = (trie << np.uint64(width)) | (code >> np.uint64(depth))
-            cut = len(tops) if last else int(np.flatnonzero(tops != tops[-1])[-1] + 1) if tops[0] != tops[-1] else 0
-            kept, size = [(trie[cut:], code[cut:])], len(tops) - cut
+            rows = np.concatenate(kept, axis=1)
+            tops = rows[0]
+            cut = len(tops) if last else int(np.searchsorted(tops, tops[-1]))
+            kept, size = [rows[:, cut:]], len(tops) - cut
             full = max(SUBTREE_ROWS, 2 * size)
-            yield _linked(trie[:cut], tops[:cut], code[:cut], depth, width, max_bits)
+            yield _linked(*rows[:, :cut], depth, max_bits)
 
         for batch in batches:
-            kept.append((batch.column("trie").to_numpy().astype(np.uint64),
-                         batch.column("code").to_numpy().view(np.uint64)))
+            kept.append(np.stack([column.to_numpy() for column in batch.columns]))
             size += batch.num_rows
             if size >= full:
                 yield from flush(last=False)
         if size:
             yield from flush(last=True)
 
-    return subtrees.select("trie", "code").mapInArrow(run, "a long, b long")
+    return subtrees.mapInArrow(run, "a long, b long")
 
 
-def _linked(trie, tops, code, depth, width, max_bits) -> pa.RecordBatch:
-    low = code & np.uint64((1 << depth) - 1)
-    order = np.lexsort((low, tops))
-    labels = TrieWalk(tops[order], low[order], depth).link(max_bits)
-    turn = trie[order] * np.uint64(width)
-    full = code[order]
-    back = np.where(turn == 0, full, (full >> turn) | (full << ((np.uint64(64) - turn) & np.uint64(63)))).view(np.int64)
-    linked = labels != np.arange(len(labels))
-    return pa.RecordBatch.from_arrays([pa.array(back[linked]), pa.array(back[labels[linked]])], ["a", "b"])
+def _linked(tops: np.ndarray, codes: np.ndarray, fingerprints: np.ndarray, depth: int, max_bits: int) -> pa.RecordBatch:
+    order = np.lexsort((codes, tops))
+    labels = TrieWalk(tops[order], codes[order].view(np.uint64), depth).link(max_bits)
+    linked, names = labels != np.arange(len(labels)), fingerprints[order]
+    return pa.RecordBatch.from_arrays([pa.array(names[linked]), pa.array(names[labels[linked]])], ["a", "b"])
 
 
-def _rotated(code, bits: int):
-    """``code`` with its top ``bits`` bits moved to the end."""
+def _low_bits(code: Column, width: int) -> Column:
+    return code.bitwiseAND(F.lit((1 << width) - 1))
+
+
+def _rotated(code: Column, bits: int, width: int) -> Column:
+    """``code``, a number of ``width`` bits, with its top ``bits`` bits moved to the end."""
     if not bits:
         return code
-    return F.shiftleft(code, bits).bitwiseOR(F.shiftrightunsigned(code, FINGERPRINT_BITS - bits))
+    turned = F.shiftleft(code, bits).bitwiseOR(F.shiftrightunsigned(code, width - bits))
+    return turned if width == FINGERPRINT_BITS else _low_bits(turned, width)
 
 
 def near_duplicates(docs: DataFrame, words: int = 3, max_bits: int = 3) -> DataFrame:
