@@ -29,7 +29,7 @@ TREES = 12
 LEAF_SIZE = 48              # sampled vectors in a leaf, about
 TARGET_RECALL = 0.96        # of the true neighbours within the sample, when setting the effort
 TRIAL_QUERIES = 64
-SEARCHED_TOGETHER = 50_000  # vectors of one tree that one task searches, about
+SEARCHED_TOGETHER = 50_000  # vectors of one tree, and queries, that meet in one task, about
 SEED = 11
 
 
@@ -146,14 +146,15 @@ def _matrix(column: pa.ChunkedArray | pa.Array, kind: type = np.float32) -> np.n
     return column.flatten().to_numpy(zero_copy_only=False).astype(kind).reshape(len(column), -1)
 
 
-def nearest(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
+def nearest(vectors: DataFrame, is_query: Column, k: int = 10, together: int = SEARCHED_TOGETHER) -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``k`` nearest other rows of every query.
 
     ``vectors`` has ``vec_id`` and ``embedding``; ``is_query`` picks the queries.  ``score``
     is the Euclidean distance in double precision, and equal distances are ordered by
     ``vec_id``.  A query finds all other rows if they are at most ``k``.  Vectors that are
     NULL, zero, not finite, or not of the most common dimension take no part, nor do rows
-    without an id.  Other columns are ignored.
+    without an id.  Other columns are ignored.  About ``together`` vectors and as many
+    queries meet in one task.
     """
     rows = vectors.select("vec_id", "embedding", is_query.alias("asks")).where(
         F.col("vec_id").isNotNull() & usable(F.col("embedding")))
@@ -174,8 +175,10 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
     forest = Forest.fit(vectors_sampled)
     leaves = forest.effort(vectors_sampled, k)
     # One task searches one subtree: a whole tree, or less if that is too many vectors.
-    parts = max(1, points.count() // SEARCHED_TOGETHER)
+    parts = max(1, points.count() // together)
     subtree = max(1, forest.leaves_per_tree // parts)
+    # Leaves that are still too large, and large sets of queries, are shared out further.
+    vector_shares, query_shares = -(-parts // forest.leaves_per_tree), max(1, -(-asked.count() // together))
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -222,7 +225,12 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
     # Queries with equal vectors are one search.
     searches = points.join(asked.select("point").distinct(), "point").select("point", "embedding")
     visits = searches.mapInArrow(walk, f"subtree long, leaves array<long>, asked long, embedding {embedding}")
-    scored = (filed.groupBy("subtree").cogroup(visits.groupBy("subtree"))
+    share = lambda name, n: F.pmod(F.xxhash64(name), F.lit(n))
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
+    filed = filed.withColumn("v", share("point", vector_shares)).withColumn("q", every(query_shares))
+    visits = visits.withColumn("q", share("asked", query_shares)).withColumn("v", every(vector_shares))
+    cell = ["subtree", "v", "q"]
+    scored = (filed.groupBy(*cell).cogroup(visits.groupBy(*cell))
               .applyInArrow(search, "asked long, point long, score double").distinct())
     by_point = Window.partitionBy("asked").orderBy("score", "point")
     near = (scored.withColumn("n", F.row_number().over(by_point)).where(F.col("n") <= k + 1)

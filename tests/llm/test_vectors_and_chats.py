@@ -35,6 +35,13 @@ def test_recall_order_and_distances(spark):
     assert hits >= 0.9 * 300
 
 
+def test_sharing_out_large_leaves_changes_nothing(spark):
+    rng = np.random.default_rng(8)
+    rows = [(k, v, "x") for k, v in enumerate(rng.standard_normal((600, 8)).astype(np.float32).tolist())]
+    ask = lambda **options: sorted(map(tuple, nearest(vectors(spark, rows), F.col("vec_id") % 20 == 0, **options).collect()))
+    assert ask(together=7) == ask()
+
+
 def test_equal_vectors_and_vectors_without_direction(spark):
     rows = [(k, [1.0, 0.0], None) for k in range(40)] + [(50, [0.0, 2.0], None)]
     odd = [(60, None, None), (61, [0.0, 0.0], None), (62, [float("nan"), 1.0], None), (63, [None, 1.0], None),
