@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnkit.ml.stages import CenteredPCA, ChannelIndicators, PopulationScaler
@@ -92,21 +92,33 @@ def one_hot_long(complete: DataFrame) -> DataFrame:
         for i, n in enumerate(names)])).alias("x")).select("msno", "x.feature", "x.position", "x.value")
 
 
-def design_long(fs1: DataFrame, scaled_fs1: DataFrame) -> DataFrame:
-    """(msno, variant, position, feature, value) for both variants of feature set 1."""
+def design_values(fs1: DataFrame) -> DataFrame:
+    """(msno, position, feature, raw, unscaled, scaled) for every model input of feature set 1.
+
+    ``raw`` is the column the feature comes from, NULL for channel indicators.  All values
+    of a user are in one row, so nothing is shuffled or joined.
+    """
     indicators = ChannelIndicators(inputCols=["registered_via"]).fit(fs1)
+    before = indicators.transform(fs1).withColumn("before", F.struct(*SCALED_NUMERICS))
+    wide = PopulationScaler(inputCols=SCALED_NUMERICS).fit(fs1).transform(before)
+
+    def value(position: int, name: str) -> Column:
+        scaled = F.col(name).cast("double")
+        unscaled = F.col(f"before.{name}").cast("double") if name in SCALED_NUMERICS else scaled
+        raw = unscaled if name in fs1.columns else F.lit(None).cast("double")
+        return F.struct(F.lit(position).alias("position"), F.lit(name).alias("feature"), raw.alias("raw"),
+                        unscaled.alias("unscaled"), scaled.alias("scaled"))
+
     names = [*indicators.names(), *SCALED_NUMERICS, *PASSTHROUGH_FLAGS]
+    return wide.select("msno", F.explode(F.array(*[value(i + 1, n) for i, n in enumerate(names)])).alias("x")).select(
+        "msno", "x.*")
 
-    def long(df: DataFrame, variant: str) -> DataFrame:
-        wide = indicators.transform(df)
-        return wide.select("msno", F.lit(variant).alias("variant"), F.explode(F.array(*[
-            F.struct(F.lit(i + 1).alias("position"), F.lit(n).alias("feature"),
-                     F.col(n).cast("double").alias("value")) for i, n in enumerate(names)])).alias("x")
-        ).select("msno", "variant", "x.position", "x.feature", "x.value")
 
-    scaled = scaled_fs1.select("msno", *SCALED_NUMERICS).join(
-        fs1.select("msno", "registered_via", *PASSTHROUGH_FLAGS), "msno")
-    return long(fs1, "unscaled").unionByName(long(scaled, "scaled"))
+def design_long(fs1: DataFrame) -> DataFrame:
+    """(msno, variant, position, feature, value) for both variants of feature set 1."""
+    variants = F.array(*[F.struct(F.lit(v).alias("variant"), F.col(v).alias("value")) for v in ("unscaled", "scaled")])
+    return design_values(fs1).select("msno", F.explode(variants).alias("v"), "position", "feature").select(
+        "msno", "v.variant", "position", "feature", "v.value")
 
 
 def scale_population(fs1: DataFrame) -> DataFrame:

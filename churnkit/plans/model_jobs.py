@@ -15,7 +15,6 @@ from churnkit.operators import features as feature_ops
 from churnkit.operators.features import COMPLETE_CASE_FEATURES_SQL
 from churnkit.operators.profiling import complete_flag
 from churnkit.plans.feature_jobs import complete_feature_table, saved
-from churnkit.schemas import SCALED_NUMERICS
 from churnkit.session import checkpointed, run_path, runs_root
 from churnkit.sources.storage import newest_run
 from churnkit.sources.tables import load_inputs, write_table
@@ -64,29 +63,16 @@ def one_hot_registration(spark: SparkSession, base_dir: str) -> DataFrame:
     return design.one_hot_long(complete_feature_table(spark, base_dir))
 
 
-def _design(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
-    fs1 = checkpointed(design.feature_set_one(complete_users(spark, base_dir)))
-    return fs1, design.design_long(fs1, design.scale_population(fs1))
-
-
 def design_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _design(spark, base_dir)[1]
+    return design.design_long(checkpointed(design.feature_set_one(complete_users(spark, base_dir))))
 
 
 def preprocess_audit(spark: SparkSession, base_dir: str, users: list[str] | None = None) -> DataFrame:
     """Raw, unscaled and scaled value of each model feature, side by side, for chosen users."""
-    fs1, long = _design(spark, base_dir)
+    values = design.design_values(checkpointed(design.feature_set_one(complete_users(spark, base_dir))))
     if users is not None:
-        chosen = spark.createDataFrame([(u,) for u in users], "msno string")
-        fs1, long = fs1.join(chosen, "msno", "left_semi"), long.join(chosen, "msno", "left_semi")
-    raw = fs1.select("msno", F.explode(F.array(*[
-        F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("raw"))
-        for c in [*SCALED_NUMERICS, "payment_method_most_common_mode", "is_auto_renew_mode",
-                  "is_cancel_mode"]])).alias("x")).select("msno", "x.feature", "x.raw")
-    side = long.groupBy("msno", "feature").agg(
-        F.max(F.when(F.col("variant") == "unscaled", F.col("value"))).alias("unscaled"),
-        F.max(F.when(F.col("variant") == "scaled", F.col("value"))).alias("scaled"))
-    return side.join(raw, ["msno", "feature"], "left").select("msno", "feature", "raw", "unscaled", "scaled")
+        values = values.where(F.col("msno").isin(users))
+    return values.select("msno", "feature", "raw", "unscaled", "scaled")
 
 
 def stratified_folds(spark: SparkSession, base_dir: str) -> DataFrame:
