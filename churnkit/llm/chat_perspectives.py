@@ -41,14 +41,16 @@ def rotate_perspectives(turns: DataFrame, part_turns: int = PART_TURNS) -> DataF
     part, with nothing to learn.  NULL speakers are one participant, called ``unknown``;
     NULL texts are empty.  Turns with equal numbers follow each other by speaker and
     text, and exact repeats of a turn count once.  A turn without a number has no place
-    among the others, so it is a part of its own with a negative part number.
+    among the others, so it is a part of its own with a negative part number.  A turn
+    without a dialogue's id is a dialogue of its own.
     """
     said = turns.select(
         "conv_id", "turn", F.coalesce(F.col("role").cast("string"), F.lit("unknown")).alias("speaker"),
         _plain(F.col("text")).alias("text")).distinct()
     alone = -1 - F.shiftrightunsigned(F.xxhash64("speaker", "text"), 1)
     said = said.withColumn("part", F.coalesce(F.floor(F.col("turn") / part_turns), alone))
-    said = said.withColumn("conv_key", F.to_json(F.struct("conv_id")))
+    adrift = F.when(F.col("conv_id").isNull(), F.xxhash64("turn", "speaker", "text"))
+    said = said.withColumn("conv_key", F.to_json(F.struct("conv_id", adrift.alias("adrift"))))
     present = said.where(F.col("speaker") != SYSTEM).select("conv_key", F.col("speaker").alias("perspective")).distinct()
     parts = said.groupBy("conv_key", "part").agg(
         F.first("conv_id").alias("conv_id"),

@@ -90,3 +90,9 @@ def test_long_dialogues_come_in_parts(spark):
     assert sorted((r.perspective, r.part, len(r.messages)) for r in found) == [
         (who, part, size) for who in "ab" for part, size in ((0, 20), (1, 20), (2, 10))]
     assert dialogues(spark, []) == []
+
+
+def test_turns_without_a_dialogue_stand_alone(spark):
+    # Made-up turns that lost their dialogue's id.
+    found = dialogues(spark, [(None, 1, "user", "hello"), (None, 2, "assistant", "hi")])
+    assert sorted((r.perspective, len(r.messages)) for r in found) == [("assistant", 1), ("user", 1)]
