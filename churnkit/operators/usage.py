@@ -72,6 +72,11 @@ def usage_from_partials(partials: DataFrame, keys: tuple[str, ...] = ("msno",))
         mean("short_pct").alias("short_pct_mean")).select(*keys, *USAGE_BLOCK)
 
 
+def usage_sums(user_logs: DataFrame) -> DataFrame:
+    """Mergeable sums and counts per user over plausible days."""
+    return usage_partials(with_play_measures(plausible_days(user_logs)), ["msno"])
+
+
 def usage_rollup(user_logs: DataFrame) -> DataFrame:
     """The 13 usage measures per user over plausible days.
 
@@ -80,8 +85,7 @@ def usage_rollup(user_logs: DataFrame) -> DataFrame:
     partial before the shuffle on msno, so a user who owns a large share of
     the rows costs one pre-aggregated row per map task, not a hot reducer.
     """
-    kept = with_play_measures(plausible_days(user_logs))
-    return usage_from_partials(usage_partials(kept, ["msno"]))
+    return usage_from_partials(usage_sums(user_logs))
 
 
 def heavy_listening_days(user_logs: DataFrame, min_songs: int = 100) -> DataFrame:

@@ -1,24 +1,20 @@
-"""Jobs for restartable builds, incremental refresh and validated ingestion."""
+"""Jobs for restartable builds and validated ingestion."""
 
 from __future__ import annotations
 
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from churnkit.operators import features
 from churnkit.plans import stages
 from churnkit.session import work_path
-from churnkit.sources.tables import ChurnInputs, load_inputs, table_path
+from churnkit.sources.tables import load_inputs, table_path
 
 log = logging.getLogger(__name__)
 
 FEATURE_INPUTS = ["churn_labels", "members", "user_logs", "transactions"]
 # Raise this when a stage computes something else: stored stages are then built anew.
-STAGE_LOGIC = 2
-# Events dated up to this yyyyMMdd value form the first arrival.
-FIRST_ARRIVAL_END = 20170315
+STAGE_LOGIC = 3
 
 
 def feature_stage_resume(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -33,27 +29,6 @@ def feature_stage_resume(spark: SparkSession, base_dir: str) -> DataFrame:
     return stages.staged_feature_build(store, load_inputs(spark, base_dir))
 
 
-def _arrivals(t: ChurnInputs) -> tuple[ChurnInputs, DataFrame, DataFrame]:
-    first_logs = t.user_logs.where(F.col("date") <= FIRST_ARRIVAL_END)
-    first_tx = t.transactions.where(F.col("transaction_date") <= FIRST_ARRIVAL_END)
-    later_logs = t.user_logs.where(~F.coalesce(F.col("date") <= FIRST_ARRIVAL_END, F.lit(False)))
-    later_tx = t.transactions.where(~F.coalesce(F.col("transaction_date") <= FIRST_ARRIVAL_END, F.lit(False)))
-    first = ChurnInputs(t.members, first_tx, first_logs, t.churn_labels, t.submission)
-    return first, later_logs, later_tx
-
-
-def feature_refresh_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Build features from the first arrival, save them, then merge the second arrival in."""
-    t = load_inputs(spark, base_dir)
-    first, later_logs, later_tx = _arrivals(t)
-    root = work_path(spark, "refresh", unique=True)
-    table = f"{root}/user_features"
-    stages.save_bucketed_features(
-        features.user_features(first.churn_labels, first.members, first.user_logs, first.transactions), table)
-    stages.refresh_features(spark, table, f"{root}/staging", t, later_logs, later_tx)
-    return stages.read_features(spark, table)
-
-
 INGEST_TABLES = ["members", "transactions", "user_logs", "churn_labels", "submission"]
 
 

@@ -288,13 +288,13 @@ def submission_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
     train = users.where(F.col("split") == "train")
     fitted = models.fit_categorical_boosting(train)
     root = run_path(spark, "submission", base_dir)
-    fitted.as_pipeline().write().overwrite().save(f"{root}/model")
+    fitted.as_pipeline().write().save(f"{root}/model")
     model = PipelineModel.load(f"{root}/model")
     feats = feature_ops.submission_features(t.submission, t.members, t.user_logs, t.transactions)
     scored = _score_or_rate(lambda df: models.churn_probability(model.transform(df)), feats, fitted.prior)
     out = scored.select("msno", F.col("probability").alias("is_churn"))
     path = f"{root}/submission_csv"
-    out.write.mode("overwrite").option("header", True).csv(path)
+    out.write.option("header", True).csv(path)
     return spark.read.schema("msno string, is_churn double").option("header", True).csv(path)
 
 
@@ -309,7 +309,7 @@ def model_bundle_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     fitted = models.fit_candidate("LogReg-FS1", users.where(F.col("split") == "train"))
     bundle = fitted.as_pipeline()
     root = run_path(spark, "bundle", base_dir)
-    bundle.write().overwrite().save(f"{root}/logistic_regression")
+    bundle.write().save(f"{root}/logistic_regression")
     write_table(users.where(F.col("split") == "test"), f"{root}/test_users")
 
     fresh = spark.newSession()

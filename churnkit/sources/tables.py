@@ -103,12 +103,9 @@ def read_listening(spark: SparkSession, base_dir: str) -> DataFrame:
         read_input(spark, base_dir, "user_logs_history"))
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Save a table as Parquet, replacing any earlier copy at ``path``."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+def write_table(df: DataFrame, path: str) -> None:
+    """Save a table as Parquet in the new folder ``path``; fails if that exists."""
+    df.write.parquet(path)
 
 
 def read_saved(spark: SparkSession, path: str) -> DataFrame:

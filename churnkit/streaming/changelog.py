@@ -1,14 +1,16 @@
 """A result table kept current by micro-batches: an idempotent changelog.
 
 Each micro-batch writes the rows whose aggregate changed to its own
-``batch_id=<n>`` folder, overwriting that folder if the batch is replayed
-after a failure; together with the stream's checkpoint (offsets and state)
+``batch_id=<n>`` folder.  A batch that is replayed after a failure adds another
+attempt there, and only the last attempt of a batch counts; together with the stream's checkpoint (offsets and state)
 this gives exactly-once results.  The current table is the latest row per
 key across batches, found with a distributed ``max_by`` aggregation.
 """
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,10 +20,17 @@ class Changelog:
         self.path, self.keys = path.rstrip("/"), keys
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+        batch.write.parquet(f"{self.path}/batch_id={batch_id}/attempt={time.time_ns()}")
 
-    def current(self, spark: SparkSession) -> DataFrame:
+    def rows(self, spark: SparkSession) -> DataFrame:
+        """The rows that the last attempt of every batch wrote."""
         log = spark.read.parquet(self.path)
+        # One small row for each micro-batch.
+        last = log.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+        return log.join(F.broadcast(last), ["batch_id", "attempt"], "left_semi").drop("attempt")
+
+    def current(self, spark: SparkSession) -> DataFrame:
+        log = self.rows(spark)
         values = [c for c in log.columns if c not in self.keys and c != "batch_id"]
         latest = log.groupBy(*self.keys).agg(
             F.max_by(F.struct(*values), F.col("batch_id")).alias("v"))
@@ -35,7 +44,7 @@ class PartialSums(Changelog):
     """
 
     def current(self, spark: SparkSession) -> DataFrame:
-        parts = spark.read.parquet(self.path)
+        parts = self.rows(spark)
         values = [c for c in parts.columns if c not in self.keys and c != "batch_id"]
         return parts.groupBy(*self.keys).agg(*[F.sum(c).alias(c) for c in values])
 

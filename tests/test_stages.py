@@ -1,12 +1,13 @@
 """Restartable stages, incremental refresh and validated ingestion."""
 
 import os
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
 from churnkit.operators import features
-from churnkit.plans import build_jobs, stages
+from churnkit.plans import refresh, stages
 from churnkit.sources.tables import load_inputs
 from tests.compare import rows_of
 
@@ -32,29 +33,22 @@ def test_resume_after_stop(spark, small_dir, scratch, stop_after):
     _same(out, full)
 
 
-def test_refresh_matches_rebuild_and_keeps_unaffected_buckets(spark, small_dir, scratch):
+def test_refresh_adds_only_users_with_new_events(spark, small_dir, scratch):
     t = load_inputs(spark, small_dir)
-    first, later_logs, later_tx = build_jobs._arrivals(t)
-    # Only a handful of users get new rows, so most buckets must stay untouched.
-    few = later_tx.select("msno").distinct().orderBy("msno").limit(3)
-    later_tx = later_tx.join(few, "msno", "left_semi")
-    later_logs = later_logs.limit(0)
-    table = os.path.join(scratch, "table")
-    first_tx = t.transactions.join(later_tx.select("msno").distinct(), "msno", "left_anti").unionByName(
-        first.transactions.join(later_tx.select("msno").distinct(), "msno", "left_semi"))
-    stages.save_bucketed_features(
-        features.user_features(t.churn_labels, t.members, t.user_logs, first_tx), table, buckets=16)
-    stamps = {d: os.path.getmtime(os.path.join(table, d)) for d in os.listdir(table) if d.startswith("bucket=")}
-    merged_events = load_inputs(spark, small_dir)
-    merged_events = type(merged_events)(t.members, first_tx.unionByName(later_tx), t.user_logs,
-                                        t.churn_labels, t.submission)
-    info = stages.refresh_features(spark, table, os.path.join(scratch, "staging"), merged_events,
-                                   later_logs, later_tx, buckets=16)
-    assert info["buckets_rewritten"] <= 3
-    after = {d: os.path.getmtime(os.path.join(table, d)) for d in os.listdir(table) if d.startswith("bucket=")}
-    assert sum(1 for d in stamps if after.get(d) == stamps[d]) >= len(stamps) - 3
-    expected = features.user_features(t.churn_labels, t.members, t.user_logs, merged_events.transactions)
-    _same(stages.read_features(spark, table), expected)
+    few = [r["msno"] for r in t.churn_labels.join(t.transactions, "msno", "left_semi").orderBy("msno").limit(3).collect()]
+    late = F.coalesce(F.col("msno").isin(few) & (F.col("transaction_date") > 20170101), F.lit(False))
+    heard = F.coalesce(F.col("msno") == few[0], F.lit(False))
+    first = replace(t, transactions=t.transactions.where(~late), user_logs=t.user_logs.where(~heard))
+    parts = refresh.save_features(first, f"{scratch}/first")
+    parts = refresh.add_arrival(parts, f"{scratch}/second", t.churn_labels, t.members, t.transactions,
+                                t.user_logs.where(heard), t.transactions.where(late))
+    added = {r["msno"] for r in spark.read.parquet(f"{scratch}/second/features").collect()}
+    assert added and added <= set(few)
+    # An arrival without events changes nothing.
+    parts = refresh.add_arrival(parts, f"{scratch}/third", t.churn_labels, t.members, t.transactions,
+                                t.user_logs.limit(0), t.transactions.limit(0))
+    _same(refresh.read_features(spark, parts),
+          features.user_features(t.churn_labels, t.members, t.user_logs, t.transactions))
 
 
 def test_ingest_quarantines_odd_rows(spark, scratch):
