@@ -9,8 +9,11 @@ result.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -109,11 +112,11 @@ def null_patterns(features: DataFrame) -> DataFrame:
             .select("pattern", F.col("missing_columns").cast("int"), "users"))
 
 
-def _index_pairs(k: int, diagonal: bool = False) -> Column:
-    """Array of (a, b) index structs with a < b (or a <= b) over k columns."""
+def _index_pairs(k: int) -> Column:
+    """Array of (a, b) index structs with a < b over k columns."""
     idx = F.sequence(F.lit(0), F.lit(k - 1))
     return F.flatten(F.transform(idx, lambda a: F.transform(
-        F.filter(idx, (lambda b: b >= a) if diagonal else (lambda b: b > a)),
+        F.filter(idx, lambda b: b > a),
         lambda b: F.struct(a.alias("a"), b.alias("b")))))
 
 
@@ -147,30 +150,71 @@ def null_correlation(features: DataFrame) -> DataFrame:
                     F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)).alias("r")))
 
 
+PAIR_SUMS = ("a int, b int, n long, mean_a double, mean_b double, aa double, bb double, ab double, "
+             "low_a double, high_a double, low_b double, high_b double")
+
+
+def pair_sums(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    """What the rows of one task say about each pair of ``k`` columns (see PAIR_SUMS).
+
+    Only rows with both values count.  ``aa``, ``bb`` and ``ab`` are sums of squares and
+    products of the distances from the means; low and high tell constant columns exactly.
+    """
+    shift = None
+    n, sums, squares, products = np.zeros((4, k, k))
+    low, high = np.full((k, k), np.inf), np.full((k, k), -np.inf)
+    for batch in batches:
+        x = np.column_stack([column.to_numpy(zero_copy_only=False) for column in batch.columns]).astype(float)
+        there = ~np.isnan(x)
+        if shift is None:       # near the means, so that squares keep their precision
+            shift = np.where(there, x, 0.0).sum(axis=0) / np.maximum(there.sum(axis=0), 1)
+        z, seen = np.where(there, x - shift, 0.0), there.astype(float)
+        n += seen.T @ seen
+        sums += z.T @ seen
+        squares += (z * z).T @ seen
+        products += z.T @ z
+        for rows in np.unique(there, axis=1).T:         # columns often miss the same rows
+            same = (there == rows[:, None]).all(axis=0)
+            low[:, same] = np.minimum(low[:, same], np.fmin.reduce(x[rows], axis=0, initial=np.inf)[:, None])
+            high[:, same] = np.maximum(high[:, same], np.fmax.reduce(x[rows], axis=0, initial=-np.inf)[:, None])
+    a, b = np.triu_indices(k)
+    rows = np.maximum(n, 1)
+    means = (0.0 if shift is None else shift[:, None]) + sums / rows
+    own = squares - sums ** 2 / rows
+    both = products - sums * sums.T / rows
+    yield pa.RecordBatch.from_arrays(
+        [pa.array(a, pa.int32()), pa.array(b, pa.int32()), pa.array(n[a, b].astype(np.int64)),
+         *[pa.array(m[i, j]) for m, i, j in ((means, a, b), (means, b, a), (own, a, b), (own, b, a), (both, a, b),
+                                             (low, a, b), (high, a, b), (low, b, a), (high, b, a))]],
+        [field.split()[0] for field in PAIR_SUMS.split(", ")])
+
+
 def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
     """Pearson r for every ordered pair on pairwise-complete rows.
 
-    Each row contributes to every column pair through one compact generator
-    (no per-pair expressions), and the regr_* aggregates, partial per task,
-    skip rows where either value is missing.  A pair with fewer than two
-    complete rows or a constant column gives NULL, never an error.
+    Each task reduces its rows to one row per pair by a few matrix products, so the
+    shuffle does not grow with the rows.  A pair with fewer than two complete rows or a
+    constant column gives NULL, never an error.
     """
-    vals = F.array(*[F.when(~F.isnan(F.col(c).cast("double")), F.col(c).cast("double")) for c in columns])
-    pairs = df.select(vals.alias("v")).select(
-        "v", F.explode(_index_pairs(len(columns), diagonal=True)).alias("p"))
-    x, y = F.col("v")[F.col("p.a")], F.col("v")[F.col("p.b")]
-    stats = pairs.groupBy(F.col("p.a").alias("a"), F.col("p.b").alias("b")).agg(
-        F.regr_count(y, x).alias("n"), F.regr_sxx(y, x).alias("sxx"),
-        F.regr_syy(y, x).alias("syy"), F.regr_sxy(y, x).alias("sxy"))
-    ok = (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
+    k = len(columns)
+    parts = df.select(*[F.col(c).cast("double").alias(f"c{i}") for i, c in enumerate(columns)]).mapInArrow(
+        lambda batches: pair_sums(batches, k), PAIR_SUMS)
+    pair = Window.partitionBy("a", "b")
+    from_mean = lambda mean: F.col(mean) - F.try_divide(F.sum(F.col("n") * F.col(mean)).over(pair), F.sum("n").over(pair))
+    parts = parts.withColumns({"da": from_mean("mean_a"), "db": from_mean("mean_b")})
+    merged = lambda within, x, y: F.sum(F.col(within) + F.col("n") * F.col(x) * F.col(y)).alias(within)
+    stats = parts.groupBy("a", "b").agg(
+        F.sum("n").alias("n"), merged("aa", "da", "da"), merged("bb", "db", "db"), merged("ab", "da", "db"),
+        (F.min("low_a") < F.max("high_a")).alias("a_varies"), (F.min("low_b") < F.max("high_b")).alias("b_varies"))
+    ok = (F.col("n") >= 2) & F.col("a_varies") & F.col("b_varies") & (F.col("aa") > 0) & (F.col("bb") > 0)
     r = F.when(ok & (F.col("a") == F.col("b")), F.lit(1.0)).when(
-        ok, F.least(F.greatest(F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")), F.lit(-1.0)), F.lit(1.0)))
-    names = _names(columns)
+        ok, F.least(F.greatest(F.col("ab") / (F.sqrt("aa") * F.sqrt("bb")), F.lit(-1.0)), F.lit(1.0)))
     upper = stats.select("a", "b", r.alias("r"))
-    lower = upper.where(F.col("a") != F.col("b")).select(
-        F.col("b").alias("a"), F.col("a").alias("b"), "r")
-    return upper.unionByName(lower).select(
-        names[F.col("a")].alias("col_a"), names[F.col("b")].alias("col_b"), "r")
+    # Both orders from one row, so r(a, b) equals r(b, a) to the last digit.
+    ends = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    names = _names(columns)
+    return upper.select("r", F.explode(F.array_distinct(ends)).alias("p")).select(
+        names[F.col("p.a")].alias("col_a"), names[F.col("p.b")].alias("col_b"), "r")
 
 
 def describe(df: DataFrame, columns: list[str]) -> DataFrame:
