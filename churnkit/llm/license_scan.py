@@ -1,16 +1,18 @@
 """License notices in documents, found by conditional compression.
 
-Candidate blocks are the stretches of text round words that licences are spoken of with.
-Each block is compressed twice for every known notice: alone, and with the notice as the
-compressor's dictionary.  Notices are ranked by how much smaller the block gets, and the
-best ones are confirmed by their exact wording: every word of the notice has to be there
-in order, apart from a bounded number of differences, and none of its names and numbers
-may differ.
+Candidate windows are the words round those that licences are spoken of with.  Each window
+is compressed twice for every known notice: with the notice as the compressor's dictionary,
+and with ordinary prose of the same length.  The difference only ranks the notices; all of
+them are then confirmed by their exact wording: every word of the notice has to be there in
+order, apart from a bounded number of differences, and none of its names and numbers may
+differ.
 """
 
 from __future__ import annotations
 
 import re
+from array import array
+from bisect import bisect, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 from difflib import SequenceMatcher
@@ -51,9 +53,10 @@ NOTICES = {
     "CC-BY-ND-4.0": ["Licensed under CC BY-ND 4.0."],
 }
 CUE = re.compile(r"(?i)licen[sc]e|permission is hereby|redistribution and use|under cc0|public domain")
-BLOCK = 300                 # characters on each side of a cue
-LONGEST_BLOCK = 3_000       # characters; in much longer ones a notice saves next to nothing
-LEAST_SAVED = 6             # compressed bytes that a notice saves if the block holds it
+AROUND = 50                 # words on each side of a cue, or as many as the longest notice has
+# What a dictionary of ordinary words saves says nothing about licences.
+PROSE = ("when the weather is fine we walk along the river to the old mill, have some bread and tea "
+         "there, and go home again in the evening before it gets dark and the children are tired. ")
 LEVEL = 3
 # Words that may be missing or changed without changing the licence.
 SMALL_WORDS = set("a an the this work is are was under and or by to of in as licensed released license licence terms "
@@ -66,7 +69,7 @@ class Finding:
     license: str
     start: int              # character offsets of the matching words in the whole text
     end: int
-    saved: int              # compressed bytes that the notice saves in its block
+    saved: int              # compressed bytes that the notice saves in its window, compared with prose
     differences: int        # words missing, added or changed
 
 
@@ -74,75 +77,77 @@ class NoticeScanner:
     """Finds the notices of ``notices`` (identifier -> wordings) in whole texts."""
 
     def __init__(self, notices: dict[str, list[str]]):
-        self.templates = [(name, [w.lower() for w in WORD.findall(text)], _compressor(text))
+        self.templates = [(name, [w.lower() for w in WORD.findall(text)], len(text.encode()), _compressor(text.encode()))
                           for name, texts in notices.items() for text in texts]
-        self.alone = zstandard.ZstdCompressor(level=LEVEL)
+        self.neutral = {size: _compressor((PROSE.encode() * (size // len(PROSE) + 1))[:size])
+                        for _, _, size, _ in self.templates}
+        self.around = max([AROUND, *(len(wording) for _, wording, _, _ in self.templates)])
 
     def scan(self, text: str | None) -> list[Finding]:
         """Every notice in ``text``, in order; NULL and empty texts hold none."""
-        found: list[Finding] = []
-        for start, end in candidate_blocks(text or ""):
-            for name, a, b, saved, differs in self._block(text[start:end]):
-                new = Finding(name, start + a, start + b, saved, differs)
-                # Neighbouring blocks share some text: the closer wording stays.
-                while found and found[-1].end > new.start and new.differences < found[-1].differences:
-                    found.pop()
-                if not found or found[-1].end <= new.start:
-                    found.append(new)
-        return found
-
-    def _block(self, block: str) -> list[tuple]:
-        data = block.encode("utf-8", "surrogatepass")
-        size = len(self.alone.compress(data))
-        ranked = sorted(((size - len(with_notice.compress(data)), k)
-                         for k, (_, _, with_notice) in enumerate(self.templates)), reverse=True)
-        words = [(m.group().lower(), m.start(), m.end()) for m in WORD.finditer(block)]
-        taken, found, confirmed = [], [], []
-        for saved, k in ranked:
-            if saved < LEAST_SAVED:
-                break
-            name, wording, _ = self.templates[k]
-            confirmed += [(differs, -saved, -len(wording), a, b, name) for a, b, differs in wording_matches(wording, words)]
+        cues = [cue.start() for cue in CUE.finditer(text or "")]
+        if not cues:
+            return []
+        places = array("q", (at for word in WORD.finditer(text) for at in word.span()))
+        starts, ends = places[::2], places[1::2]
+        confirmed = []
+        for first, last in candidate_windows([bisect_right(starts, cue) - 1 for cue in cues], self.around):
+            # Wordings that begin or end outside the window are read to their end.
+            low = max(0, first - self.around)
+            words = [(text[a:b].lower(), a, b) for a, b in zip(starts[low:last + self.around], ends[low:last + self.around])]
+            inside = range(first - low, min(last - low, len(words)))
+            for saved, k in self._ranked(text[words[inside[0]][1]:words[inside[-1]][2]]):
+                name, wording, _, _ = self.templates[k]
+                confirmed += [(differs, -saved, -len(wording), a, b, name)
+                              for a, b, differs in wording_matches(wording, words, inside)]
+        # Of wordings that overlap the closest stays.
+        found: list[tuple] = []
         for differs, saved, _, a, b, name in sorted(confirmed):
-            if all(b <= x or a >= y for x, y in taken):
-                taken.append((a, b))
-                found.append((name, a, b, -saved, differs))
-        return sorted(found, key=lambda f: f[1])
+            at = bisect(found, (a,))
+            if (at == 0 or found[at - 1][1] <= a) and (at == len(found) or found[at][0] >= b):
+                found.insert(at, (a, b, name, -saved, differs))
+        return [Finding(name, a, b, saved, differs) for a, b, name, saved, differs in found]
 
+    def _ranked(self, window: str) -> list[tuple[int, int]]:
+        """Bytes saved and number of every template, the one that saves most first."""
+        data = window.encode("utf-8", "surrogatepass")
+        neutral = {size: len(prose.compress(data)) for size, prose in self.neutral.items()}
+        return sorted(((neutral[size] - len(with_notice.compress(data)), k)
+                       for k, (_, _, size, with_notice) in enumerate(self.templates)), reverse=True)
 
-def _compressor(notice: str) -> zstandard.ZstdCompressor:
-    raw = zstandard.ZstdCompressionDict(notice.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+
+def _compressor(known: bytes) -> zstandard.ZstdCompressor:
+    raw = zstandard.ZstdCompressionDict(known, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     return zstandard.ZstdCompressor(level=LEVEL, dict_data=raw)
 
 
-def candidate_blocks(text: str) -> list[tuple[int, int]]:
-    """Stretches of the text round licence words.
+def candidate_windows(cues: list[int], around: int) -> list[tuple[int, int]]:
+    """Ranges of words that hold every cue with ``around`` words on each side.
 
-    Those that overlap are one block up to LONGEST_BLOCK; after that, the next block starts
-    early enough to hold all the text round its first licence word.
+    ``cues`` are word numbers in order; those at most ``around`` words after the first one
+    of a window share it.
     """
-    blocks: list[tuple[int, int]] = []
-    for cue in CUE.finditer(text):
-        start, end = max(0, cue.start() - BLOCK), min(len(text), cue.end() + BLOCK)
-        if blocks and start <= blocks[-1][1] and end - blocks[-1][0] <= LONGEST_BLOCK:
-            blocks[-1] = (blocks[-1][0], end)
+    shared: list[tuple[int, int]] = []
+    for cue in cues:
+        if shared and cue - shared[-1][0] <= around:
+            shared[-1] = (shared[-1][0], cue)
         else:
-            blocks.append((start, end))
-    return blocks
+            shared.append((cue, cue))
+    return [(max(0, first - around), last + around + 1) for first, last in shared]
 
 
-def wording_matches(wording: list[str], words: list[tuple[str, int, int]]) -> list[tuple[int, int, int]]:
+def wording_matches(wording: list[str], words: list[tuple[str, int, int]], inside: range) -> list[tuple[int, int, int]]:
     """Places where ``words`` say ``wording``: start, end and number of differing words.
 
-    At most one word in six may differ, and only small words: another name or number
-    is another licence.
+    The first telling word of the wording has to be ``inside``.  At most one word in six
+    may differ, and only small words: another name or number is another licence.
     """
-    found, at = [], 0
+    found = []
     rare = next((w for w in wording if w not in SMALL_WORDS), wording[0])
     offset = wording.index(rare)
     allowed = len(wording) // 6
-    for k, (word, _, _) in enumerate(words):
-        if word != rare or k < at:
+    for k in inside:
+        if words[k][0] != rare:
             continue
         first = max(0, k - offset)
         own = [w for w, _, _ in words[first:first + len(wording)]]
@@ -150,8 +155,7 @@ def wording_matches(wording: list[str], words: list[tuple[str, int, int]]) -> li
                    SequenceMatcher(None, wording, own, autojunk=False).get_opcodes() if tag != "equal"]
         differs = sum(max(len(x), len(y)) for x, y in changes)
         if differs <= allowed and all(w in SMALL_WORDS for x, y in changes for w in x):
-            at = first + len(own)
-            found.append((words[first][1], words[at - 1][2], differs))
+            found.append((words[first][1], words[first + len(own) - 1][2], differs))
     return found
 
 

@@ -141,3 +141,15 @@ def test_notices_among_many_licence_words():
     found = NoticeScanner(NOTICES).scan(text)
     assert [f.license for f in found] == ["Apache-2.0"]
     assert text[found[0].start:found[0].end] == notice[:-1]
+
+
+def test_short_notices_where_licences_are_mentioned_often():
+    # Made-up prose that mentions a license every few hundred characters.
+    scanner = NoticeScanner(NOTICES)
+    for language in WORDS:
+        for name, wordings in NOTICES.items():
+            for k, wording in enumerate(wordings):
+                talk = [prose(language, 70, seed) + " license" for seed in range(12)]
+                text = " ".join([*talk[:5 + k], wording, *talk[5 + k:]])
+                found = scanner.scan(text)
+                assert [(f.license, f.differences) for f in found] == [(name, 0)], (language, wording)
