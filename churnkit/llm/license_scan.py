@@ -77,8 +77,12 @@ class NoticeScanner:
     """Finds the notices of ``notices`` (identifier -> wordings) in whole texts."""
 
     def __init__(self, notices: dict[str, list[str]]):
-        self.templates = [(name, [w.lower() for w in WORD.findall(text)], len(text.encode()), _compressor(text.encode()))
-                          for name, texts in notices.items() for text in texts]
+        self.templates = []
+        for name, texts in notices.items():
+            for text in texts:
+                wording = [w.lower() for w in WORD.findall(text)]
+                known = " ".join(wording).encode()
+                self.templates.append((name, wording, len(known), _compressor(known)))
         self.neutral = {size: _compressor((PROSE.encode() * (size // len(PROSE) + 1))[:size])
                         for _, _, size, _ in self.templates}
         self.around = max([AROUND, *(len(wording) for _, wording, _, _ in self.templates)])
@@ -96,7 +100,7 @@ class NoticeScanner:
             low = max(0, first - self.around)
             words = [(text[a:b].lower(), a, b) for a, b in zip(starts[low:last + self.around], ends[low:last + self.around])]
             inside = range(first - low, min(last - low, len(words)))
-            for saved, k in self._ranked(text[words[inside[0]][1]:words[inside[-1]][2]]):
+            for saved, k in self._ranked(" ".join(words[k][0] for k in inside)):
                 name, wording, _, _ = self.templates[k]
                 confirmed += [(differs, -saved, -len(wording), a, b, name)
                               for a, b, differs in wording_matches(wording, words, inside)]
@@ -109,7 +113,10 @@ class NoticeScanner:
         return [Finding(name, a, b, saved, differs) for a, b, name, saved, differs in found]
 
     def _ranked(self, window: str) -> list[tuple[int, int]]:
-        """Bytes saved and number of every template, the one that saves most first."""
+        """Bytes saved and number of every template, the one that saves most first.
+
+        Windows and templates are compared as lower-case words, as their wording is.
+        """
         data = window.encode("utf-8", "surrogatepass")
         neutral = {size: len(prose.compress(data)) for size, prose in self.neutral.items()}
         return sorted(((neutral[size] - len(with_notice.compress(data)), k)

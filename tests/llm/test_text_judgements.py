@@ -153,3 +153,12 @@ def test_short_notices_where_licences_are_mentioned_often():
                 text = " ".join([*talk[:5 + k], wording, *talk[5 + k:]])
                 found = scanner.scan(text)
                 assert [(f.license, f.differences) for f in found] == [(name, 0)], (language, wording)
+
+
+def test_notices_in_capitals_save_as_much():
+    scanner = NoticeScanner(NOTICES)
+    for name, wordings in NOTICES.items():
+        for wording in wordings:
+            text = f"{prose('en', 60, 1)} {wording} {prose('en', 60, 2)}"
+            small, capital = scanner.scan(text), scanner.scan(text.upper())
+            assert [f.license for f in capital] == [name] and capital == small, wording
