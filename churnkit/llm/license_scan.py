@@ -52,7 +52,8 @@ NOTICES = {
                      "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
     "CC-BY-ND-4.0": ["Licensed under CC BY-ND 4.0."],
 }
-CUE = re.compile(r"(?i)licen[sc]e|permission is hereby|redistribution and use|under cc0|public domain")
+# Lines may break within a cue, and comment signs may start the next line.
+CUE = re.compile(r"(?i)licen[sc]e|permission\W+is\W+hereby|redistribution\W+and\W+use|under\W+cc0|public\W+domain")
 AROUND = 50                 # words on each side of a cue, or as many as the longest notice has
 # What a dictionary of ordinary words saves says nothing about licences.
 PROSE = ("when the weather is fine we walk along the river to the old mill, have some bread and tea "

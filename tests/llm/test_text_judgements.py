@@ -162,3 +162,11 @@ def test_notices_in_capitals_save_as_much():
             text = f"{prose('en', 60, 1)} {wording} {prose('en', 60, 2)}"
             small, capital = scanner.scan(text), scanner.scan(text.upper())
             assert [f.license for f in capital] == [name] and capital == small, wording
+
+
+def test_notices_in_comments_may_break_anywhere():
+    scanner = NoticeScanner(NOTICES)
+    for name, wordings in NOTICES.items():
+        for wording in wordings:
+            text = f"{prose('en', 60, 1)}\n * " + "\n * ".join(wording.split()) + f"\n{prose('en', 60, 2)}"
+            assert [(f.license, f.differences) for f in scanner.scan(text)] == [(name, 0)], wording
