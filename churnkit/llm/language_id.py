@@ -71,8 +71,10 @@ class TextModel:
     def likelihoods(self, text: str) -> list[float] | None:
         """Tempered log likelihood by language; None for a text without letters."""
         found = trigrams(text)
-        if not len(found) or not self.languages:
+        if not len(found):
             return None
+        if not self.languages:
+            return []
         counts = np.bincount(found, minlength=SLOTS) if len(found) > SLOTS else None
         total = counts @ self.logs if counts is not None else self.logs[found].sum(axis=0, dtype=np.float64)
         total *= EVIDENCE
@@ -116,12 +118,17 @@ def _total(values: Column) -> Column:
 
 
 def fuse(evidence: DataFrame, languages: list[str]) -> DataFrame:
-    """``id, language, confidence`` from narrow rows of evidence.
+    """``id, language, confidence, letters`` from narrow rows of evidence.
 
     ``evidence`` has ``id``, ``logs`` (text log likelihoods, NULL without letters),
     ``declared``, ``suffix``, ``domain`` and ``host``, each of which may be NULL.  All
-    arrays hold one value for each of ``languages``.
+    arrays hold one value for each of ``languages``.  ``letters`` is false for texts without
+    letters; the others are unknown only if there are no ``languages``.
     """
+    unknown = evidence.select("id", F.lit(UNKNOWN).alias("language"), F.lit(0.0).alias("confidence"),
+                              F.col("logs").isNotNull().alias("letters"))
+    if not languages:
+        return unknown
     rows = evidence.where("logs is not null")
     rows = _probabilities(rows, "logs", "text")
     sums = F.array(*[F.coalesce(F.sum(F.col("text")[k]), F.lit(0.0)) for k in range(len(languages))])
@@ -149,9 +156,8 @@ def fuse(evidence: DataFrame, languages: list[str]) -> DataFrame:
     rows = _probabilities(rows, "joint", "posterior").withColumn("confidence", F.array_max("posterior"))
     named = F.array(*[F.lit(name) for name in languages])
     known = rows.select("id", F.get(named, (F.array_position("posterior", F.col("confidence")) - 1).cast("int")).alias("language"),
-                        "confidence")
-    silent = evidence.where("logs is null").select("id", F.lit(UNKNOWN).alias("language"), F.lit(0.0).alias("confidence"))
-    return known.unionByName(silent)
+                        "confidence", F.lit(True).alias("letters"))
+    return known.unionByName(unknown.where("not letters"))
 
 
 def _probabilities(rows: DataFrame, logs: str, name: str) -> DataFrame:
@@ -196,7 +202,7 @@ def page_languages(pages: DataFrame) -> DataFrame:
                                         F.lit(""))).alias("declared"))
     model = fit_text_model(rows.select("id", _shown("text").alias("text"), "declared"))
     found = fuse(_evidence(rows, model, markup=True, label="page-evidence"), model.languages)
-    return found.withColumnRenamed("id", "page_id")
+    return found.withColumnRenamed("id", "page_id").drop("letters")
 
 
 def _shown(column: str) -> Column:
@@ -210,6 +216,11 @@ def document_languages(docs: DataFrame) -> DataFrame:
 
     ``lang`` is the declared language and ``source`` stands for the host.
     """
+    return _judged(docs).drop("letters")
+
+
+def _judged(docs: DataFrame) -> DataFrame:
+    """``doc_id, language, confidence, letters`` for every row of ``docs``."""
     none = F.lit(None).cast("string")
     rows = docs.select(F.col("doc_id").alias("id"), "text", F.lower("lang").alias("declared"),
                        F.col("source").cast("string").alias("host"), none.alias("domain"), none.alias("suffix"))
@@ -219,12 +230,14 @@ def document_languages(docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(docs: DataFrame, languages: list[str] | None = None) -> DataFrame:
-    """``docs`` whose language can be told, and is one of ``languages`` if given.
+    """``docs`` that are in some language, and in one of ``languages`` if given.
 
-    Rows without an id can't be named, so they stay.
+    Only texts without letters are in none: if no document declares a language, there are
+    no names for the languages, but the documents stay.  Rows without an id can't be named,
+    so they stay too.
     """
-    found = document_languages(docs)
-    wrong = F.col("language") == UNKNOWN
+    found = _judged(docs)
+    wrong = ~F.col("letters")
     if languages is not None:
         wrong = wrong | ~F.col("language").isin(languages)
     rejected = stored(found.where(wrong).select("doc_id").distinct(), "language-rejects")

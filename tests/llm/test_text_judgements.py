@@ -109,6 +109,12 @@ def test_languages_of_documents(spark):
     assert document_languages(docs.limit(0)).count() == 0
 
 
+def test_documents_stay_if_none_declares_a_language(documents):
+    docs = documents([(k, prose("en", 30, k)) for k in range(20)] + [(100, "?? 12"), (101, None)])
+    assert {r.language for r in document_languages(docs).collect()} == {"und"}
+    assert {r.doc_id for r in keep_known_languages(docs).collect()} == set(range(20))
+
+
 def test_every_notice_is_found_where_it_stands():
     scanner = NoticeScanner(NOTICES)
     for name, wordings in NOTICES.items():
