@@ -2,8 +2,8 @@
 
 Four pieces of evidence meet in one posterior per document:
 
-* the text, by a byte-trigram naive Bayes model learnt from a bounded sample of rows
-  with a declared language;
+* the text, by a byte-trigram naive Bayes model of every declared language, learnt from
+  a bounded sample of the rows that declare it;
 * the language that the markup (or the table) declares, weighed by how often each
   declaration goes with each language;
 * the address suffix (``de``, ``com``), weighed the same way;
@@ -23,14 +23,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnkit.llm.common import read_table, stored
 
 UNKNOWN = "und"
-TRAINING_ROWS = 4_000           # declared texts that the text model learns from, at most
-MAX_LANGUAGES = 40              # the most frequent declared languages that are told apart
+TRAINING_ROWS = 4_000           # texts that the text model learns each language from, at most about
+COUNTED_TOGETHER = 50           # languages whose trigrams a task holds at a time
 SLOTS = 1 << 16                 # hashed trigrams
 EVIDENCE = 0.3                  # trigrams overlap: each counts for about a third
 PRIOR_WEIGHT = 10.0             # documents that the next wider group counts for in a prior
@@ -82,37 +83,46 @@ class TextModel:
 
 
 def fit_text_model(texts: DataFrame, rows: int = TRAINING_ROWS) -> TextModel:
-    """Learn from at most ``rows`` rows of ``texts`` (``id``, ``text``, ``declared``).
+    """Learn every language that ``texts`` (``id``, ``text``, ``declared``) declare.
 
-    The rows are chosen by a hash of the id; languages are those declared most often.
+    A language declared by more than ``rows`` rows is learnt from about so many, chosen by a
+    hash of the id; rarer ones are learnt from all of theirs.
     """
-    declared = texts.where("declared is not null")
-    chosen = declared.select("id").orderBy(F.xxhash64("id"), "id").limit(rows)
-    sample = declared.join(F.broadcast(chosen.distinct()), "id")
+    declared = texts.where(F.col("declared") != UNKNOWN)
+    place = F.xxhash64("id") / F.lit(2.0 ** 64) + 0.5       # from 0 to 1
+    # The first row always counts, so that no language is lost to equal ids.
+    shares = declared.groupBy("declared").agg(
+        F.greatest(F.lit(float(rows)) / F.count("*"), F.min(place)).alias("share"))
+    sample = declared.join(F.broadcast(shares), "declared").where(place <= F.col("share"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
         for batch in batches:
             for text, language in zip(batch.column("text").to_pylist(), batch.column("declared").to_pylist()):
+                if language not in sums and len(sums) == COUNTED_TOGETHER:
+                    yield from _counts(sums)
+                    sums = {}
                 own = sums.setdefault(language, np.zeros(SLOTS, np.int64))
                 own += np.bincount(trigrams(text or ""), minlength=SLOTS)
-        for language, own in sums.items():
-            slots = np.flatnonzero(own)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([language] * len(slots), pa.string()), pa.array(slots), pa.array(own[slots])],
-                ["language", "slot", "n"])
+        yield from _counts(sums)
 
     counts = (sample.select("text", "declared").mapInArrow(count, "language string, slot long, n long")
-              .groupBy("language", "slot").agg(F.sum("n").alias("n")).toPandas())
-    sizes = counts.groupby("language")["n"].sum().sort_values(ascending=False)
-    languages = sorted(sizes.index[:MAX_LANGUAGES])
+              .groupBy("language", "slot").agg(F.sum("n").alias("n")).toArrow())
+    languages = sorted(counts["language"].unique().to_pylist())
     table = np.full((SLOTS, len(languages)), 0.5)
-    for k, language in enumerate(languages):
-        own = counts[counts["language"] == language]
-        table[own["slot"], k] += own["n"]
+    column = pc.index_in(counts["language"], pa.array(languages, counts["language"].type)).to_numpy()
+    table[counts["slot"].to_numpy(), column] += counts["n"].to_numpy()
     return TextModel(languages, np.log(table / table.sum(axis=0)).astype(np.float32))
 
 
+def _counts(sums: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
+    for language, own in sums.items():
+        slots = np.flatnonzero(own)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([language] * len(slots), pa.string()), pa.array(slots), pa.array(own[slots])],
+            ["language", "slot", "n"])
+
+
 def _total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda a, b: a + b)
 

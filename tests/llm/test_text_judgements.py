@@ -1,6 +1,8 @@
 import random
 
-from churnkit.llm.language_id import declared_language, document_languages, keep_known_languages, page_languages, visible_text
+from churnkit.llm.language_id import (
+    declared_language, document_languages, fit_text_model, keep_known_languages, page_languages, visible_text,
+)
 from churnkit.llm.license_scan import NOTICES, NoticeScanner, scan_licenses
 from churnkit.llm.toxicity import INSULTS, Lexicon, drop_toxic, is_held_out, toxicity_scores
 
@@ -115,6 +117,26 @@ def test_documents_stay_if_none_declares_a_language(documents):
     assert {r.doc_id for r in keep_known_languages(docs).collect()} == set(range(20))
 
 
+def test_every_declared_language_can_be_told(spark):
+    # Made-up languages, each with words of its own; the last one has only two pages.
+    rows, spoken = [], {}
+    for n in range(60):
+        rng = random.Random(n)
+        words = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(30)]
+        name = f"{'abcdef'[n // 10]}{'qrstuvwxyz'[n % 10]}"
+        for _ in range(2 if n == 59 else 6):
+            spoken[len(rows)] = name
+            rows.append((len(rows), "http://host.example.com/", f'<html lang="{name}"><p>{" ".join(rng.choices(words, k=60))}</p>'))
+    found = page_languages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.language for r in found} == spoken
+
+
+def test_rare_languages_are_learnt(spark):
+    rows = [(k, prose("en", 20, k), "en") for k in range(400)] + [(1000, prose("fr", 20, 1), "fr"), (1001, "und so", "und")]
+    texts = spark.createDataFrame(rows, "id long, text string, declared string")
+    assert fit_text_model(texts, rows=20).languages == ["en", "fr"]
+
+
 def test_every_notice_is_found_where_it_stands():
     scanner = NoticeScanner(NOTICES)
     for name, wordings in NOTICES.items():
