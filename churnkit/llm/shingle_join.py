@@ -134,23 +134,33 @@ def index_entries(docs: DataFrame, totals: np.ndarray, percent: int) -> DataFram
 
 
 def whole_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``set_key, shingles`` of the sets whose keys are in ``wanted``."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``set_key, shingles`` of the sets whose keys are in ``wanted``.
+
+    Texts travel to the join, not their shingles, which take several times the space.
+    """
+    def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, seen = WordHashes(), set()
         for batch in batches:
             found = {}
-            for text in batch.column("text"):
-                shingles = shingle_set(text.as_py(), hashes)
-                key = set_key(shingles)
+            for k, text in enumerate(batch.column("text")):
+                key = set_key(shingle_set(text.as_py(), hashes))
                 if key not in seen:
                     seen.add(key)
-                    found[key] = shingles.view(np.int64)
+                    found[key] = k
             yield pa.RecordBatch.from_arrays(
-                [pa.array(list(found), pa.binary()), pa.array(list(found.values()), pa.list_(pa.int64()))],
-                ["set_key", "shingles"])
+                [pa.array(list(found), pa.binary()), batch.column("text").take(pa.array(list(found.values()), pa.int64()))],
+                ["set_key", "text"])
 
-    sets = docs.select("text").mapInArrow(run, "set_key binary, shingles array<long>")
-    return sets.join(wanted, "set_key", "left_semi").dropDuplicates(["set_key"])
+    def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
+        for batch in batches:
+            sets = [shingle_set(text.as_py(), hashes).view(np.int64) for text in batch.column("text")]
+            yield pa.RecordBatch.from_arrays([batch.column("set_key"), pa.array(sets, pa.list_(pa.int64()))],
+                                             ["set_key", "shingles"])
+
+    texts = docs.select("text").mapInArrow(named, "set_key binary, text string")
+    once = texts.join(wanted, "set_key", "left_semi").dropDuplicates(["set_key"])
+    return once.mapInArrow(shingled, "set_key binary, shingles array<long>")
 
 
 def _reach(size: Column, place: Column, percent: int) -> Column:
@@ -168,10 +178,13 @@ def _pairs(found: DataFrame) -> DataFrame:
 
 
 def _shared(entries: DataFrame, what: str) -> DataFrame:
-    """Entries of the lists that hold more than one value of ``what``."""
+    """Entries of the lists that hold more than one value of ``what``.
+
+    The lists' names are stored first: if they are few, Spark sends them to the entries.
+    """
     several = entries.groupBy("shingle").agg(
         F.min(F.xxhash64(what)).alias("lo"), F.max(F.xxhash64(what)).alias("hi")).where("lo < hi").select("shingle")
-    return entries.join(several, "shingle", "left_semi")
+    return entries.join(stored(several, "shared-shingles"), "shingle", "left_semi")
 
 
 def pivot_pairs(lists: DataFrame, percent: int) -> DataFrame:
@@ -233,7 +246,7 @@ def linked_sets(docs: DataFrame, totals: np.ndarray, percent: int) -> DataFrame:
     entries = stored(index_entries(docs, totals, percent), "shingle-index")
     lists = stored(_shared(entries, "set_key").withColumn(
         "reach", _reach(F.col("size"), F.col("place"), percent)).distinct(), "shingle-lists")
-    sets = stored(whole_sets(docs, lists.select("set_key").distinct()), "listed-sets")
+    sets = stored(whole_sets(docs, stored(lists.select("set_key").distinct(), "listed-keys")), "listed-sets")
     needed = _needed(F.col("size_x"), F.col("size_y"), percent)
 
     answers = stored(compared(pivot_pairs(lists, percent), sets), "pivot-answers")
