@@ -13,6 +13,8 @@ The join uses what is known about related sets to skip most of the work:
   that links nearly all, so the number of comparisons grows with the list, not its square.
 * For two sets of different groups, what each has in common with a shared pivot bounds
   what they have in common with each other, and often decides without a comparison.
+* Every set has a sketch, the parities of its shingles in ``SKETCH_BITS`` classes.  Two sketches
+  differ in no more bits than their sets in shingles, so most chance pairs end there.
 
 Copies have equal sets and enter the index once.
 """
@@ -33,6 +35,8 @@ from churnkit.llm.components import connected_components
 
 BUCKET_BITS = 18                # shingles are counted in this many (2 ** 18) hash buckets
 CACHED_WORDS = 1_000_000
+SKETCH_BITS = 256
+SKETCH = [f"sketch_{k}" for k in range(SKETCH_BITS // 64)]
 MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)     # odd multipliers
 
 
@@ -65,40 +69,52 @@ def set_key(shingles: np.ndarray) -> bytes:
     return xxhash.xxh3_128_digest(shingles.tobytes())
 
 
+def sketch(shingles: np.ndarray) -> np.ndarray:
+    """Whether the number of shingles in each class is odd, as 64-bit numbers."""
+    odd = np.bincount((shingles & np.uint64(SKETCH_BITS - 1)).astype(np.int64), minlength=SKETCH_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _buckets(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
 
 
 def measured_sets(docs: DataFrame) -> tuple[DataFrame, np.ndarray]:
-    """``doc_id, set_key, n_shingles`` of every row, and how many shingles fall in each bucket.
+    """The shingle set of every row by its key, size and sketch, and the shingles in each bucket.
 
-    The counts cover all rows.  Their number is fixed, whatever the size of the table.
+    Rows have ``doc_id, text_key, set_key, n_shingles`` and the sketch.  The counts cover all
+    rows.  Their number is fixed, whatever the size of the table.
     """
-    names = ["doc_id", "set_key", "n_shingles", "bucket", "count"]
+    numbers = ["n_shingles", *SKETCH, "bucket", "count"]
+    names = ["doc_id", "text_key", "set_key", *numbers]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, counts = WordHashes(), np.zeros(1 << BUCKET_BITS, np.int64)
         for batch in batches:
-            keys, sizes = [], []
+            keys, sizes, sketches = [], [], []
             for text in batch.column("text"):
                 shingles = shingle_set(text.as_py(), hashes)
                 np.add.at(counts, _buckets(shingles), 1)
                 keys.append(set_key(shingles))
                 sizes.append(len(shingles))
+                sketches.append(sketch(shingles))
             none = pa.nulls(len(keys), pa.int64())
+            parts = np.stack(sketches, axis=1) if sketches else np.zeros((len(SKETCH), 0), np.int64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(keys, pa.binary()), pa.array(sizes, pa.int64()), none, none], names)
+                [batch.column("doc_id"), batch.column("text_key"), pa.array(keys, pa.binary()), pa.array(sizes, pa.int64()),
+                 *map(pa.array, parts), none, none], names)
         used = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays(
-            [pa.nulls(len(used), pa.int64()), pa.nulls(len(used), pa.binary()), pa.nulls(len(used), pa.int64()),
-             pa.array(used), pa.array(counts[used])], names)
+        none = pa.nulls(len(used), pa.int64())
+        yield pa.RecordBatch.from_arrays([none, none, pa.nulls(len(used), pa.binary()), none, *[none] * len(SKETCH),
+                                          pa.array(used), pa.array(counts[used])], names)
 
-    found = stored(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, set_key binary, n_shingles long, bucket long, count long"), "shingle-sets")
+    rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text")
+    schema = "doc_id long, text_key long, set_key binary, " + ", ".join(f"{c} long" for c in numbers)
+    found = stored(rows.mapInArrow(run, schema), "shingle-sets")
     totals = np.zeros(1 << BUCKET_BITS, np.int64)
     for row in found.where("bucket is not null").groupBy("bucket").agg(F.sum("count").alias("n")).toLocalIterator():
         totals[row.bucket] = row.n
-    return found.where("bucket is null").select("doc_id", "set_key", "n_shingles"), totals
+    return found.where("bucket is null").drop("bucket", "count"), totals
 
 
 def index_entries(docs: DataFrame, totals: np.ndarray, percent: int) -> DataFrame:
@@ -134,33 +150,21 @@ def index_entries(docs: DataFrame, totals: np.ndarray, percent: int) -> DataFram
 
 
 def whole_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``set_key, shingles`` of the sets whose keys are in ``wanted``.
+    """``set_key, shingles`` of the sets in ``wanted`` (``set_key, text_key``).
 
-    Texts travel to the join, not their shingles, which take several times the space.
+    One text of each set is looked up by its hash, so no other text leaves the scan.
     """
-    def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, seen = WordHashes(), set()
-        for batch in batches:
-            found = {}
-            for k, text in enumerate(batch.column("text")):
-                key = set_key(shingle_set(text.as_py(), hashes))
-                if key not in seen:
-                    seen.add(key)
-                    found[key] = k
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(list(found), pa.binary()), batch.column("text").take(pa.array(list(found.values()), pa.int64()))],
-                ["set_key", "text"])
-
-    def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
-            sets = [shingle_set(text.as_py(), hashes).view(np.int64) for text in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([batch.column("set_key"), pa.array(sets, pa.list_(pa.int64()))],
-                                             ["set_key", "shingles"])
+            sets = [shingle_set(text.as_py(), hashes) for text in batch.column("text")]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([set_key(s) for s in sets], pa.binary()), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))],
+                ["set_key", "shingles"])
 
-    texts = docs.select("text").mapInArrow(named, "set_key binary, text string")
-    once = texts.join(wanted, "set_key", "left_semi").dropDuplicates(["set_key"])
-    return once.mapInArrow(shingled, "set_key binary, shingles array<long>")
+    texts = docs.select("text", F.xxhash64("text").alias("text_key")).join(wanted.select("text_key"), "text_key", "left_semi")
+    once = texts.dropDuplicates(["text_key"]).select("text")
+    return once.mapInArrow(run, "set_key binary, shingles array<long>").dropDuplicates(["set_key"])
 
 
 def _reach(size: Column, place: Column, percent: int) -> Column:
@@ -217,50 +221,64 @@ def other_pairs(lists: DataFrame) -> DataFrame:
     return _pairs(met.select(F.col("key_a").alias("x"), F.col("key_b").alias("y")))
 
 
-def compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """``x, y, size_x, size_y, common``: how many shingles each pair has in common."""
+def plausible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose sketches don't rule a link out, with the sizes of both sets."""
     for side in "xy":
-        pairs = pairs.join(sets.select(F.col("set_key").alias(side), F.col("shingles").alias(f"set_{side}")), side)
-    return pairs.select("x", "y", F.size("set_x").alias("size_x"), F.size("set_y").alias("size_y"),
-                        F.size(F.array_intersect("set_x", "set_y")).alias("common"))
+        pairs = pairs.join(sets.select(F.col("set_key").alias(side), F.col("n_shingles").alias(f"size_{side}"),
+                                       *[F.col(c).alias(f"{c}_{side}") for c in SKETCH]), side)
+    differ = sum(F.bit_count(F.col(f"{c}_x").bitwiseXOR(F.col(f"{c}_y"))) for c in SKETCH)
+    sizes = F.col("size_x"), F.col("size_y")
+    return pairs.where(differ <= sizes[0] + sizes[1] - 2 * _needed(*sizes, percent)).select("x", "y", "size_x", "size_y")
+
+
+def compared(pairs: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``pairs`` with ``common``, the number of shingles that both sets hold."""
+    keys = pairs.select(F.explode(F.array("x", "y")).alias("set_key")).distinct()
+    wanted = stored(sets.select("set_key", "text_key").join(keys, "set_key", "left_semi"), "compared-keys")
+    whole = stored(whole_sets(docs, wanted), "compared-sets")
+    for side in "xy":
+        pairs = pairs.join(whole.select(F.col("set_key").alias(side), F.col("shingles").alias(f"set_{side}")), side)
+    return pairs.select("x", "y", "size_x", "size_y", F.size(F.array_intersect("set_x", "set_y")).alias("common"))
 
 
 def bounded_by_pivots(pairs: DataFrame, answers: DataFrame) -> DataFrame:
-    """``x, y, size_x, size_y, least, most``: bounds on what pairs have in common.
+    """``pairs`` with ``least, most``: bounds on how many shingles both sets hold.
 
     ``answers`` tells what pivots (``x``) have in common with other sets (``y``).  Two sets
     share at least what both have of a pivot less the pivot's size, and at most what the
-    smaller part of each inside and outside the pivot allows.  Pairs without a pivot that
-    was compared with both are left out.
+    smaller part of each inside and outside the pivot allows.  Both bounds are NULL for pairs
+    without a pivot that was compared with both.
     """
     known = {s: answers.select(F.col("x").alias("pivot"), F.col("size_x").alias("pivot_size"), F.col("y").alias(s),
-                               F.col("size_y").alias(f"size_{s}"), F.col("common").alias(f"in_{s}")) for s in "xy"}
+                               F.col("common").alias(f"in_{s}")) for s in "xy"}
     both = pairs.join(known["x"], "x").join(known["y"].drop("pivot_size"), ["pivot", "y"])
     inside, outside = F.least("in_x", "in_y"), F.least(F.expr("size_x - in_x"), F.expr("size_y - in_y"))
-    return both.groupBy("x", "y", "size_x", "size_y").agg(
+    bounds = both.groupBy("x", "y").agg(
         F.max(F.expr("in_x + in_y - pivot_size")).alias("least"), F.min(inside + outside).alias("most"))
+    return pairs.join(bounds, ["x", "y"], "left")
 
 
-def linked_sets(docs: DataFrame, totals: np.ndarray, percent: int) -> DataFrame:
+def linked_sets(docs: DataFrame, sets: DataFrame, totals: np.ndarray, percent: int) -> DataFrame:
     """``node, root`` for every shingle set that is linked with another one."""
     entries = stored(index_entries(docs, totals, percent), "shingle-index")
     lists = stored(_shared(entries, "set_key").withColumn(
-        "reach", _reach(F.col("size"), F.col("place"), percent)).distinct(), "shingle-lists")
-    sets = stored(whole_sets(docs, stored(lists.select("set_key").distinct(), "listed-keys")), "listed-sets")
+        "reach", _reach(F.col("size"), F.col("place"), percent)), "shingle-lists")
     needed = _needed(F.col("size_x"), F.col("size_y"), percent)
 
-    answers = stored(compared(pivot_pairs(lists, percent), sets), "pivot-answers")
+    first = stored(plausible(pivot_pairs(lists, percent), sets, percent), "pivot-pairs")
+    answers = stored(compared(first, docs, sets), "pivot-answers")
     links = answers.where(F.col("common") >= needed).select(F.col("x").alias("a"), F.col("y").alias("b"))
     groups = connected_components(links)
 
     grouped = lists.join(groups.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn(
         "root", F.coalesce("root", "set_key"))
-    left = stored(other_pairs(grouped).join(_pairs(answers), ["x", "y"], "left_anti"), "other-pairs")
-    bounds = stored(bounded_by_pivots(left, answers), "pair-bounds")
-    decided = bounds.where((F.col("least") >= needed) | (F.col("most") < needed))
-    more = compared(left.join(decided, ["x", "y"], "left_anti"), sets).where(F.col("common") >= needed)
-    late = stored(bounds.where(F.col("least") >= needed).select("x", "y").union(more.select("x", "y")).toDF("a", "b"),
-                  "late-links")
+    others = plausible(other_pairs(grouped).join(_pairs(answers), ["x", "y"], "left_anti"), sets, percent)
+    left = stored(bounded_by_pivots(stored(others, "other-pairs"), answers), "bounded-pairs")
+    late = left.where(F.col("least") >= needed).select("x", "y")
+    open_pairs = left.where((F.col("least") < needed) & (F.col("most") >= needed) | F.col("least").isNull())
+    if open_pairs.head(1):
+        late = late.union(compared(open_pairs, docs, sets).where(F.col("common") >= needed).select("x", "y"))
+    late = stored(late.toDF("a", "b"), "late-links")
     return connected_components(links.union(late)) if late.head(1) else groups
 
 
@@ -274,10 +292,11 @@ def similar_documents(docs: DataFrame, percent: int = 90) -> DataFrame:
     NULL if there is none.  Other columns are ignored; an empty table gives no rows.
     """
     marked, totals = measured_sets(docs)
-    roots = linked_sets(docs, totals, percent)
-    sets = marked.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("first_id"))
+    sets = stored(marked.where("n_shingles > 0").groupBy("set_key").agg(
+        F.min("doc_id").alias("first_id"), *[F.min(c).alias(c) for c in ("text_key", "n_shingles", *SKETCH)]), "distinct-sets")
+    roots = linked_sets(docs, sets, totals, percent)
     grouped = sets.join(roots.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn(
-        "root", F.coalesce("root", "set_key"))
+        "root", F.coalesce("root", "set_key")).select("set_key", "first_id", "root")
     grouped = stored(grouped, "grouped-sets")
     ids = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
     classes = stored(grouped.join(ids, "root").select("set_key", "component_id"), "similar-classes")
