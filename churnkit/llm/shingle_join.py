@@ -13,8 +13,8 @@ The join uses what is known about related sets to skip most of the work:
   that links nearly all, so the number of comparisons grows with the list, not its square.
 * For two sets of different groups, what each has in common with a shared pivot bounds
   what they have in common with each other, and often decides without a comparison.
-* Every set has a sketch, the parities of its shingles in ``SKETCH_BITS`` classes.  Two sketches
-  differ in no more bits than their sets in shingles, so most chance pairs end there.
+* Every set has a sketch, the number of its shingles in each of ``CLASSES`` classes.  Two sketches
+  differ by no more than their sets do, so most chance pairs end there.
 
 Copies have equal sets and enter the index once.
 """
@@ -35,8 +35,7 @@ from churnkit.llm.components import connected_components
 
 BUCKET_BITS = 18                # shingles are counted in this many (2 ** 18) hash buckets
 CACHED_WORDS = 1_000_000
-SKETCH_BITS = 256
-SKETCH = [f"sketch_{k}" for k in range(SKETCH_BITS // 64)]
+CLASSES = 256
 MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)     # odd multipliers
 
 
@@ -70,9 +69,9 @@ def set_key(shingles: np.ndarray) -> bytes:
 
 
 def sketch(shingles: np.ndarray) -> np.ndarray:
-    """Whether the number of shingles in each class is odd, as 64-bit numbers."""
-    odd = np.bincount((shingles & np.uint64(SKETCH_BITS - 1)).astype(np.int64), minlength=SKETCH_BITS) & 1
-    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+    """How many shingles each class holds, counted up to 127."""
+    counts = np.bincount((shingles & np.uint64(CLASSES - 1)).astype(np.int64), minlength=CLASSES)
+    return np.minimum(counts, 127).astype(np.int8)
 
 
 def _buckets(shingles: np.ndarray) -> np.ndarray:
@@ -85,8 +84,8 @@ def measured_sets(docs: DataFrame) -> tuple[DataFrame, np.ndarray]:
     Rows have ``doc_id, text_key, set_key, n_shingles`` and the sketch.  The counts cover all
     rows.  Their number is fixed, whatever the size of the table.
     """
-    numbers = ["n_shingles", *SKETCH, "bucket", "count"]
-    names = ["doc_id", "text_key", "set_key", *numbers]
+    names = ["doc_id", "text_key", "set_key", "n_shingles", "sketch", "bucket", "count"]
+    sketches_of = pa.list_(pa.int8())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, counts = WordHashes(), np.zeros(1 << BUCKET_BITS, np.int64)
@@ -99,17 +98,17 @@ def measured_sets(docs: DataFrame) -> tuple[DataFrame, np.ndarray]:
                 sizes.append(len(shingles))
                 sketches.append(sketch(shingles))
             none = pa.nulls(len(keys), pa.int64())
-            parts = np.stack(sketches, axis=1) if sketches else np.zeros((len(SKETCH), 0), np.int64)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("text_key"), pa.array(keys, pa.binary()), pa.array(sizes, pa.int64()),
-                 *map(pa.array, parts), none, none], names)
+                 pa.array(sketches, sketches_of), none, none], names)
         used = np.flatnonzero(counts)
         none = pa.nulls(len(used), pa.int64())
-        yield pa.RecordBatch.from_arrays([none, none, pa.nulls(len(used), pa.binary()), none, *[none] * len(SKETCH),
+        yield pa.RecordBatch.from_arrays([none, none, pa.nulls(len(used), pa.binary()), none, pa.nulls(len(used), sketches_of),
                                           pa.array(used), pa.array(counts[used])], names)
 
     rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text")
-    schema = "doc_id long, text_key long, set_key binary, " + ", ".join(f"{c} long" for c in numbers)
+    schema = ("doc_id long, text_key long, set_key binary, n_shingles long, sketch array<tinyint>, "
+              "bucket long, count long")
     found = stored(rows.mapInArrow(run, schema), "shingle-sets")
     totals = np.zeros(1 << BUCKET_BITS, np.int64)
     for row in found.where("bucket is not null").groupBy("bucket").agg(F.sum("count").alias("n")).toLocalIterator():
@@ -164,7 +163,7 @@ def whole_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
     texts = docs.select("text", F.xxhash64("text").alias("text_key")).join(wanted.select("text_key"), "text_key", "left_semi")
     once = texts.dropDuplicates(["text_key"]).select("text")
-    return once.mapInArrow(run, "set_key binary, shingles array<long>").dropDuplicates(["set_key"])
+    return once.mapInArrow(run, "set_key binary, shingles array<long>")
 
 
 def _reach(size: Column, place: Column, percent: int) -> Column:
@@ -225,8 +224,9 @@ def plausible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose sketches don't rule a link out, with the sizes of both sets."""
     for side in "xy":
         pairs = pairs.join(sets.select(F.col("set_key").alias(side), F.col("n_shingles").alias(f"size_{side}"),
-                                       *[F.col(c).alias(f"{c}_{side}") for c in SKETCH]), side)
-    differ = sum(F.bit_count(F.col(f"{c}_x").bitwiseXOR(F.col(f"{c}_y"))) for c in SKETCH)
+                                       F.col("sketch").alias(f"sketch_{side}")), side)
+    apart = F.zip_with("sketch_x", "sketch_y", lambda x, y: F.abs(x.cast("int") - y))
+    differ = F.aggregate(apart, F.lit(0), lambda total, n: total + n)
     sizes = F.col("size_x"), F.col("size_y")
     return pairs.where(differ <= sizes[0] + sizes[1] - 2 * _needed(*sizes, percent)).select("x", "y", "size_x", "size_y")
 
@@ -293,7 +293,7 @@ def similar_documents(docs: DataFrame, percent: int = 90) -> DataFrame:
     """
     marked, totals = measured_sets(docs)
     sets = stored(marked.where("n_shingles > 0").groupBy("set_key").agg(
-        F.min("doc_id").alias("first_id"), *[F.min(c).alias(c) for c in ("text_key", "n_shingles", *SKETCH)]), "distinct-sets")
+        F.min("doc_id").alias("first_id"), *[F.min(c).alias(c) for c in ("text_key", "n_shingles", "sketch")]), "distinct-sets")
     roots = linked_sets(docs, sets, totals, percent)
     grouped = sets.join(roots.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn(
         "root", F.coalesce("root", "set_key")).select("set_key", "first_id", "root")
