@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import csv
 import os
+import uuid
+from collections.abc import Callable
 from dataclasses import dataclass, fields
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import types as T
 
 from churnkit.schemas import INPUT_SCHEMAS
-from churnkit.sources.storage import exists
+from churnkit.sources.storage import data_files, exists, first_line, is_complete, swap_in
 
 
 # Stands for an empty unquoted field while a CSV file is parsed; no text holds it.
@@ -40,6 +44,13 @@ def check_schema(found: T.StructType, declared: T.StructType, name: str) -> None
         raise SchemaMismatch(f"{name}: " + "; ".join(problems))
 
 
+def input_path(spark: SparkSession, base_dir: str, name: str) -> str:
+    """Where the raw table ``name`` is: its Parquet table or, if there is none, its CSV export."""
+    path = table_path(base_dir, name)
+    exported = path.removesuffix(".parquet") + ".csv"
+    return exported if not exists(spark, path) and exists(spark, exported) else path
+
+
 def read_input(spark: SparkSession, base_dir: str, name: str, validate: bool = True) -> DataFrame:
     """Read one raw input with its declared schema.
 
@@ -49,35 +60,55 @@ def read_input(spark: SparkSession, base_dir: str, name: str, validate: bool = T
     no Parquet table of that name is read from the CSV export.
     """
     schema = INPUT_SCHEMAS[name]
-    path = table_path(base_dir, name)
-    exported = path.removesuffix(".parquet") + ".csv"
-    if not exists(spark, path) and exists(spark, exported):
-        return read_csv_table(spark, exported, name)
+    path = input_path(spark, base_dir, name)
+    if path.endswith(".csv"):
+        return read_csv_table(spark, path, name)
     if validate:
         check_schema(spark.read.parquet(path).schema, schema, name)
     return spark.read.schema(schema).parquet(path)
 
 
-def read_csv_table(spark: SparkSession, path: str, name: str, infer: bool = False) -> DataFrame:
+def read_csv_table(spark: SparkSession, path: str, name: str, infer: bool = False,
+                   line_breaks: bool = True) -> DataFrame:
     """Read a headed CSV export of a raw input.
 
-    By default columns have their declared types, found by header name in any
-    order, and a malformed row fails the read.  An empty field is NULL and a
-    quoted empty one is empty text.  Quoted text may hold line breaks, so a file
-    is read by one task: export large tables as many files, all with their columns
-    in the same order.  ``infer`` asks Spark to infer types instead, as an exploratory mode.
+    By default columns have their declared types, found by header name, and a malformed
+    row fails the read.  Each file of an export may have its columns in an order of its own.
+    An empty field is NULL and a quoted empty one is empty text.  Quoted text may hold line
+    breaks, so a file is read by one task; set ``line_breaks`` to False for an export without
+    any, and large files are read by many.  ``infer`` asks Spark to infer types instead, as an
+    exploratory mode.
     """
-    reader = spark.read.option("header", True).option("escape", '"')
     if infer:
-        return reader.option("inferSchema", True).csv(path)
+        return spark.read.option("header", True).option("escape", '"').option("inferSchema", True).csv(path)
     declared = INPUT_SCHEMAS[name]
-    found = reader.csv(path).columns
-    if missing := set(declared.names) - set(found):
-        raise SchemaMismatch(f"{name}: missing column {', '.join(sorted(missing))}")
-    schema = T.StructType([declared[c] if c in declared.names else T.StructField(c, T.StringType()) for c in found])
-    rows = (reader.schema(schema).option("enforceSchema", False).option("mode", "FAILFAST")
-            .option("multiLine", True).option("nullValue", NO_FIELD).csv(path))
-    return rows.select(*declared.names)
+
+    def read(files: list[str], header: tuple[str, ...]) -> DataFrame:
+        if missing := set(declared.names) - set(header):
+            raise SchemaMismatch(f"{name}: missing column {', '.join(sorted(missing))}")
+        schema = T.StructType([declared[c] if c in declared.names else T.StructField(c, T.StringType()) for c in header])
+        return csv_reader(spark, line_breaks).schema(schema).option("enforceSchema", False).option(
+            "mode", "FAILFAST").csv(files).select(*declared.names)
+
+    return read_by_header(spark, path, read)
+
+
+def csv_reader(spark: SparkSession, line_breaks: bool = True) -> DataFrameReader:
+    """A reader of headed CSV files that keeps every character of a text."""
+    return (spark.read.option("header", True).option("escape", '"').option("multiLine", line_breaks)
+            .option("nullValue", NO_FIELD))
+
+
+def read_by_header(spark: SparkSession, path: str, read: Callable[[list[str], tuple[str, ...]], DataFrame]) -> DataFrame:
+    """The union of ``read(files, header)`` over the files of a CSV export with equal headers."""
+    groups: dict[tuple[str, ...], list[str]] = {}
+    for file in data_files(spark, path):
+        line = first_line(spark, file)
+        if line:                # an empty file holds no rows and no header
+            groups.setdefault(tuple(next(csv.reader([line]))), []).append(file)
+    if not groups:
+        raise SchemaMismatch(f"no file with a header in {path}")
+    return reduce(DataFrame.unionByName, [read(files, header) for header, files in groups.items()])
 
 
 @dataclass(frozen=True)
@@ -104,8 +135,18 @@ def read_listening(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str) -> None:
-    """Save a table as Parquet in the new folder ``path``; fails if that exists."""
-    df.write.parquet(path)
+    """Save a table as Parquet in ``path``, in place of a table saved there before.
+
+    The new table is written in full before it takes its place, so ``df`` may read the one
+    that it replaces.  Nothing is deleted: the earlier copy moves to ``path/_earlier/<time>``.
+    A folder that is not a finished table is left alone, and the write fails.
+    """
+    if not is_complete(spark := df.sparkSession, path):
+        df.write.parquet(path)
+        return
+    new = f"{path.rstrip('/')}/_new-{uuid.uuid4().hex}"
+    df.write.parquet(new)
+    swap_in(spark, new, path.rstrip("/"))
 
 
 def read_saved(spark: SparkSession, path: str) -> DataFrame:
