@@ -6,7 +6,7 @@ scored as (probability of churn, prediction at 0.5).
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import (
@@ -44,10 +44,15 @@ def random_forest(seed: int = 12) -> Estimator:
                                   minInstancesPerNode=1, maxBins=64, seed=seed)
 
 
-def gradient_boosting(max_iter: int = 100, depth: int = 3, rate: float = 0.1, seed: int = 12) -> Estimator:
-    """Boosted regression trees minimising log loss."""
+def gradient_boosting(max_iter: int = 100, depth: int = 3, rate: float = 0.1, seed: int = 12,
+                      sample: float = 1.0, least_rows: int = 1) -> Estimator:
+    """Boosted regression trees minimising log loss.
+
+    Each tree sees a share ``sample`` of the rows, and its leaves hold ``least_rows`` or more.
+    """
     return GBTClassifier(labelCol=LABEL, featuresCol="features", maxIter=max_iter, maxDepth=depth,
-                         stepSize=rate, lossType="logistic", seed=seed)
+                         stepSize=rate, lossType="logistic", seed=seed, subsamplingRate=sample,
+                         minInstancesPerNode=least_rows)
 
 
 def bagged_trees(seed: int = 12) -> Estimator:
@@ -131,7 +136,8 @@ def out_of_fold_rates(train: DataFrame, fold_col: str = "fold", label: str = LAB
         "registered_via", fold_col,
         F.try_divide((F.col("_ts") - F.col("_s")).cast("double"),
                      (F.col("_tn") - F.col("_n")).cast("double")).alias("channel_rate"))
-    return train.join(rates, ["registered_via", fold_col], "left")
+    # One row for each channel and fold.
+    return train.join(F.broadcast(rates), ["registered_via", fold_col], "left")
 
 
 def _fold_of(df: DataFrame, k: int = 5) -> DataFrame:
@@ -154,9 +160,12 @@ class CatBoostModel:
 
     def score_features(self, df: DataFrame) -> DataFrame:
         """Score rows that hold the component scores already."""
+        return churn_probability(self.classifier.transform(self.inputs(df)))
+
+    def inputs(self, df: DataFrame) -> DataFrame:
+        """Add the classifier's ``features`` to rows that hold the component scores."""
         data = self.encoder.transform(df)
-        data = data.withColumn("channel_rate", F.coalesce("channel_rate", F.lit(self.prior)))
-        return churn_probability(self.classifier.transform(self.assembler.transform(data)))
+        return self.assembler.transform(data.withColumn("channel_rate", F.coalesce("channel_rate", F.lit(self.prior))))
 
     @property
     def preprocessing(self) -> PipelineModel:
@@ -166,10 +175,9 @@ class CatBoostModel:
         return PipelineModel(stages=[*self.preprocessing.stages, self.classifier])
 
 
-def fit_categorical_boosting(train: DataFrame, max_iter: int = 50, depth: int = 4,
-                             rate: float = 0.1, components: PipelineModel | None = None,
-                             columns: list[str] | None = None) -> CatBoostModel:
-    """Fit the chosen model on ``train``: raw feature set 1, channel as a category.
+def categorical_encoding(train: DataFrame, components: PipelineModel | None = None,
+                         columns: list[str] | None = None) -> tuple[CatBoostModel, DataFrame]:
+    """The chosen model without its classifier, and the label and ``features`` to fit that on.
 
     ``columns`` lists the features if they are not those of feature set 1; an id or
     label among them is skipped.
@@ -182,10 +190,20 @@ def fit_categorical_boosting(train: DataFrame, max_iter: int = 50, depth: int =
     encoded = out_of_fold_rates(data).withColumn(
         "channel_rate", F.coalesce("channel_rate", F.lit(prior)))
     assembler = VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="keep")
-    fit_data = assembler.transform(encoded).select(LABEL, "features").persist()
+    encoder = TargetRateEncoder(inputCols=["registered_via"], outputCol="channel_rate").fit(train)
+    return CatBoostModel(components, encoder, assembler, None, prior), assembler.transform(encoded).select(LABEL, "features")
+
+
+def fit_categorical_boosting(train: DataFrame, max_iter: int = 50, depth: int = 4,
+                             rate: float = 0.1, components: PipelineModel | None = None,
+                             columns: list[str] | None = None) -> CatBoostModel:
+    """Fit the chosen model on ``train``: raw feature set 1, channel as a category.
+
+    ``components`` and ``columns`` are those of :func:`categorical_encoding`.
+    """
+    model, fit_data = categorical_encoding(train, components, columns)
+    fit_data = fit_data.persist()
     try:
-        clf = gradient_boosting(max_iter, depth, rate).fit(fit_data)
+        return replace(model, classifier=gradient_boosting(max_iter, depth, rate).fit(fit_data))
     finally:
         fit_data.unpersist()
-    encoder = TargetRateEncoder(inputCols=["registered_via"], outputCol="channel_rate").fit(train)
-    return CatBoostModel(components, encoder, assembler, clf, prior)

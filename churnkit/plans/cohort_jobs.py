@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,9 +12,6 @@ from churnkit.plans.feature_jobs import saved
 from churnkit.session import checkpointed
 from churnkit.sources.tables import read_input, read_listening
 
-log = logging.getLogger(__name__)
-
-
 def membership_spells(spark: SparkSession, base_dir: str) -> DataFrame:
     """When every user joined, left and came back, from the whole billing history."""
     return spells.membership_spells(read_input(spark, base_dir, "transactions"))
@@ -30,12 +25,14 @@ def cohort_training_set(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def usage_trend_before_expiry(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Listening before expiry of the March 2017 cohort; logs churn with and without falling use."""
+    """Listening before expiry of the March 2017 cohort.
+
+    Saves churn rates with and without falling use as the table ``churn_by_listening_trend``.
+    """
     labels = labelling.churn_labels_from_billing(read_input(spark, base_dir, "transactions"))
     trend = saved(spark, "usage_trend_before_expiry", base_dir,
                   cohorts.listening_trend(labels, read_listening(spark, base_dir)))
-    for row in churn_by_trend(trend).collect():
-        log.info("falling use: %s, users: %s, churn rate: %s", row["falling"], row["users"], row["churn_rate"])
+    saved(spark, "churn_by_listening_trend", base_dir, churn_by_trend(trend))
     return trend
 
 
@@ -52,11 +49,11 @@ def feature_drift_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def next_month_evaluation(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Train the chosen model on the February cohort, score March, and log the March loss."""
+    """Train the chosen model on the February cohort, score March, and save the March loss as ``next_month_metrics``."""
     users = checkpointed(complete_cases(cohort_training_set(spark, base_dir)))
     month = lambda m: users.where(F.col("cohort_month") == F.lit(m)).drop("cohort_month")
     scored = saved(spark, "next_month_scores", base_dir, score_next(month(cohorts.FEBRUARY), month(cohorts.MARCH)))
-    log.info("log loss on the March cohort: %s", evaluation.log_loss(scored))
+    saved(spark, "next_month_metrics", base_dir, evaluation.loss_report(scored))
     return scored
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -10,18 +9,16 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnkit.ml import design, evaluation, models, split
+from churnkit.ml import design, evaluation, models, search, split
 from churnkit.operators import features as feature_ops
 from churnkit.operators.features import COMPLETE_CASE_FEATURES_SQL
 from churnkit.operators.profiling import complete_flag
 from churnkit.plans.feature_jobs import complete_feature_table, saved
+from churnkit.plans.stages import input_fingerprint
 from churnkit.session import checkpointed, run_path, runs_root
 from churnkit.sources.storage import newest_run
 from churnkit.sources.tables import load_inputs, write_table
 
-log = logging.getLogger(__name__)
-
-
 def complete_users(spark: SparkSession, base_dir: str) -> DataFrame:
     """Complete-case feature rows, checkpointed once: every model job reads them repeatedly."""
     return checkpointed(complete_feature_table(spark, base_dir))
@@ -87,7 +84,7 @@ def target_encoding_out_of_fold(spark: SparkSession, base_dir: str) -> DataFrame
     enc = models.out_of_fold_rates(train).select("msno", "fold", "registered_via", "channel_rate")
     rates = train.groupBy("registered_via").agg(F.avg(F.col("is_churn").cast("double")).alias("channel_rate"))
     test = (users.where(F.col("split") == "test").select("msno", "registered_via")
-            .join(rates, "registered_via", "left")
+            .join(F.broadcast(rates), "registered_via", "left")
             .select("msno", F.lit(None).cast("int").alias("fold"), "registered_via", "channel_rate"))
     return enc.unionByName(test)
 
@@ -150,9 +147,14 @@ def model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     return saved(spark, "model_comparison", base_dir, table).orderBy("test_loss", "model")
 
 
+def study_runs(spark: SparkSession, base_dir: str) -> str:
+    """The name under which studies of the tables as they are now are saved."""
+    return "model_study/" + input_fingerprint(spark, base_dir, ["churn_labels", "members", "user_logs", "transactions"])
+
+
 def _save_study(spark: SparkSession, base_dir: str, train: DataFrame) -> str:
     """Save the components fitted on ``train`` and the list of feature set 1; return the folder."""
-    root = run_path(spark, "model_study", base_dir)
+    root = run_path(spark, study_runs(spark, base_dir), base_dir)
     design.fit_components(train).save(f"{root}/components")
     spark.createDataFrame([(i, c) for i, c in enumerate(design.FS1_COLUMNS)],
                           "position int, column_name string").write.parquet(f"{root}/{STUDY_COLUMNS}")
@@ -182,6 +184,18 @@ def tune_categorical_boosting(spark: SparkSession, base_dir: str) -> DataFrame:
     return _compare_settings(_training_folds(spark, base_dir))
 
 
+def successive_halving_search(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Search many settings of the chosen model; only the better half of each round is trained further.
+
+    Test users influence nothing.  Saves every compared setting with its losses, and the
+    winner as the table ``halving_winner``.
+    """
+    compared = saved(spark, "halving_settings", base_dir, search.search_boosting(_training_folds(spark, base_dir)))
+    last = compared.agg(F.max("round")).first()[0]
+    saved(spark, "halving_winner", base_dir, compared.where(F.col("kept") & (F.col("round") == last)))
+    return compared
+
+
 def _compare_settings(folds: DataFrame) -> DataFrame:
     spark, folds = folds.sparkSession, folds.persist()
 
@@ -210,7 +224,7 @@ def tuned_model_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
 
     Settings are compared on folds of the training users; test users influence neither the
     choice nor the fit.  Saves the comparison, the chosen settings, the model and the
-    submission file, and logs the hold-out loss.
+    submission file, and the hold-out loss as the table ``tuned_model_metrics``.
     """
     root = run_path(spark, "tuned_model", base_dir)
     users = split_users(spark, base_dir)
@@ -232,7 +246,7 @@ def tuned_model_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
     result = saved(spark, "tuned_model_scores", base_dir, scores)
     (result.where("scored_list = 'submission'").select("msno", F.col("probability").alias("is_churn"))
      .write.option("header", True).csv(f"{root}/submission_csv"))
-    log.info("hold-out log loss of the tuned model: %s", evaluation.log_loss(result.where("scored_list = 'holdout'")))
+    saved(spark, "tuned_model_metrics", base_dir, evaluation.loss_report(result.where("scored_list = 'holdout'")))
     return result
 
 
@@ -255,12 +269,12 @@ def holdout_evaluation(spark: SparkSession, base_dir: str) -> DataFrame:
     """The chosen model on the 30% hold-out, with components fitted on training users only.
 
     The components and the list of features come from the newest model study of
-    these inputs; only if there is none are they fitted (and saved) here.  The hold-out log loss (and the constant-rate bar it
-    must beat) is saved beside the scores and logged.
+    these tables as they are now; only if there is none are they fitted (and saved) here.  The hold-out log loss (and the constant-rate bar it
+    must beat) is saved beside the scores as the table ``holdout_metrics``.
     """
     users = split_users(spark, base_dir)
     train = users.where(F.col("split") == "train")
-    root = (newest_run(spark, runs_root(spark, "model_study", base_dir), STUDY_COLUMNS)
+    root = (newest_run(spark, runs_root(spark, study_runs(spark, base_dir), base_dir), STUDY_COLUMNS)
             or _save_study(spark, base_dir, train))
     components = PipelineModel.load(f"{root}/components")
     columns = [r["column_name"] for r in
@@ -269,10 +283,8 @@ def holdout_evaluation(spark: SparkSession, base_dir: str) -> DataFrame:
     test = users.where(F.col("split") == "test")
     scored = model.score(test).select("msno", "is_churn", "probability")
     result = saved(spark, "holdout_scores", base_dir, scored)
-    metrics = evaluation.constant_baseline(result).select(
-        F.lit(evaluation.log_loss(result)).alias("log_loss"), "const_rate_log_loss", "users")
+    metrics = evaluation.loss_report(result)
     saved(spark, "holdout_metrics", base_dir, metrics.withColumn("features", F.lit(",".join(columns))))
-    log.info("hold-out log loss: %s", metrics.first()["log_loss"])
     return result
 
 

@@ -1,11 +1,13 @@
 """Jobs on several inputs, repeated runs, and inputs at the edge of a rule."""
 
 import datetime as dt
+import math
 import os
 import shutil
 
+from churnkit.ml import evaluation
 from churnkit.operators.labelling import churn_labels_from_billing
-from churnkit.plans import build_jobs, feature_jobs, profile_jobs, stream_jobs
+from churnkit.plans import build_jobs, cohort_jobs, feature_jobs, model_jobs, profile_jobs, stream_jobs
 from churnkit.schemas import TRANSACTIONS
 from churnkit.sources.tables import read_input
 
@@ -88,3 +90,30 @@ def test_stream_jobs_go_on_where_they_were(spark, small_dir, tmp_path):
     again = stream_jobs.streaming_daily_listening(spark, folder).agg({"log_rows": "sum"}).first()[0]
     kept = stream_jobs.streaming_daily_listening(spark, small_dir).agg({"log_rows": "sum"}).first()[0]
     assert days == again == kept
+
+
+def test_a_stream_job_starts_afresh_when_a_file_it_read_has_changed(spark, small_dir, tmp_path):
+    logs, landing = read_input(spark, small_dir, "user_logs"), str(tmp_path / "user_logs.parquet")
+    logs.limit(100).coalesce(1).write.parquet(landing)
+    stream_jobs.streaming_daily_listening(spark, str(tmp_path))
+    spark.read.parquet(small_dir + "/user_logs.parquet").write.mode("overwrite").parquet(landing)
+    days = stream_jobs.streaming_daily_listening(spark, str(tmp_path)).agg({"log_rows": "sum"}).first()[0]
+    assert days == stream_jobs.streaming_daily_listening(spark, small_dir).agg({"log_rows": "sum"}).first()[0]
+
+
+def test_reported_figures_are_saved(spark, small_dir):
+    trend = cohort_jobs.usage_trend_before_expiry(spark, small_dir)
+    rates = feature_jobs.newest_saved(spark, "churn_by_listening_trend", small_dir).collect()
+    assert sum(r.users for r in rates) == trend.count() and {r.falling for r in rates} <= {True, False, None}
+    scored = cohort_jobs.next_month_evaluation(spark, small_dir)
+    report = feature_jobs.newest_saved(spark, "next_month_metrics", small_dir).first()
+    assert report.users == scored.count() and math.isclose(report.log_loss, evaluation.log_loss(scored), rel_tol=1e-9)
+
+
+def test_a_study_is_reused_for_the_same_tables_only(spark, small_dir, tmp_path):
+    folder = copy_of(small_dir, tmp_path / "in")
+    before = model_jobs.study_runs(spark, folder)
+    assert model_jobs.study_runs(spark, folder) == before
+    labels = read_input(spark, small_dir, "churn_labels").limit(500).toPandas()
+    labels.astype({"is_churn": "int32"}).to_parquet(os.path.join(folder, "churn_labels.parquet"), index=False)
+    assert model_jobs.study_runs(spark, folder) != before

@@ -5,6 +5,7 @@ import os
 import pytest
 
 from churnkit.functions.numbers import to_numeric
+from churnkit.sources.discovery import discover_exports
 from churnkit.sources.tables import read_csv_table, read_input, write_table
 
 
@@ -50,3 +51,46 @@ def test_to_numeric(spark):
     assert bad.select(to_numeric("t", strict=False)).first()[0] is None
     with pytest.raises(Exception):
         bad.select(to_numeric("t")).collect()
+
+
+def test_a_replaced_table_keeps_its_earlier_copy(spark, scratch):
+    path = os.path.join(scratch, "saved")
+    write_table(spark.range(3), path)
+    write_table(spark.read.parquet(path).selectExpr("id + 10 as id"), path)     # reads what it replaces
+    assert sorted(r.id for r in spark.read.parquet(path).collect()) == [10, 11, 12]
+    (earlier,) = os.listdir(os.path.join(path, "_earlier"))
+    assert spark.read.parquet(os.path.join(path, "_earlier", earlier)).count() == 3
+    other = os.path.join(scratch, "notes")
+    os.makedirs(other)
+    with pytest.raises(Exception):
+        write_table(spark.range(3), other)
+    assert os.listdir(other) == []
+
+
+def test_csv_files_may_order_their_columns_differently(spark, scratch):
+    folder = os.path.join(scratch, "churn_labels.csv")
+    os.makedirs(folder)
+    # Made-up export in three files, one of them without rows.
+    for name, text in (("a", "msno,is_churn\nu1,1\n"), ("b", "is_churn,note,msno\n0,7,u2\n"), ("c", "is_churn,msno\n")):
+        with open(os.path.join(folder, f"{name}.csv"), "w") as fh:
+            fh.write(text)
+    for line_breaks in (True, False):
+        rows = read_csv_table(spark, folder, "churn_labels", line_breaks=line_breaks).collect()
+        assert {tuple(r) for r in rows} == {("u1", 1), ("u2", 0)}
+
+
+def test_types_are_learned_from_text(spark, scratch):
+    path = os.path.join(scratch, "export")
+    # Made-up values: whole numbers, decimals, one that is too long, text, blanks.
+    rows = [("1", "1.5", "12345678901234567890", " 7", None, "NaN"), ("-20", "-Infinity", "3", "7", "", None),
+            ("+3", "2e3", "4", "x", None, "")]
+    spark.createDataFrame(rows, "a string, b string, c string, d string, e string, f string").write.option(
+        "header", True).option("ignoreLeadingWhiteSpace", False).csv(f"{path}/t.csv")
+    found = discover_exports(spark, path, ["t"], f"{path}/typed")
+    got = {r.column_name: (r.position, r.inferred_type, r.missing, r.text_values, r.min_value, r.max_value) for r in found.collect()}
+    assert got == {"a": (1, "BIGINT", 0, 0, -20.0, 3.0), "b": (2, "DOUBLE", 0, 0, float("-inf"), 2000.0),
+                   "c": (3, "DOUBLE", 0, 0, 3.0, 12345678901234567890.0), "d": (4, "STRING", 0, 2, 7.0, 7.0),
+                   "e": (5, "DOUBLE", 3, 0, None, None), "f": (6, "DOUBLE", 3, 0, None, None)}
+    saved = spark.read.parquet(f"{path}/typed/t.parquet")
+    assert [t for _, t in saved.dtypes] == ["bigint", "double", "double", "string", "double", "double"]
+    assert sorted(r.a for r in saved.collect()) == [-20, 1, 3] and {r.d for r in saved.collect()} == {" 7", "7", "x"}
