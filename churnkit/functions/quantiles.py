@@ -15,10 +15,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ACCURACY = 100_000
+SHORT_COLUMN = 10_000
 
 
 def _finite(c: str):
@@ -26,27 +27,36 @@ def _finite(c: str):
     return F.when(~F.isnan(col), col)
 
 
+def bracket(c: str, probs: list[float], accuracy: int = DEFAULT_ACCURACY) -> Column:
+    """An aggregate of column ``c`` that :func:`exact_quantiles` needs first.
+
+    It holds the count, the extremes, and values on either side of every wanted rank.
+    """
+    margin = 2.0 / accuracy + 2.0 / SHORT_COLUMN
+    shares = [min(1.0, max(0.0, p + side * margin)) for p in probs for side in (-1, 1)]
+    c = _finite(c)
+    return F.struct(F.count(c).alias("n"), F.min(c).alias("lo"), F.max(c).alias("hi"),
+                    F.percentile_approx(c, shares, accuracy).alias("bounds"))
+
+
 def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float],
-                    accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+                    accuracy: int = DEFAULT_ACCURACY, brackets: list[Row] | None = None) -> DataFrame:
     """Rows (column_name, p, value) of exact interpolated quantiles.
 
-    NULL and NaN values are skipped; a column without values gives NULL.  Two
-    small aggregations find the brackets, one counts the values below them, and
-    one counts the distinct values inside.  A rank that no bracket holds is an
-    error, never a NULL.
+    NULL and NaN values are skipped; a column without values gives NULL.  One small
+    aggregation finds the brackets, one counts the values below them, and one counts the
+    distinct values inside.  A caller that aggregates the columns anyway can add
+    :func:`bracket` of each there and pass the ``brackets``, which saves the first one.  A rank
+    that no bracket holds is an error, never a NULL.
     """
     spark = df.sparkSession
     vals = df.select([_finite(c).alias(f"c{i}") for i, c in enumerate(columns)])
-    counts = vals.agg(*[F.count(c) for c in vals.columns]).first()
-
-    def around(n: int) -> list[float]:
-        """Lower and upper share of every wanted rank, a safe margin apart."""
-        margin = 2.0 / accuracy + 2.0 / n
-        return [min(1.0, max(0.0, p + side * margin)) for p in probs for side in (-1, 1)]
-
+    brackets = brackets or vals.agg(*[bracket(c, probs, accuracy) for c in vals.columns]).first()
+    counts = [b["n"] for b in brackets]
     filled = [i for i, n in enumerate(counts) if n]
-    sketched = vals.agg(*[F.percentile_approx(f"c{i}", around(counts[i]), accuracy) for i in filled]).first() \
-        if filled else []
+    # All values of a short column are inside its brackets.
+    sketched = [brackets[i]["bounds"] if counts[i] >= SHORT_COLUMN else [brackets[i]["lo"], brackets[i]["hi"]] * len(probs)
+                for i in filled]
     wanted = []                 # bracket, column, p, lower and upper bound, first rank, share of the next one
     for i, bounds in zip(filled, sketched):
         for k, p in enumerate(probs):

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from churnkit import sqlref as sq
 from churnkit.functions.aggregates import exact_mean
 from churnkit.functions.dates import parse_yyyymmdd
-from churnkit.functions.quantiles import exact_quantiles
+from churnkit.functions.quantiles import bracket, exact_quantiles
 from churnkit.operators.features import COMPLETE_CASE_FEATURES_SQL, USER_FEATURES_SQL
 from churnkit.operators.usage import plausible_days
 from churnkit.schemas import FEATURE_COLUMNS, FEATURE_TYPES, NON_NUMERIC_FEATURES, sql_type_name
@@ -227,8 +227,12 @@ def describe(df: DataFrame, columns: list[str]) -> DataFrame:
                  (exact_mean(c, integral=True) if integral else exact_mean(c)).alias(f"mean__{i}"),
                  F.stddev_samp(vals[c]).alias(f"std__{i}"),
                  F.min(vals[c]).alias(f"min__{i}"), F.max(vals[c]).alias(f"max__{i}")]
-    stats = _unpivot_row(df.agg(*aggs), columns, ["count", "mean", "std", "min", "max"])
-    q = exact_quantiles(df, columns, [0.25, 0.5, 0.75])
+    quarters = [0.25, 0.5, 0.75]
+    totals = df.agg(*aggs, *[bracket(c, quarters).alias(f"bracket__{i}") for i, c in enumerate(columns)])
+    found = totals.first()
+    kept = df.sparkSession.createDataFrame([found], totals.schema)
+    stats = _unpivot_row(kept, columns, ["count", "mean", "std", "min", "max"])
+    q = exact_quantiles(df, columns, quarters, brackets=[found[f"bracket__{i}"] for i in range(len(columns))])
     quart = q.groupBy("column_name").agg(*[
         F.max(F.when(F.col("p") == p, F.col("value"))).alias(name)
         for p, name in [(0.25, "q25"), (0.5, "q50"), (0.75, "q75")]])
@@ -322,14 +326,14 @@ def histogram(values: DataFrame, column: str, max_bins: int = 50) -> DataFrame:
     spark = values.sparkSession
     v = values.select(F.col(column).cast("double").alias("v")).where(
         F.col("v").isNotNull() & ~F.isnan("v"))
-    stats = v.agg(F.count("v").alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).first()
+    stats = v.agg(bracket("v", [0.25, 0.75]).alias("b")).first()["b"]
     n, lo, hi = stats["n"], stats["lo"], stats["hi"]
     if not n:
         return spark.createDataFrame([], "bin int, lower double, upper double, rows bigint, density double")
     if n < 2 or lo == hi:
         k = 1
     else:
-        q = {r["p"]: r["value"] for r in exact_quantiles(v, ["v"], [0.25, 0.75]).collect()}
+        q = {r["p"]: r["value"] for r in exact_quantiles(v, ["v"], [0.25, 0.75], brackets=[stats]).collect()}
         h = 2.0 * (q[0.75] - q[0.25]) * n ** (-1.0 / 3.0)
         k = min(max_bins, int(math.ceil((hi - lo) / h))) if h > 0 else min(max_bins, int(math.floor(math.sqrt(n))))
         k = max(k, 1)
