@@ -180,14 +180,25 @@ def _pairs(found: DataFrame) -> DataFrame:
     return found.select(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y")).distinct()
 
 
-def _shared(entries: DataFrame, what: str) -> DataFrame:
-    """Entries of the lists that hold more than one value of ``what``.
+def _size_class(percent: int) -> Column:
+    """Sets that can match are in the same class of sizes or in neighbouring ones."""
+    return F.floor(F.log(F.col("size")) / (math.log(100 / percent) + 0.001))
 
+
+def _shared(entries: DataFrame, what: str, percent: int) -> DataFrame:
+    """Entries of the lists in which sets with different values of ``what`` can match by size.
+
+    A list whose sets are all in classes of their own, none next to another, holds no match.
     The lists' names are stored first: if they are few, Spark sends them to the entries.
     """
-    several = entries.groupBy("shingle").agg(
-        F.min(F.xxhash64(what)).alias("lo"), F.max(F.xxhash64(what)).alias("hi")).where("lo < hi").select("shingle")
-    return entries.join(stored(several, "shared-shingles"), "shingle", "left_semi")
+    place = F.pmod(_size_class(percent), F.lit(64)).cast("int").alias("place")
+    lists = entries.select("shingle", F.xxhash64(what).alias("value"), place).groupBy("shingle").agg(
+        F.min("value").alias("lo"), F.max("value").alias("hi"), F.count(F.lit(1)).alias("n"),
+        F.bit_or(F.expr("shiftleft(1L, place)")).alias("classes"))
+    turned = F.shiftleft("classes", 1).bitwiseOR(F.shiftrightunsigned("classes", 63))
+    close = (F.col("n") > F.bit_count("classes")) | (F.col("classes").bitwiseAND(turned) != 0)
+    several = stored(lists.where((F.col("lo") < F.col("hi")) & close).select("shingle"), "shared-shingles")
+    return entries.join(several, "shingle", "left_semi")
 
 
 def pivot_pairs(lists: DataFrame, percent: int) -> DataFrame:
@@ -196,19 +207,19 @@ def pivot_pairs(lists: DataFrame, percent: int) -> DataFrame:
     A list has one pivot for each class of similar sizes: the set that has the list's
     shingle among its very rarest ones, so the least of its own.
     """
-    sized = lists.withColumn("class", F.floor(F.log(F.col("size")) / math.log(100 / percent)))
+    sized = lists.withColumn("class", _size_class(percent))
     pivots = sized.groupBy("shingle", "class").agg(F.min(F.struct("place", "size", "set_key", "reach")).alias("p"))
     return sized.join(pivots, ["shingle", "class"]).where(
         "set_key != p.set_key and size <= p.reach and p.size <= reach").select(
         F.col("p.set_key").alias("x"), F.col("set_key").alias("y")).distinct()
 
 
-def other_pairs(lists: DataFrame) -> DataFrame:
+def other_pairs(lists: DataFrame, percent: int) -> DataFrame:
     """All pairs ``x, y`` of different groups (``root``) that can still match.
 
     Blocks of one group and size are compared first, by the farthest reach in each.
     """
-    lists = _shared(lists, "root")
+    lists = _shared(lists, "root", percent)
     blocks = lists.groupBy("shingle", "root", "size").agg(F.max("reach").alias("reach"))
     a, b = (blocks.select("shingle", *[F.col(c).alias(f"{c}_{s}") for c in ("root", "size", "reach")]) for s in "ab")
     met = a.join(b, "shingle").where("root_a < root_b and size_a <= reach_b and size_b <= reach_a")
@@ -261,7 +272,7 @@ def bounded_by_pivots(pairs: DataFrame, answers: DataFrame) -> DataFrame:
 def linked_sets(docs: DataFrame, sets: DataFrame, totals: np.ndarray, percent: int) -> DataFrame:
     """``node, root`` for every shingle set that is linked with another one."""
     entries = stored(index_entries(docs, totals, percent), "shingle-index")
-    lists = stored(_shared(entries, "set_key").withColumn(
+    lists = stored(_shared(entries, "set_key", percent).withColumn(
         "reach", _reach(F.col("size"), F.col("place"), percent)), "shingle-lists")
     needed = _needed(F.col("size_x"), F.col("size_y"), percent)
 
@@ -272,7 +283,7 @@ def linked_sets(docs: DataFrame, sets: DataFrame, totals: np.ndarray, percent: i
 
     grouped = lists.join(groups.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn(
         "root", F.coalesce("root", "set_key"))
-    others = plausible(other_pairs(grouped).join(_pairs(answers), ["x", "y"], "left_anti"), sets, percent)
+    others = plausible(other_pairs(grouped, percent).join(_pairs(answers), ["x", "y"], "left_anti"), sets, percent)
     left = stored(bounded_by_pivots(stored(others, "other-pairs"), answers), "bounded-pairs")
     late = left.where(F.col("least") >= needed).select("x", "y")
     open_pairs = left.where((F.col("least") < needed) & (F.col("most") >= needed) | F.col("least").isNull())
