@@ -1,10 +1,12 @@
-"""Exact duplicates by a tree-merge of digest runs.
+"""Exact duplicates by a tree-merge of sorted digest runs.
 
 Every input partition forms a run: one record per distinct text, holding the best
 identifier and the number of copies.  Runs then meet in rounds, ``2 ** ROUND_BITS``
-neighbours at a time, and each merge keeps one record per text.  A text that fills
-a third of the table therefore reaches any one task as at most that many records,
-and the number of rounds is logarithmic in the number of partitions.
+neighbours at a time.  A merge reads its runs in the order of their digests and keeps the
+best record of each text.  It is split by digest range, so tasks share even the last merge,
+in which all runs have become one.  A text that fills a third of the table reaches any one
+task as at most ``2 ** ROUND_BITS`` records, and the number of rounds is logarithmic in the
+number of partitions.
 
 Only DataFrame functions are used; texts themselves never leave their partition.
 """
@@ -13,12 +15,13 @@ from __future__ import annotations
 
 import string
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnkit.llm.common import read_table, stored
 
 ROUND_BITS = 4          # sixteen runs meet in each merge
+RANGE_BYTES = 2         # digests with the same first bytes are merged together
 TEXT_KEY = ["digest", "n_bytes", "check"]
 
 
@@ -46,18 +49,24 @@ def merge_runs(digests: DataFrame, keep: str = "smallest") -> DataFrame:
     """One record per distinct text: its key, ``keep_id`` and ``group_size``.
 
     ``digests`` holds the text key, ``doc_id`` and ``run``, the number of the
-    partition that made the record.
+    partition that made the record.  ``keep_id`` is NULL only if no copy has an id.
     """
     best = {"smallest": F.min, "largest": F.max}[keep]
+    best_first = {"smallest": F.asc_nulls_last, "largest": F.desc_nulls_last}[keep]
     last_run = digests.agg(F.max("run")).first()[0] or 0
-    merged = digests.select("run", *TEXT_KEY, F.col("doc_id").alias("keep_id"),
-                            F.lit(1).cast("long").alias("group_size"))
-    while True:
+    place = ["run", "range"]
+    # Copies within a partition become one record before anything moves.
+    runs = digests.withColumn("range", F.substring("digest", 1, RANGE_BYTES)).groupBy(*place, *TEXT_KEY).agg(
+        best("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+    in_order = Window.partitionBy(*place, *TEXT_KEY).orderBy(best_first("keep_id"))
+    copies = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    while last_run:
         last_run >>= ROUND_BITS
-        merged = (merged.groupBy(F.shiftright("run", ROUND_BITS).alias("run"), *TEXT_KEY)
-                  .agg(best("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size")))
-        if last_run == 0:
-            return merged.drop("run")
+        met = runs.withColumn("run", F.shiftright("run", ROUND_BITS)).repartition(*place)
+        runs = (met.select(*place, *TEXT_KEY, "keep_id", F.sum("group_size").over(copies).alias("group_size"),
+                           F.row_number().over(in_order).alias("nth"))
+                .where("nth = 1").drop("nth"))
+    return runs.drop(*place)
 
 
 def mark_copies(docs: DataFrame, keep: str = "smallest") -> DataFrame:
@@ -84,15 +93,12 @@ def drop_copies(docs: DataFrame, keep: str = "smallest") -> DataFrame:
     The row that stays is chosen as in :func:`mark_copies`; of repeated rows with
     the same id and text, one stays.
     """
-    no_id = F.lit(-2 ** 63)
-    row = docs.select(F.struct(*[F.col(f"`{n}`") for n in docs.columns]).alias("row"),
-                      F.coalesce("doc_id", no_id).alias("keep_id"), *text_key(F.col("text")))
-    digests = stored(row.select(F.col("keep_id").alias("doc_id"), *TEXT_KEY,
-                                F.spark_partition_id().alias("run")), "digests")
-    keepers = stored(merge_runs(digests, keep).select("keep_id", *TEXT_KEY), "distinct-texts")
-    key = ["keep_id", *TEXT_KEY]
-    once = row.join(keepers, key, "left_semi").groupBy(*key).agg(F.first("row").alias("row"))
-    return once.select("row.*")
+    rows = docs.select(F.struct(*[F.col(f"`{n}`") for n in docs.columns]).alias("row"), "doc_id", *text_key(F.col("text")))
+    digests = stored(rows.select("doc_id", *TEXT_KEY, F.spark_partition_id().alias("run")), "digests")
+    kept = stored(merge_runs(digests, keep).select("keep_id", *[F.col(c).alias(f"kept_{c}") for c in TEXT_KEY]), "distinct-texts")
+    same = [F.col(c) == F.col(f"kept_{c}") for c in TEXT_KEY]
+    stay = rows.join(kept, [F.col("doc_id").eqNullSafe(F.col("keep_id")), *same], "left_semi")
+    return stay.groupBy("doc_id", *TEXT_KEY).agg(F.first("row").alias("row")).select("row.*")
 
 
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

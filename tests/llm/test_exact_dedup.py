@@ -37,6 +37,15 @@ def test_one_row_of_each_text_stays_with_all_columns(documents):
     assert sorted(r.doc_id for r in kept.collect()) == [4, 5, 6, 7, 9]
 
 
+def test_rows_without_an_id_stay_only_among_themselves(spark, documents):
+    docs = documents([(None, "a"), (4, "A"), (9, "a"), (None, "b"), (None, "B")])
+    for keep, best in (("smallest", 4), ("largest", 9)):
+        named = {r.keep_id for r in mark_copies(docs, keep).collect()}
+        kept = drop_copies(docs, keep).collect()
+        assert named == {best, None} == {r.doc_id for r in kept}
+        assert len(kept) == 2
+
+
 def test_only_ascii_letters_fold(documents):
     kelvin_sign = "\u212a"
     row = documents([(1, f"ÀZa{kelvin_sign}")]).select(fold_ascii_case(F.col("text"))).first()
