@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnkit.llm.common import read_table, stored
+from churnkit.llm.language_codes import LANGUAGE_NAMES
 
 UNKNOWN = "und"
 TRAINING_ROWS = 4_000           # texts that the text model learns each language from, at most about
@@ -36,20 +37,41 @@ SLOTS = 1 << 16                 # hashed trigrams
 EVIDENCE = 0.3                  # trigrams overlap: each counts for about a third
 PRIOR_WEIGHT = 10.0             # documents that the next wider group counts for in a prior
 
-HIDDEN = re.compile(r"(?is)<(script|style|noscript|template)\b.*?</\1\s*>|<!--.*?-->")
+HIDDEN = re.compile(r"(?i)<(?:(script|style|noscript|template)\b|!--)")
+HIDDEN_ENDS = {name: re.compile(rf"(?i)</{name}\s*>") for name in ("script", "style", "noscript", "template")} | {
+    "": re.compile("-->")}
 TAG = re.compile(r"<[^>]*>")
-DECLARED = re.compile(r"""(?is)<html\b[^>]*?\blang\s*=\s*["']?\s*([a-z]{2,3})\b""")
+DECLARED = r"""(?i)<html\b[^<>]*?\blang\s*=\s*["']?\s*([a-z]{2,3})\b"""
+DECLARATION = re.compile(DECLARED)
 
 
 def visible_text(page: str | None) -> str:
-    """The text of an HTML page without markup, scripts and styles."""
-    return html.unescape(TAG.sub(" ", HIDDEN.sub(" ", page or "")))
+    """The text of an HTML page without markup, scripts, styles and comments.
+
+    Of an element that is never closed only the tag goes.  Every part of the page is read a
+    fixed number of times, however many tags are left open.
+    """
+    page = page or ""
+    shown, at, never_closed = [], 0, set()
+    for tag in HIDDEN.finditer(page):
+        name = (tag.group(1) or "").lower()
+        if tag.start() < at or name in never_closed:
+            continue
+        end = HIDDEN_ENDS[name].search(page, tag.end())
+        if end is None:
+            never_closed.add(name)
+        else:
+            shown.append(page[at:tag.start()])
+            at = end.end()
+    text = " ".join([*shown, page[at:]])
+    last = text.rfind(">") + 1
+    return html.unescape(TAG.sub(" ", text[:last]) + text[last:])
 
 
 def declared_language(page: str | None) -> str | None:
-    """The primary language that the page's ``html`` element declares, lower-cased."""
-    found = DECLARED.search(page or "")
-    return found.group(1).lower() if found else None
+    """The language that the page's ``html`` element declares; None if the code isn't assigned."""
+    found = DECLARATION.search(page or "")
+    return LANGUAGE_NAMES.get(found.group(1).lower()) if found else None
 
 
 def trigrams(text: str) -> np.ndarray:
@@ -82,11 +104,13 @@ class TextModel:
         return (total - total.max()).tolist()
 
 
-def fit_text_model(texts: DataFrame, rows: int = TRAINING_ROWS) -> TextModel:
+def fit_text_model(texts: DataFrame, rows: int = TRAINING_ROWS,
+                   shown: Callable[[str | None], str] = lambda text: text or "") -> TextModel:
     """Learn every language that ``texts`` (``id``, ``text``, ``declared``) declare.
 
     A language declared by more than ``rows`` rows is learnt from about so many, chosen by a
-    hash of the id; rarer ones are learnt from all of theirs.
+    hash of the id; rarer ones are learnt from all of theirs.  ``shown`` takes the readable part
+    of a text.
     """
     declared = texts.where(F.col("declared") != UNKNOWN)
     place = F.xxhash64("id") / F.lit(2.0 ** 64) + 0.5       # from 0 to 1
@@ -103,7 +127,7 @@ def fit_text_model(texts: DataFrame, rows: int = TRAINING_ROWS) -> TextModel:
                     yield from _counts(sums)
                     sums = {}
                 own = sums.setdefault(language, np.zeros(SLOTS, np.int64))
-                own += np.bincount(trigrams(text or ""), minlength=SLOTS)
+                own += np.bincount(trigrams(shown(text)), minlength=SLOTS)
         yield from _counts(sums)
 
     counts = (sample.select("text", "declared").mapInArrow(count, "language string, slot long, n long")
@@ -200,27 +224,22 @@ def page_languages(pages: DataFrame) -> DataFrame:
     """``page_id, language, confidence`` for every row of ``pages`` (``url``, ``html``).
 
     Pages whose visible text has no letters get ``und`` with confidence 0, and so does
-    every page if none declares a language.  A NULL or unreadable address only takes
+    every page if none declares a language.  Only assigned language codes count as declared,
+    and the two- and three-letter codes of a language are one.  A NULL or unreadable address only takes
     the host and the suffix out of the evidence.  Other columns are ignored.
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][\w+.-]*://(?:[^/@?#]*@)?([^/:?#]+)", 1))
+    names = F.create_map(*[F.lit(code) for pair in LANGUAGE_NAMES.items() for code in pair])
     rows = pages.select(F.col("page_id").alias("id"), F.col("html").alias("text"),
                         F.nullif(host, F.lit("")).alias("host"))
     rows = rows.select("*", F.substring_index("host", ".", -2).alias("domain"),
                        F.substring_index("host", ".", -1).alias("suffix"),
-                       F.lower(F.nullif(F.regexp_extract("text", r"""(?i)<html\b[^>]*?\blang\s*=\s*["']?\s*([a-z]{2,3})\b""", 1),
-                                        F.lit(""))).alias("declared"))
-    model = fit_text_model(rows.select("id", _shown("text").alias("text"), "declared"))
+                       F.try_element_at(names, F.lower(F.regexp_extract("text", DECLARED, 1))).alias("declared"))
+    model = fit_text_model(rows.select("id", "text", "declared"), shown=visible_text)
     found = fuse(_evidence(rows, model, markup=True, label="page-evidence"), model.languages)
     return found.withColumnRenamed("id", "page_id").drop("letters")
 
 
-def _shown(column: str) -> Column:
-    """Visible text of an HTML column, for the few sampled pages that teach the model."""
-    hidden = F.regexp_replace(column, r"(?is)<(script|style|noscript|template)\b.*?</\1\s*>|<!--.*?-->", " ")
-    return F.regexp_replace(hidden, r"<[^>]*>", " ")
-
-
 def document_languages(docs: DataFrame) -> DataFrame:
     """``doc_id, language, confidence`` for every row of ``docs``.
 

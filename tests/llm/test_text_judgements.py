@@ -1,5 +1,9 @@
+import html
 import random
+import re
+import time
 
+from churnkit.llm.language_codes import LANGUAGE_NAMES
 from churnkit.llm.language_id import (
     declared_language, document_languages, fit_text_model, keep_known_languages, page_languages, visible_text,
 )
@@ -79,6 +83,23 @@ def test_page_text_and_declaration():
     assert declared_language(None) is None and visible_text(None) == ""
 
 
+def test_only_assigned_codes_are_declarations():
+    codes = {"DE": "de", "deu": "de", "ger": "de", "iw": "he", "ceb": "ceb", "xx": None, "qqq": None}
+    assert {code: declared_language(f'<html lang="{code}">') for code in codes} == codes
+
+
+def test_hidden_parts_go_and_open_tags_cost_little():
+    hidden = re.compile(r"(?is)<(script|style|noscript|template)\b.*?</\1\s*>|<!--.*?-->")
+    rng = random.Random(7)
+    parts = ["<script>", "</script>", "<STYLE a=1>", "</style >", "<!--", "-->", "<p>", "word", " ", "<", ">", "<scripts>", "&amp;"]
+    for _ in range(2000):
+        page = "".join(rng.choices(parts, k=12))
+        assert visible_text(page) == html.unescape(re.sub("<[^>]*>", " ", hidden.sub(" ", page))), page
+    started = time.process_time()
+    visible_text("<script>a < b " * 200_000 + "<" * 200_000)
+    assert time.process_time() - started < 5        # minutes if each tag were searched for alone
+
+
 def pages(spark):
     rows = []
     for k in range(240):
@@ -118,12 +139,12 @@ def test_documents_stay_if_none_declares_a_language(documents):
 
 
 def test_every_declared_language_can_be_told(spark):
-    # Made-up languages, each with words of its own; the last one has only two pages.
+    # Made-up words for sixty languages, each with its own; the last one has only two pages.
     rows, spoken = [], {}
     for n in range(60):
         rng = random.Random(n)
         words = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(30)]
-        name = f"{'abcdef'[n // 10]}{'qrstuvwxyz'[n % 10]}"
+        name = sorted(set(LANGUAGE_NAMES.values()))[n]
         for _ in range(2 if n == 59 else 6):
             spoken[len(rows)] = name
             rows.append((len(rows), "http://host.example.com/", f'<html lang="{name}"><p>{" ".join(rng.choices(words, k=60))}</p>'))
@@ -131,6 +152,16 @@ def test_every_declared_language_can_be_told(spark):
     assert {r.page_id: r.language for r in found} == spoken
 
 
+def test_codes_that_are_no_language_change_nothing(spark):
+    # Made-up declarations, a different one on every page, beside the real ones.
+    junk = [(5000 + k, "http://host1.example.de/", f'<html lang="{code}"><p>{prose("de", 40, k)}</p></html>')
+            for k, code in enumerate(f"q{a}{b}" for a in "abcdefgh" for b in "xyz")]
+    given = pages(spark)
+    found = page_languages(given.union(spark.createDataFrame(junk, given.schema))).collect()
+    assert {r.language for r in found if r.page_id >= 5000} == {"de"}
+    assert {r.language for r in found} == {"en", "de", "fr", "und"}
+
+
 def test_rare_languages_are_learnt(spark):
     rows = [(k, prose("en", 20, k), "en") for k in range(400)] + [(1000, prose("fr", 20, 1), "fr"), (1001, "und so", "und")]
     texts = spark.createDataFrame(rows, "id long, text string, declared string")
