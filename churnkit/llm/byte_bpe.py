@@ -2,17 +2,19 @@
 
 A text is halved until its parts are short, the parts are encoded, and neighbours are
 joined up the tree.  Where two halves meet, a window of text round the seam is encoded
-again.  The window grows until both its ends lie where a change from visible text to
-white space begins a new split match whatever surrounds it.  Encoding is a homomorphism
-at such places, so the tokens outside the window can't change any more: joining is
-associative, and no step but the last needs more than a window of context.
+again.  The window grows until both its ends lie where a change between letters, numbers,
+other signs and white space begins a new split match whatever surrounds it.  Encoding is a
+homomorphism at such places, so the tokens outside the window can't change any more:
+joining is associative, and no step but the last needs more than a window of context.
 Decoding concatenates token bytes up the same tree.
 """
 
 from __future__ import annotations
 
 import base64
+import unicodedata
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +28,29 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 PART = 1024             # characters that are encoded without halving
 WINDOW = 32             # characters on each side of a seam, at first
 NO_IDS = np.zeros(0, np.uint32)
+# Python counts these as white space, the split pattern does not.
+SEPARATORS = "\x1c\x1d\x1e\x1f"
+
+
+@lru_cache(maxsize=1 << 16)
+def kind(char: str) -> str | None:
+    """``L`` (letter), ``N`` (number), ``S`` (white space) or ``O`` (other), as the split pattern has it.
+
+    None where versions of Unicode may disagree: unassigned characters and those past U+FFFF.
+    """
+    category = unicodedata.category(char)
+    if char > "\uffff" or category == "Cn" or char in SEPARATORS:
+        return None
+    return "S" if char.isspace() else category[0] if category[0] in "LN" else "O"
+
+
+def always_splits(before: str, char: str) -> bool:
+    """Whether a split match begins between two characters whatever surrounds them.
+
+    White space may belong to what follows it, and an apostrophe to the letters after it.
+    """
+    first, second = kind(before), kind(char)
+    return None not in (first, second) and first not in ("S", second) and not (before == "'" and second == "L")
 
 
 def read_ranks(ranks_file: bytes) -> dict[bytes, int]:
@@ -66,7 +91,7 @@ class TreeCodec:
         return left
 
     def _stable(self, text: str, start: int, end: int, way: int) -> int:
-        """The place nearest to the seam where white space follows visible text.
+        """The place nearest to the seam where a new split match always begins.
 
         The seam is at ``end`` when looking back (``way`` -1), else at ``start``.  If a
         half has no such place, its outer end is one: nothing lies beyond it yet.
@@ -74,10 +99,10 @@ class TreeCodec:
         size = self.window
         while size < end - start:
             part = text[end - size:end] if way < 0 else text[start:start + size]
-            places = [k for k in range(1, size) if part[k].isspace() and not part[k - 1].isspace()
-                      and part[k - 1] not in SEPARATORS and part[k] not in SEPARATORS]
-            if places:
-                return end - size + places[-1] if way < 0 else start + places[0]
+            nearest_first = range(size - 1, 0, -1) if way < 0 else range(1, size)
+            place = next((k for k in nearest_first if always_splits(part[k - 1], part[k])), None)
+            if place is not None:
+                return end - size + place if way < 0 else start + place
             size *= 4
         return start if way < 0 else end
 
@@ -89,10 +114,6 @@ class TreeCodec:
         return self.decode(ids[:middle]) + self.decode(ids[middle:])
 
 
-# Python counts these as white space, the split pattern does not.
-SEPARATORS = "\x1c\x1d\x1e\x1f"
-
-
 def encode_documents(docs: DataFrame, ranks_file: bytes) -> DataFrame:
     """``doc_id, n_tokens, ids`` for every row of ``docs``.
 

@@ -34,6 +34,17 @@ def test_tree_encoding_equals_encoding_at_once(rank_file):
         assert codec.decode(ids) == text.encode()
 
 
+def test_windows_stay_short_without_white_space(rank_file):
+    # Made-up Chinese text: punctuation is all that parts it.
+    codec = TreeCodec(read_ranks(rank_file))
+    rng = random.Random(5)
+    text = "".join("".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(rng.randrange(3, 20))) + rng.choice("，。！") for _ in range(3000))
+    plain, read = codec._short, []
+    codec._short = lambda part: read.append(len(part)) or plain(part)
+    assert codec.encode(text).tolist() == plain(text)
+    assert sum(read) < 2 * len(text)
+
+
 def test_documents_survive_the_round_trip(documents, rank_file):
     encoded = encode_documents(documents(ODD_ROWS), rank_file)
     rows = decode_documents(encoded, rank_file).collect()
