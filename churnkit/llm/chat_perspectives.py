@@ -27,6 +27,11 @@ def _plain(text: Column) -> Column:
     return text
 
 
+def _plain_name(speaker: Column) -> Column:
+    """A speaker's name that can't end its line or be mistaken for markup."""
+    return F.regexp_replace(_plain(speaker), r"[\n\x0B\f\r\x85\u2028\u2029]+", " ")
+
+
 def rotate_perspectives(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
     """One row for each dialogue, participant and part.
 
@@ -39,7 +44,8 @@ def rotate_perspectives(turns: DataFrame, part_turns: int = PART_TURNS) -> DataF
     System turns stay system messages and are nobody's perspective; a dialogue with no
     other turns gives no row.  A participant without a turn in some part still gets that
     part, with nothing to learn.  NULL speakers are one participant, called ``unknown``;
-    NULL texts are empty.  Turns with equal numbers follow each other by speaker and
+    NULL texts are empty.  Turn markers within texts and names are made harmless, and a name
+    stays on one line.  Turns with equal numbers follow each other by speaker and
     text, and exact repeats of a turn count once.  A turn without a number has no place
     among the others, so it is a part of its own with a negative part number.  A turn
     without a dialogue's id is a dialogue of its own.
@@ -65,7 +71,7 @@ def _render(turns: str, perspective: str) -> list[Column]:
     def message(t: Column) -> Column:
         speaker, own = t["speaker"], t["speaker"] == me
         role = F.when(own, "assistant").when(speaker == SYSTEM, SYSTEM).otherwise("user")
-        return F.struct(role.alias("role"), F.when(role == "user", speaker).alias("name"),
+        return F.struct(role.alias("role"), F.when(role == "user", _plain_name(speaker)).alias("name"),
                         t["text"].alias("content"), own.alias("learnt"))
 
     def head(m: Column) -> Column:
