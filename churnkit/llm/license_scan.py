@@ -2,17 +2,18 @@
 
 Candidate windows are the words round those that licences are spoken of with.  Each window
 is compressed twice for every known notice: with the notice as the compressor's dictionary,
-and with ordinary prose of the same length.  The difference only ranks the notices; all of
-them are then confirmed by their exact wording: every word of the notice has to be there in
+and with ordinary prose of the same length.  The difference ranks the notices, which are then
+confirmed in that order by their exact wording: every word of the notice has to be there in
 order, apart from a bounded number of differences, and none of its names and numbers may
-differ.
+differ.  A window is done when exact notices hold all words that made it a candidate: what
+ranks lower could only match in the same places, and less closely.
 """
 
 from __future__ import annotations
 
 import re
 from array import array
-from bisect import bisect, bisect_right
+from bisect import bisect, bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 from difflib import SequenceMatcher
@@ -25,35 +26,56 @@ from pyspark.sql import functions as F
 from churnkit.llm.common import read_table
 
 # Notices as documents carry them, by SPDX identifier.
-NOTICES = {
+COMMON_NOTICES = {
     "MIT": ["Released under the MIT License.", "Licensed under the MIT License.",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software "
             "and associated documentation files"],
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0."],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3.",
-                "under the terms of the GNU General Public License as published by the Free Software "
-                "Foundation, either version 3 of the License"],
-    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2.",
-                "under the terms of the GNU General Public License as published by the Free Software "
-                "Foundation, either version 2 of the License"],
-    "LGPL-3.0": ["This work is licensed under the GNU Lesser General Public License, version 3."],
-    "AGPL-3.0": ["This work is licensed under the GNU Affero General Public License, version 3."],
+    "ISC": ["Licensed under the ISC License.",
+            "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee "
+            "is hereby granted"],
+    "Apache-2.0": ["Licensed under the Apache License, Version 2.0.", "Licensed under the Apache License 2.0."],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
     "BSD-3-Clause": ["Licensed under the 3-Clause BSD License.",
                      "Redistribution and use in source and binary forms, with or without modification, "
                      "are permitted provided that the following conditions are met"],
     "BSD-2-Clause": ["Licensed under the 2-Clause BSD License."],
     "CC0-1.0": ["Released under CC0 1.0.", "dedicated to the public domain under CC0 1.0 Universal"],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0.",
-                  "This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0.",
-                     "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.",
-                     "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
-    "CC-BY-ND-4.0": ["Licensed under CC BY-ND 4.0."],
 }
+# GNU licences: short name, full name and versions.
+GNU = [("GPL", "General Public License", "23"), ("LGPL", "Lesser General Public License", "3"),
+       ("AGPL", "Affero General Public License", "3")]
+# Creative Commons licences: short and full name; and their versions with the word that follows.
+CREATIVE_COMMONS = {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial",
+    "BY-ND": "Attribution-NoDerivatives", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+CREATIVE_COMMONS_VERSIONS = {"2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
+
+
+def known_notices() -> dict[str, list[str]]:
+    """The wordings of every known licence by SPDX identifier, its SPDX tag among them."""
+    notices = {name: [*wordings, f"SPDX-License-Identifier: {name}"] for name, wordings in COMMON_NOTICES.items()}
+    for short, full, versions in GNU:
+        for v in versions:
+            name = f"{short}-{v}.0"
+            notices[name] = [
+                f"This work is licensed under the GNU {full}, version {v}.",
+                f"under the terms of the GNU {full} as published by the Free Software Foundation, "
+                f"either version {v} of the License",
+                f"Licensed under the GNU {short}v{v}.", f"Licensed under the {short}v{v}.",
+                *[f"SPDX-License-Identifier: {name}{end}" for end in ("", "-only", "-or-later")]]
+    for short, full in CREATIVE_COMMONS.items():
+        for v, kind in CREATIVE_COMMONS_VERSIONS.items():
+            name = f"CC-{short}-{v}"
+            notices[name] = [f"Licensed under CC {short} {v}.", f"SPDX-License-Identifier: {name}",
+                             f"This work is licensed under a Creative Commons {full} {v} {kind} License."]
+    return notices
+
+
+NOTICES = known_notices()
 # Lines may break within a cue, and comment signs may start the next line.
-CUE = re.compile(r"(?i)licen[sc]e|permission\W+is\W+hereby|redistribution\W+and\W+use|under\W+cc0|public\W+domain")
+CUE = re.compile(r"(?i)licen[sc]e|permission\W+(?:is\W+hereby|to\W+use)|redistribution\W+and\W+use|under\W+cc0|public\W+domain")
 AROUND = 50                 # words on each side of a cue, or as many as the longest notice has
 # What a dictionary of ordinary words saves says nothing about licences.
 PROSE = ("when the weather is fine we walk along the river to the old mill, have some bread and tea "
@@ -61,7 +83,11 @@ PROSE = ("when the weather is fine we walk along the river to the old mill, have
 LEVEL = 3
 # Words that may be missing or changed without changing the licence.
 SMALL_WORDS = set("a an the this work is are was under and or by to of in as licensed released license licence terms "
-                  "with international form".split())
+                  "with international unported generic form".split())
+NEGATIONS = {"not", "never", "no", "nor", "neither"}
+# A negation that ends at most one word before a notice, in the same sentence.
+NEGATED = re.compile(r"(?i)(?:\b(?:not|never|nor|neither|no\W+longer)|n['’]t)(?:[^\w.!?;:]+\w+)?[^\w.!?;:]+$")
+NEGATION_REACH = 40         # characters before a notice that are searched for one
 WORD = re.compile(r"\w+(?:[.-]\w+)*")
 
 
@@ -89,7 +115,10 @@ class NoticeScanner:
         self.around = max([AROUND, *(len(wording) for _, wording, _, _ in self.templates)])
 
     def scan(self, text: str | None) -> list[Finding]:
-        """Every notice in ``text``, in order; NULL and empty texts hold none."""
+        """Every notice in ``text``, in order; NULL and empty texts hold none.
+
+        A notice holds one of the cues, and isn't negated ("not released under ...").
+        """
         cues = [cue.start() for cue in CUE.finditer(text or "")]
         if not cues:
             return []
@@ -101,10 +130,18 @@ class NoticeScanner:
             low = max(0, first - self.around)
             words = [(text[a:b].lower(), a, b) for a, b in zip(starts[low:last + self.around], ends[low:last + self.around])]
             inside = range(first - low, min(last - low, len(words)))
-            for saved, k in self._ranked(" ".join(words[k][0] for k in inside)):
+            low_cue, high_cue = bisect_left(cues, words[inside[0]][1]), bisect_left(cues, words[inside[-1]][2])
+            unexplained = set(cues[low_cue:high_cue])
+            for saved, _, k in self._ranked(" ".join(words[k][0] for k in inside)):
+                if not unexplained:
+                    break
                 name, wording, _, _ = self.templates[k]
-                confirmed += [(differs, -saved, -len(wording), a, b, name)
-                              for a, b, differs in wording_matches(wording, words, inside)]
+                for a, b, differs in wording_matches(wording, words, inside):
+                    held = cues[bisect_left(cues, a):bisect_left(cues, b)]
+                    if held and not NEGATED.search(text[max(0, a - NEGATION_REACH):a]):
+                        confirmed.append((differs, -saved, -len(wording), a, b, name))
+                        if not differs:
+                            unexplained.difference_update(held)
         # Of wordings that overlap the closest stays.
         found: list[tuple] = []
         for differs, saved, _, a, b, name in sorted(confirmed):
@@ -113,15 +150,15 @@ class NoticeScanner:
                 found.insert(at, (a, b, name, -saved, differs))
         return [Finding(name, a, b, saved, differs) for a, b, name, saved, differs in found]
 
-    def _ranked(self, window: str) -> list[tuple[int, int]]:
-        """Bytes saved and number of every template, the one that saves most first.
+    def _ranked(self, window: str) -> list[tuple[int, int, int]]:
+        """Bytes saved, words and number of every template, the one that saves most first.
 
         Windows and templates are compared as lower-case words, as their wording is.
         """
         data = window.encode("utf-8", "surrogatepass")
         neutral = {size: len(prose.compress(data)) for size, prose in self.neutral.items()}
-        return sorted(((neutral[size] - len(with_notice.compress(data)), k)
-                       for k, (_, _, size, with_notice) in enumerate(self.templates)), reverse=True)
+        return sorted(((neutral[size] - len(with_notice.compress(data)), len(wording), k)
+                       for k, (_, wording, size, with_notice) in enumerate(self.templates)), reverse=True)
 
 
 def _compressor(known: bytes) -> zstandard.ZstdCompressor:
@@ -162,7 +199,7 @@ def wording_matches(wording: list[str], words: list[tuple[str, int, int]], insid
         changes = [(wording[a:b], own[c:d]) for tag, a, b, c, d in
                    SequenceMatcher(None, wording, own, autojunk=False).get_opcodes() if tag != "equal"]
         differs = sum(max(len(x), len(y)) for x, y in changes)
-        if differs <= allowed and all(w in SMALL_WORDS for x, y in changes for w in x):
+        if differs <= allowed and all(SMALL_WORDS.issuperset(x) and NEGATIONS.isdisjoint(y) for x, y in changes):
             found.append((words[first][1], words[first + len(own) - 1][2], differs))
     return found
 

@@ -7,7 +7,9 @@ from churnkit.llm.language_codes import LANGUAGE_NAMES
 from churnkit.llm.language_id import (
     declared_language, document_languages, fit_text_model, keep_known_languages, page_languages, visible_text,
 )
-from churnkit.llm.license_scan import NOTICES, NoticeScanner, scan_licenses
+from churnkit.llm.license_scan import (
+    CUE, NEGATED, NOTICES, WORD, NoticeScanner, scan_licenses, wording_matches,
+)
 from churnkit.llm.toxicity import INSULTS, Lexicon, drop_toxic, is_held_out, toxicity_scores
 
 # Invented prose: a few common words of each language.
@@ -229,3 +231,46 @@ def test_notices_in_comments_may_break_anywhere():
         for wording in wordings:
             text = f"{prose('en', 60, 1)}\n * " + "\n * ".join(wording.split()) + f"\n{prose('en', 60, 2)}"
             assert [(f.license, f.differences) for f in scanner.scan(text)] == [(name, 0)], wording
+
+
+def test_tags_versions_and_negations():
+    scanner = NoticeScanner(NOTICES)
+    expected = {
+        "// SPDX-License-Identifier: MIT": ["MIT"], "SPDX-License-Identifier: GPL-2.0-or-later": ["GPL-2.0"],
+        "Licensed under CC BY-SA 3.0.": ["CC-BY-SA-3.0"], "Text is licensed under CC BY-NC-SA 4.0": ["CC-BY-NC-SA-4.0"],
+        "Licensed under the ISC license": ["ISC"], "It is licensed under the GNU GPLv3.": ["GPL-3.0"],
+        "This is not released under the MIT License.": [], "It isn't yet licensed under the MIT License.": [],
+        "This work is not licensed under the GNU General Public License, version 3.": [],
+        "Sell it? Do not. Released under the MIT License.": ["MIT"],
+    }
+    assert {text: [f.license for f in scanner.scan(text)] for text in expected} == expected
+
+
+def every_wording_everywhere(text):
+    """All notices of a text by trying every wording at every word, the closest first."""
+    words = [(m.group().lower(), *m.span()) for m in WORD.finditer(text)]
+    found = []
+    for differs, _, a, b, name in sorted(
+            (differs, -len(wording), a, b, name) for name, texts in NOTICES.items()
+            for wording in ([w.lower() for w in WORD.findall(t)] for t in texts)
+            for a, b, differs in wording_matches(wording, words, range(len(words)))
+            if any(a <= cue.start() < b for cue in CUE.finditer(text)) and not NEGATED.search(text[max(0, a - 40):a])):
+        if all(b <= c or d <= a for c, d, _, _ in found):
+            found.append((a, b, name, differs))
+    return sorted(found)
+
+
+def test_ranking_loses_no_notice():
+    # Made-up texts of notices, some with a small word lost or added, among talk of licences.
+    scanner, rng = NoticeScanner(NOTICES), random.Random(11)
+    wordings = [w for texts in NOTICES.values() for w in texts]
+    for seed in range(150):
+        parts = []
+        for k in range(rng.randrange(1, 7)):
+            words = rng.choice(wordings).split()
+            if rng.random() < 0.4:
+                at = rng.randrange(len(words))
+                words[at:at + rng.randrange(2)] = [rng.choice(["the", "not", "really"])]
+            parts += [" ".join(words), rng.choice(["", "a license of some kind", prose("en", rng.randrange(80), seed + k)])]
+        text = "\n".join(parts)
+        assert [(f.start, f.end, f.license, f.differences) for f in scanner.scan(text)] == every_wording_everywhere(text), text
