@@ -3,7 +3,7 @@
     python -m churnkit <module>.<job> <tables_folder> <output_folder> [--master local[8]]
 
 ``<module>`` is one of the job modules in ``churnkit.plans`` (feature_jobs,
-label_jobs, profile_jobs, model_jobs, build_jobs, stream_jobs, cohort_jobs), for example
+label_jobs, profile_jobs, model_jobs, build_jobs, stream_jobs, cohort_jobs, campaign_jobs), for example
 ``python -m churnkit feature_jobs.user_features /data/churn /data/out/features``.
 The result is written as Parquet to the output folder, which must not exist yet.
 """
@@ -15,7 +15,8 @@ import importlib
 
 from churnkit.session import build_session
 
-MODULES = ["feature_jobs", "label_jobs", "profile_jobs", "model_jobs", "build_jobs", "stream_jobs", "cohort_jobs"]
+MODULES = ["feature_jobs", "label_jobs", "profile_jobs", "model_jobs", "build_jobs", "stream_jobs", "cohort_jobs",
+           "campaign_jobs"]
 
 
 def main(argv: list[str] | None = None) -> None:

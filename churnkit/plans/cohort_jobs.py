@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnkit.ml import evaluation, models
-from churnkit.operators import cohorts, drift, labelling, spells
+from churnkit.operators import cancellations, cohorts, drift, labelling, listening, retention, spells
 from churnkit.operators.features import complete_cases
 from churnkit.plans.feature_jobs import saved
 from churnkit.session import checkpointed
@@ -17,6 +17,31 @@ def membership_spells(spark: SparkSession, base_dir: str) -> DataFrame:
     return spells.membership_spells(read_input(spark, base_dir, "transactions"))
 
 
+def member_movements_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Members at the start of every month, those who joined, came back or left, and at its end."""
+    return retention.member_movements(membership_spells(spark, base_dir))
+
+
+def retention_by_start_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The share of each month's new users who are members one, two and more months later."""
+    return retention.retention(membership_spells(spark, base_dir))
+
+
+def cancellation_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What became of every cancellation, and of the plan that the user had."""
+    return cancellations.cancellation_outcomes(read_input(spark, base_dir, "transactions"))
+
+
+def daily_listening_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merge both log tables into one row per user and day, and save the history.
+
+    Rows that can't be used are saved with their reasons as ``listening_history_rejects``.
+    """
+    logs = {name: read_input(spark, base_dir, name) for name in ("user_logs", "user_logs_history")}
+    saved(spark, "listening_history_rejects", base_dir, listening.rejected_rows(**logs))
+    return saved(spark, "listening_history", base_dir, listening.daily_history(*logs.values()))
+
+
 def cohort_training_set(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build and save the training table of the February and March 2017 cohorts."""
     return saved(spark, "cohort_training_set", base_dir, cohorts.cohort_training_set(
