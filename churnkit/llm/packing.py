@@ -101,10 +101,11 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """``pieces`` with the ``sequence_id`` and ``offset`` of each one.
 
     ``pieces`` has ``doc_id``, ``start`` and ``length`` (1 to ``capacity``); any other
-    columns are passed on.  Offsets within a sequence leave no gaps.  Equal rows take
+    columns are passed on, but ``sequence_id`` and ``offset`` are set anew.  Offsets within a sequence leave no gaps.  Equal rows take
     places of their own, and an empty table gives no rows.
     """
-    pieces = stored(pieces, "pieces")
+    passed_on = [F.col(f"`{c}`") for c in pieces.columns if c.lower() not in ("sequence_id", "offset")]
+    pieces = stored(pieces.select("doc_id", "start", "length", F.struct(*passed_on).alias("piece")), "pieces")
     spark = pieces.sparkSession
     # One row for each length: bounded by the capacity.
     histogram = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
@@ -119,7 +120,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     ranked = dealt.withColumn("rank", F.row_number().over(own)).join(stored(ahead, "ranks-ahead"), ["length", "share"])
     place = _places(plan_packs(histogram, capacity))
     return (ranked.withColumn("place", place("length", F.col("ahead") + F.col("rank") - 1))
-            .select(*pieces.columns, "place.sequence_id", "place.offset"))
+            .select("piece.*", "place.sequence_id", "place.offset"))
 
 
 def pack_documents(docs: DataFrame, tokenizer: bytes) -> DataFrame:

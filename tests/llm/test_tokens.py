@@ -116,3 +116,14 @@ def test_packed_documents_hold_every_id_once(documents, json_tokenizer):
 def test_packing_nothing(spark):
     none = spark.createDataFrame([], "doc_id long, start long, length long")
     assert pack_pieces(none).count() == 0
+
+
+def test_other_columns_of_pieces_are_passed_on(spark):
+    names = ["rank", "share", "ahead", "place", "shares", "piece", "offset"]
+    pieces = spark.createDataFrame([(k, 0, 700, *[k + 77] * 7) for k in range(5)],
+                                   "doc_id long, start long, length long, " + ", ".join(f"{n} long" for n in names))
+    packed = pack_pieces(pieces)
+    assert packed.columns == ["doc_id", "start", "length", *names[:-1], "sequence_id", "offset"]
+    rows = packed.collect()
+    assert all(r[n] == r.doc_id + 77 for r in rows for n in names[:-1])
+    assert len({(r.sequence_id, r.offset) for r in rows}) == 5 and {r.offset for r in rows} == {0, 700}
