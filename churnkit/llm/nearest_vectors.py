@@ -7,6 +7,9 @@ violates least, whichever tree it is in.  How many leaves it takes is measured o
 sample, against brute force, so that hard data get more effort than easy data.  The vectors filed in the visited leaves are
 ranked again by exact distance.
 
+The trees don't grow with the table, so leaves do.  The task that searches a large leaf
+splits it again with trees of its own, and measures there how far a query has to look.
+
 Equal vectors are searched as one, so a vector that fills a third of the table costs as
 much as any other.
 """
@@ -29,6 +32,9 @@ TREES = 12
 LEAF_SIZE = 48              # sampled vectors in a leaf, about
 TARGET_RECALL = 0.96        # of the true neighbours within the sample, when setting the effort
 TRIAL_QUERIES = 64
+LARGE_LEAF = 8_000          # vectors from which on a leaf is split again
+LEAF_TREES = 4
+LEAF_RECALL = 0.98          # of the true neighbours within a large leaf
 SEARCHED_TOGETHER = 50_000  # vectors of one tree, and queries, that meet in one task, about
 SEED = 11
 
@@ -120,6 +126,26 @@ class Forest:
         return min(total, max(enough, 4 * k))
 
 
+class LargeLeaf:
+    """The vectors of one leaf, split again by a small forest."""
+
+    def __init__(self, vectors: np.ndarray, k: int):
+        own = vectors.astype(np.float32)
+        self.forest = Forest.fit(own, trees=LEAF_TREES)
+        self.visited = self.forest.effort(own, k, LEAF_RECALL)
+        filed = self.forest.leaves(own)
+        self.members = np.argsort(filed.ravel(), kind="stable") // filed.shape[1]
+        self.ends = np.cumsum(np.bincount(filed.ravel(), minlength=LEAF_TREES * self.forest.leaves_per_tree))
+        self.size = len(own)
+
+    def near(self, query: np.ndarray) -> np.ndarray:
+        """For every vector, whether it is in one of the small leaves nearest to the query."""
+        found = np.zeros(self.size, bool)
+        for leaf in self.forest.visit(query.astype(np.float32), self.visited):
+            found[self.members[self.ends[leaf - 1] if leaf else 0:self.ends[leaf]]] = True
+        return found
+
+
 def _random_line(vectors: np.ndarray, rng: np.random.Generator) -> np.ndarray:
     """A random direction, drawn towards those in which the vectors spread most."""
     line = rng.standard_normal(vectors.shape[1]).astype(np.float32)
@@ -146,7 +172,8 @@ def _matrix(column: pa.ChunkedArray | pa.Array, kind: type = np.float32) -> np.n
     return column.flatten().to_numpy(zero_copy_only=False).astype(kind).reshape(len(column), -1)
 
 
-def nearest(vectors: DataFrame, is_query: Column, k: int = 10, together: int = SEARCHED_TOGETHER) -> DataFrame:
+def nearest(vectors: DataFrame, is_query: Column, k: int = 10, together: int = SEARCHED_TOGETHER,
+            large_leaf: int = LARGE_LEAF) -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``k`` nearest other rows of every query.
 
     ``vectors`` has ``vec_id`` and ``embedding``; ``is_query`` picks the queries.  ``score``
@@ -154,7 +181,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, together: int = S
     ``vec_id``.  A query finds all other rows if they are at most ``k``.  Vectors that are
     NULL, zero, not finite, or not of the most common dimension take no part, nor do rows
     without an id.  Other columns are ignored.  About ``together`` vectors and as many
-    queries meet in one task.
+    queries meet in one task, and leaves of more than ``large_leaf`` vectors are split there.
     """
     rows = vectors.select("vec_id", "embedding", is_query.alias("asks")).where(
         F.col("vec_id").isNotNull() & usable(F.col("embedding")))
@@ -209,10 +236,16 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, together: int = S
         order = np.argsort(filed["leaf"].to_numpy(), kind="stable")
         leaf, point = filed["leaf"].to_numpy()[order], filed["point"].to_numpy()[order]
         there = _matrix(filed["embedding"], np.float64)[order] if len(order) else np.zeros((0, 1))
+        _, firsts, sizes = np.unique(leaf, return_index=True, return_counts=True)
+        split = [(slice(first, first + size), LargeLeaf(there[first:first + size], k))
+                 for first, size in zip(firsts, sizes) if size > large_leaf and asked.num_rows]
         found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
         queries = _matrix(asked["embedding"], np.float64) if asked.num_rows else []
         for name, here, visited in zip(asked["asked"].to_pylist(), queries, asked["leaves"]):
             wanted = np.isin(leaf, visited.values.to_numpy())
+            for own_rows, large in split:
+                if wanted[own_rows.start]:
+                    wanted[own_rows] = large.near(here)
             score = np.sqrt(((there[wanted] - here) ** 2).sum(axis=1))
             own = point[wanted]
             best = np.lexsort((own, score))[:k + 1] if len(own) <= 4 * k else _smallest(score, own, k + 1)

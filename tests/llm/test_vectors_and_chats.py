@@ -5,7 +5,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from churnkit.llm.chat_perspectives import rotate_perspectives
-from churnkit.llm.nearest_vectors import nearest
+from churnkit.llm.nearest_vectors import LargeLeaf, nearest
 
 
 def vectors(spark, rows):
@@ -43,6 +43,25 @@ def test_sharing_out_large_leaves_changes_nothing(spark):
     assert ask(together=7) == ask()
 
 
+def test_large_leaves_are_split_again(spark):
+    rng = np.random.default_rng(3)
+    # Clusters of forty vectors each.
+    centres = np.repeat(rng.standard_normal((500, 12)) * 5, 40, axis=0)
+    points = (centres + rng.standard_normal(centres.shape)).astype(np.float32)
+    leaf, hits, looked_at = LargeLeaf(points, 10), 0, 0
+    for query in points[::500]:
+        near = np.argsort(((points - query) ** 2).sum(axis=1))[:11]
+        found = leaf.near(query)
+        hits, looked_at = hits + found[near].sum(), looked_at + found.sum()
+    assert hits >= 0.95 * 11 * 40 and looked_at < 0.2 * 40 * len(points)
+
+    rows = [(k, v, "x") for k, v in enumerate(points[:4000].tolist())]
+    found = nearest(vectors(spark, rows), F.col("vec_id") % 200 == 0, large_leaf=20).collect()
+    hits = sum(len({r.vec_id for r in found if r.query_id == q} & {i for _, i in brute_force(rows, q, 10)})
+               for q in range(0, 4000, 200))
+    assert len(found) == 200 and hits >= 180
+
+
 def test_equal_vectors_and_vectors_without_direction(spark):
     rows = [(k, [1.0, 0.0], None) for k in range(40)] + [(50, [0.0, 2.0], None)]
     odd = [(60, None, None), (61, [0.0, 0.0], None), (62, [float("nan"), 1.0], None), (63, [None, 1.0], None),
