@@ -93,12 +93,15 @@ def drop_copies(docs: DataFrame, keep: str = "smallest") -> DataFrame:
     The row that stays is chosen as in :func:`mark_copies`; of repeated rows with
     the same id and text, one stays.
     """
-    rows = docs.select(F.struct(*[F.col(f"`{n}`") for n in docs.columns]).alias("row"), "doc_id", *text_key(F.col("text")))
+    row = F.struct(*[F.col(f"`{n}`") for n in docs.columns]).alias("row")
+    rows = docs.select(row, "doc_id", *text_key(F.col("text")))
     digests = stored(rows.select("doc_id", *TEXT_KEY, F.spark_partition_id().alias("run")), "digests")
-    kept = stored(merge_runs(digests, keep).select("keep_id", *[F.col(c).alias(f"kept_{c}") for c in TEXT_KEY]), "distinct-texts")
-    same = [F.col(c) == F.col(f"kept_{c}") for c in TEXT_KEY]
-    stay = rows.join(kept, [F.col("doc_id").eqNullSafe(F.col("keep_id")), *same], "left_semi")
-    return stay.groupBy("doc_id", *TEXT_KEY).agg(F.first("row").alias("row")).select("row.*")
+    own_id = [F.coalesce("doc_id", F.lit(0)).alias("id"), F.col("doc_id").isNull().alias("no_id")]
+    names = ["id", "no_id", *TEXT_KEY]
+    kept = stored(merge_runs(digests, keep).withColumnRenamed("keep_id", "doc_id").select(*own_id, *TEXT_KEY), "distinct-texts")
+    # The join finds the rows where the grouping has put them, so texts move once.
+    once = rows.select(*own_id, *TEXT_KEY, "row").groupBy(*names).agg(F.first("row").alias("row"))
+    return once.join(kept, names, "left_semi").select("row.*")
 
 
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
