@@ -261,16 +261,22 @@ def _judged(docs: DataFrame) -> DataFrame:
 def keep_known_languages(docs: DataFrame, languages: list[str] | None = None) -> DataFrame:
     """``docs`` that are in some language, and in one of ``languages`` if given.
 
+    ``lang`` then names the language that a document was found to be in, whatever it declared.
     Only texts without letters are in none: if no document declares a language, there are
     no names for the languages, but the documents stay.  Rows without an id can't be named,
-    so they stay too.
+    so they stay as they are.
     """
     found = _judged(docs)
     wrong = ~F.col("letters")
     if languages is not None:
         wrong = wrong | ~F.col("language").isin(languages)
-    rejected = stored(found.where(wrong).select("doc_id").distinct(), "language-rejects")
-    return docs.join(rejected, "doc_id", "left_anti").select(*[f"`{c}`" for c in docs.columns])
+    found = found.groupBy("doc_id").agg(F.bool_or(wrong).alias("wrong"), F.min(F.nullif("language", F.lit(UNKNOWN))).alias("found"))
+    # Only documents that go or get another language, so that texts needn't move to meet them.
+    declared = docs.select("doc_id", "lang").join(found, "doc_id")
+    changed = stored(declared.where(F.col("wrong") | ~F.col("found").eqNullSafe(F.coalesce("lang", F.lit("")))).select(
+        "doc_id", "wrong", "found").distinct(), "language-changes")
+    kept = docs.join(changed, "doc_id", "left").where(~F.coalesce("wrong", F.lit(False)))
+    return kept.select(*[F.coalesce("found", "lang").alias("lang") if c == "lang" else F.col(f"`{c}`") for c in docs.columns])
 
 
 def web_page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

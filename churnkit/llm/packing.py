@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StructType
 
 from churnkit.llm.common import read_table, stored, tokenizer_file
 from churnkit.llm.tokenizers_json import document_encoder
@@ -30,26 +31,30 @@ PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long"
 
 
 def tokenize_pieces(docs: DataFrame, tokenizer: bytes, capacity: int = CAPACITY,
-                    end_id: int = END_OF_DOCUMENT) -> DataFrame:
+                    end_id: int = END_OF_DOCUMENT, passed_on: tuple[str, ...] = ()) -> DataFrame:
     """Cut every document's ids, closed by ``end_id``, into pieces of ``capacity``.
 
-    Returns ``doc_id, start, length, ids, doc_tokens``; ``ids`` are little-endian
+    Returns ``doc_id, start, length, ids, doc_tokens`` and the columns ``passed_on``; ``ids`` are little-endian
     unsigned 32-bit integers.  NULL texts are empty and give the closing id alone.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = document_encoder(tokenizer)
         for batch in batches:
-            rows = []
+            rows, pieces = [], []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
                 ids = np.append(encode(text.as_py() or ""), np.uint32(end_id)).astype("<u4")
                 rows += [(doc_id, at, len(part := ids[at:at + capacity]), part.tobytes(), len(ids))
                          for at in range(0, len(ids), capacity)]
+                pieces.append(-(-len(ids) // capacity))
+            source = pa.array(np.repeat(np.arange(len(pieces)), pieces))
             columns = list(zip(*rows)) or [[]] * 5
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64()))],
-                ["doc_id", "start", "length", "ids", "doc_tokens"])
+                [*[pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64()))],
+                 *[batch.column(c).take(source) for c in passed_on]],
+                ["doc_id", "start", "length", "ids", "doc_tokens", *passed_on])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, PIECES)
+    schema = StructType([*StructType.fromDDL(PIECES), *docs.select(*passed_on).schema])
+    return docs.select(F.col("doc_id").cast("long"), "text", *passed_on).mapInArrow(run, schema)
 
 
 def plan_packs(histogram: dict[int, int], capacity: int) -> np.ndarray:
@@ -123,9 +128,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
             .select("piece.*", "place.sequence_id", "place.offset"))
 
 
-def pack_documents(docs: DataFrame, tokenizer: bytes) -> DataFrame:
-    """The training sequences of ``docs``: every piece with its ids and its place."""
-    return pack_pieces(tokenize_pieces(docs, tokenizer))
+def pack_documents(docs: DataFrame, tokenizer: bytes, passed_on: tuple[str, ...] = ()) -> DataFrame:
+    """The training sequences of ``docs``: every piece with its ids, its place and the columns ``passed_on``."""
+    return pack_pieces(tokenize_pieces(docs, tokenizer, passed_on=passed_on))
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that are in some language, whether or not it has a name."""
+    """Documents that are in some language, which ``lang`` names from here on if it has a name."""
     bound_batches(spark)
     return language_id.keep_known_languages(docs)
 
@@ -37,9 +37,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The token sequences to train on."""
+    """The token sequences to train on; ``lang`` tells each piece's language, to weigh languages by."""
     bound_batches(spark)
-    return packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json"))
+    return packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), passed_on=("lang",))
 
 
 STAGES = [
