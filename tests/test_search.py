@@ -1,9 +1,11 @@
 """Successive halving: its schedule on a known loss, and a small search on real folds."""
 
 import pytest
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
 
-from churnkit.ml import evaluation, search, split
-from churnkit.plans import feature_jobs
+from churnkit.ml import evaluation, models, search, split
+from churnkit.plans import feature_jobs, model_jobs
 
 SETTINGS = [{"x": k} for k in range(16)]
 
@@ -43,3 +45,23 @@ def test_settings_of_the_chosen_model_are_compared_on_left_out_users(spark, mid_
     kept = [r for r in rows if r.kept]
     assert len(kept) == 1 and "rate=0.3" in kept[0].setting
     assert min(losses.values()) < evaluation.constant_baseline(folds).first()["const_rate_log_loss"]
+
+
+def test_losses_by_round_are_those_of_shorter_fits(spark):
+    # Made-up rows: one value tells most labels.
+    rows = spark.range(400).select((F.col("id") % 7 < 3).cast("int").alias("is_churn"),
+                                   array_to_vector(F.array((F.col("id") % 9).cast("double"), (F.col("id") % 7 + F.col("id") % 4).cast("double"))).alias("features"))
+    by_round = evaluation.losses_by_round(models.gradient_boosting(6, 3).fit(rows), rows)
+    for rounds in (2, 6):
+        scored = models.churn_probability(models.gradient_boosting(rounds, 3).fit(rows).transform(rows))
+        assert by_round[rounds - 1] == pytest.approx(evaluation.log_loss(scored), abs=1e-9)
+
+
+def test_settings_that_differ_in_rounds_share_a_fit(spark, small_dir, monkeypatch):
+    fits = []
+    boosting = models.gradient_boosting
+    monkeypatch.setattr(model_jobs, "TUNING_GRID", [(1, 2, 0.1), (3, 2, 0.1)])
+    monkeypatch.setattr(models, "gradient_boosting", lambda *setting: fits.append(setting) or boosting(*setting))
+    rows = model_jobs.tune_categorical_boosting(spark, small_dir).collect()
+    assert fits == [(3, 2, 0.1)] * 5
+    assert [r.max_iter for r in sorted(rows, key=lambda r: -r.train_loss)] == [1, 3]
