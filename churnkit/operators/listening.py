@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnkit import sqlref as sq
 from churnkit.functions.aggregates import exact_sum
-from churnkit.functions.dates import parse_yyyymmdd
+from churnkit.functions.dates import month_start, parse_yyyymmdd
 from churnkit.operators.usage import SECONDS_PER_DAY
 from churnkit.schemas import PLAY_BUCKETS
 
@@ -28,13 +30,13 @@ def daily_history(*logs: DataFrame) -> DataFrame:
     of the rows' numbers, the least that the day can have had.  Rows without a calendar
     date or with impossible seconds are left out (see :func:`rejected_rows`).
     """
-    kept = [table.where(_reason().isNull()).distinct() for table in logs]
-    rows = kept[0]
-    for table in kept[1:]:
-        rows = rows.unionByName(table)
-    return rows.groupBy("msno", parse_yyyymmdd("date", strict=False).alias("day")).agg(
+    kept = [table.where(_reason().isNull()).withColumn("_table", F.lit(k)) for k, table in enumerate(logs)]
+    rows = (reduce(DataFrame.unionByName, kept).withColumn("day", parse_yyyymmdd("date", strict=False)).drop("date")
+            .withColumn("_month", month_start("day")))
+    # A user's month meets in one task: repeats go and days add up there, so rows travel once.
+    return rows.repartition("msno", "_month").distinct().groupBy("msno", "_month", "day").agg(
         F.count(F.lit(1)).alias("log_rows"), *[F.sum(F.col(c).cast("long")).alias(c) for c in PLAY_BUCKETS],
-        F.max("num_unq").cast("long").alias("num_unq"), exact_sum("total_secs").alias("total_secs"))
+        F.max("num_unq").cast("long").alias("num_unq"), exact_sum("total_secs").alias("total_secs")).drop("_month")
 
 
 def rejected_rows(**logs: DataFrame) -> DataFrame:

@@ -39,7 +39,9 @@ def daily_listening_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     logs = {name: read_input(spark, base_dir, name) for name in ("user_logs", "user_logs_history")}
     saved(spark, "listening_history_rejects", base_dir, listening.rejected_rows(**logs))
-    return saved(spark, "listening_history", base_dir, listening.daily_history(*logs.values()))
+    history = listening.daily_history(*logs.values())
+    # Side by side, the rows of a user take little space.
+    return saved(spark, "listening_history", base_dir, history.sortWithinPartitions("msno", "day"))
 
 
 def cohort_training_set(spark: SparkSession, base_dir: str) -> DataFrame:

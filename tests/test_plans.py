@@ -2,8 +2,9 @@
 
 import pytest
 
-from churnkit.operators import features, labelling, lookup, usage
-from churnkit.sources.tables import load_inputs
+from churnkit.operators import billing, cohorts, features, labelling, listening, lookup, usage
+from churnkit.ml.design import one_hot_long
+from churnkit.sources.tables import load_inputs, read_input
 
 
 def plan_of(df) -> str:
@@ -43,3 +44,8 @@ def test_top_k_keeps_k_rows_per_task(spark, small_dir):
     assert "TakeOrderedAndProject" in plan_of(usage.top_listening_days(t.user_logs))
     feats = features.user_features(t.churn_labels, t.members, t.user_logs, t.transactions)
     assert "TakeOrderedAndProject" in plan_of(lookup.sample_rows(feats, 10, 3))
+
+
+def test_listening_history_sends_rows_once(spark, small_dir):
+    logs = [read_input(spark, small_dir, name) for name in ("user_logs", "user_logs_history")]
+    assert plan_of(listening.daily_history(*logs)).count("Exchange hashpartitioning") == 1
