@@ -61,16 +61,19 @@ def listening_trend(labels: DataFrame, listening: DataFrame, start: dt.date = MA
     """Listening in the last ``days`` before expiry, and in as many days before those.
 
     ``labels`` (``msno, expiry_date, is_churn``) holds expiries from ``start`` to ``end``,
-    which lets the scan skip all other days.  Logs are summed per user and day before they
-    meet the cohort.  Users without any listening stay, with zeros.
+    which lets the scan skip all other days.  Logs are summed per user and day, and a user's
+    days of a month travel as one row to meet the cohort.  Users without any listening stay, with zeros.
     """
     since, until = to_yyyymmdd(start - dt.timedelta(2 * days)), to_yyyymmdd(end - dt.timedelta(1))
     daily = (plausible_days(listening.where(F.col("date").between(since, until)))
              .withColumn("day", parse_yyyymmdd("date", strict=False)).where("day is not null")
-             .groupBy("msno", "day").agg(F.sum(num_songs()).alias("songs"),
-                                         F.sum(F.col("total_secs").cast("decimal(38,9)")).alias("secs")))
+             .select("msno", "day", month_start("day").alias("month"), num_songs().alias("songs"), "total_secs")
+             .repartition("msno", "month").groupBy("msno", "month", "day")
+             .agg(F.sum("songs").alias("songs"), F.sum(F.col("total_secs").cast("decimal(38,9)")).alias("secs")))
+    monthly = daily.groupBy("msno", "month").agg(F.collect_list(F.struct("day", "songs", "secs")).alias("days"))
     ahead = F.datediff("expiry_date", "day")
-    joined = labels.select("msno", "expiry_date", "is_churn").join(daily, "msno", "left")
+    joined = (labels.select("msno", "expiry_date", "is_churn").join(monthly, "msno", "left")
+              .select("msno", "expiry_date", "is_churn", F.inline_outer("days")))
     spans = {"recent": ahead.between(1, days), "earlier": ahead.between(days + 1, 2 * days)}
     total = lambda span, c, kind: F.coalesce(F.sum(F.when(span, F.col(c))).cast(kind), F.lit(0).cast(kind))
     trend = joined.groupBy("msno", "expiry_date", "is_churn").agg(

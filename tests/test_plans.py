@@ -49,3 +49,10 @@ def test_top_k_keeps_k_rows_per_task(spark, small_dir):
 def test_listening_history_sends_rows_once(spark, small_dir):
     logs = [read_input(spark, small_dir, name) for name in ("user_logs", "user_logs_history")]
     assert plan_of(listening.daily_history(*logs)).count("Exchange hashpartitioning") == 1
+
+
+def test_days_of_a_month_meet_the_cohort_in_one_row(spark, small_dir, no_broadcast):
+    labels = read_input(spark, small_dir, "churn_labels").selectExpr("msno", "DATE '2017-03-10' AS expiry_date", "is_churn")
+    trend = cohorts.listening_trend(labels, read_input(spark, small_dir, "user_logs"))
+    above_join = [line for line in plan_of(trend).splitlines() if "Exchange hashpartitioning(msno" in line]
+    assert len(above_join) == 3 and not any(", day#" in line for line in above_join)
