@@ -55,7 +55,7 @@ def _save(earlier: list[str], part: str, churn_labels: DataFrame, members: DataF
         sums, months = (rows.join(keys, "msno", "left_semi") for rows in (sums, months))
     rows = features.assemble_features(
         keys, members, usage.usage_from_partials(usage.merge_partials(sums, ["msno"])),
-        billing.billing_rollup(_newest(months, "msno", "transaction_month")))
+        billing.billing_rollup(_newest(months, "msno", "transaction_month") if earlier else months))
     rows.select(*FEATURE_COLUMNS).write.parquet(f"{part}/features")
     return parts
 

@@ -56,3 +56,9 @@ def test_days_of_a_month_meet_the_cohort_in_one_row(spark, small_dir, no_broadca
     trend = cohorts.listening_trend(labels, read_input(spark, small_dir, "user_logs"))
     above_join = [line for line in plan_of(trend).splitlines() if "Exchange hashpartitioning(msno" in line]
     assert len(above_join) == 3 and not any(", day#" in line for line in above_join)
+
+
+def test_billing_rollup_sends_months_not_partial_modes(spark, small_dir):
+    monthly = billing.monthly_billing(load_inputs(spark, small_dir).transactions)
+    steps = [line for line in plan_of(billing.billing_rollup(monthly)).splitlines() if "Aggregate" in line or "Exchange" in line]
+    assert "partial_mode" in steps[1] and "Exchange" in steps[2]
