@@ -62,3 +62,16 @@ def test_billing_rollup_sends_months_not_partial_modes(spark, small_dir):
     monthly = billing.monthly_billing(load_inputs(spark, small_dir).transactions)
     steps = [line for line in plan_of(billing.billing_rollup(monthly)).splitlines() if "Aggregate" in line or "Exchange" in line]
     assert "partial_mode" in steps[1] and "Exchange" in steps[2]
+
+
+def test_channel_indicators_compute_their_users_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    users = spark.range(20, numPartitions=1).selectExpr("CAST(id AS STRING) AS msno", "CAST(id % 2 AS INT) AS registered_via")
+    assert one_hot_long(users.mapInPandas(count, users.schema)).count() == 40
+    assert seen.value == 20
