@@ -5,7 +5,7 @@ import os
 import pytest
 
 from churnkit.functions.numbers import to_numeric
-from churnkit.sources.discovery import discover_exports
+from churnkit.sources.discovery import discover_exports, read_text_columns
 from churnkit.sources.tables import read_csv_table, read_input, write_table
 
 
@@ -94,3 +94,18 @@ def test_types_are_learned_from_text(spark, scratch):
     saved = spark.read.parquet(f"{path}/typed/t.parquet")
     assert [t for _, t in saved.dtypes] == ["bigint", "double", "double", "string", "double", "double"]
     assert sorted(r.a for r in saved.collect()) == [-20, 1, 3] and {r.d for r in saved.collect()} == {" 7", "7", "x"}
+
+
+def test_large_exports_without_quotes_are_read_by_many_tasks(spark, scratch):
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        for name, odd in (("plain", ""), ("quoted", '"two\nlines",1\n')):     # made-up ids
+            path = os.path.join(scratch, f"{name}.csv")
+            with open(path, "w") as fh:
+                fh.write("msno,is_churn\n" + "".join(f"user{k},{k % 2}\n" for k in range(10_000)) + odd)
+            for rows in (read_csv_table(spark, path, "churn_labels"), read_text_columns(spark, path)):
+                assert rows.count() == rows.distinct().count() == 10_000 + bool(odd)
+                assert (rows.rdd.getNumPartitions() > 4) == (not odd)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
