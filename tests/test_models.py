@@ -100,3 +100,14 @@ def test_design_matrix_layout(spark, mid_dir):
     assert feats[-3:] == ["payment_method_most_common_mode", "is_auto_renew_mode", "is_cancel_mode"]
     assert feats[0].startswith("reg_via_")
     assert design.SCALED_NUMERICS == feats[-9:-3] if hasattr(design, "SCALED_NUMERICS") else True
+
+
+def test_training_rows_are_spread_evenly(spark):
+    """Made-up users: a fit passes over them many times, so no task may hold most of them, and none may be empty."""
+    users = spark.range(40_000).select(
+        F.concat(F.lit("user"), "id").alias("msno"), F.when(F.col("id") % 20 == 0, 1).otherwise(0).alias("is_churn"))
+    tasks = spark.sparkContext.defaultParallelism
+    for rows in (split.dealt_evenly(users, 40_000), split.stratified_folds(users, rows_per_bucket=1_000)):
+        sizes = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
+        assert len(sizes) == tasks and max(sizes) < 1.7 * 40_000 / tasks
+    assert split.dealt_evenly(users, 100 * split.ROWS_PER_TASK).rdd.getNumPartitions() == 100
