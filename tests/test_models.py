@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 
 from churnkit.ml import design, evaluation, models, split
 from churnkit.ml.stages import CenteredPCA, ChannelIndicators, PopulationScaler
+from churnkit.operators import features
 from churnkit.plans import feature_jobs, model_jobs
+from churnkit.sources.tables import load_inputs
 
 
 @pytest.fixture(scope="module")
@@ -111,3 +113,14 @@ def test_training_rows_are_spread_evenly(spark):
         sizes = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
         assert len(sizes) == tasks and max(sizes) < 1.7 * 40_000 / tasks
     assert split.dealt_evenly(users, 100 * split.ROWS_PER_TASK).rdd.getNumPartitions() == 100
+
+
+def test_both_lists_share_one_pass_over_the_events(spark, small_dir):
+    t = load_inputs(spark, small_dir)
+    events = t.members, t.user_logs, t.transactions
+    both = features.features_of_both_lists(t.churn_labels, t.submission, *events)
+    assert both._jdf.queryExecution().optimizedPlan().toString().count("total_secs#") == features.user_features(
+        t.churn_labels, *events)._jdf.queryExecution().optimizedPlan().toString().count("total_secs#")
+    for rows, expected in ((both.where("not to_score").drop("to_score"), features.user_features(t.churn_labels, *events)),
+                           (both.where("to_score").drop("to_score", "is_churn"), features.submission_features(t.submission, *events))):
+        assert sorted(map(str, rows.collect())) == sorted(map(str, expected.collect()))
