@@ -22,7 +22,8 @@ def copy_of(folder, target):
     """A folder of its own with the same raw tables."""
     os.makedirs(target)
     for name in INPUTS:
-        shutil.copy(os.path.join(folder, f"{name}.parquet"), target)
+        # Without the permissions: the original may be read-only, and tests write over the copy.
+        shutil.copyfile(os.path.join(folder, f"{name}.parquet"), os.path.join(target, f"{name}.parquet"))
     return str(target)
 
 
