@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from churnkit.operators import billing, features, usage
 from churnkit.schemas import FEATURE_COLUMNS
+from churnkit.session import checkpointed
 from churnkit.sources.tables import ChurnInputs
 
 
@@ -51,8 +52,8 @@ def _save(earlier: list[str], part: str, churn_labels: DataFrame, members: DataF
     sums, months = _rows(spark, parts, "usage"), _rows(spark, parts, "billing")
     if earlier:
         changed = _rows(spark, [part], "usage").select("msno").union(_rows(spark, [part], "billing").select("msno"))
-        keys = keys.join(changed, "msno", "left_semi")
-        sums, months = (rows.join(keys, "msno", "left_semi") for rows in (sums, months))
+        keys = checkpointed(keys.join(changed, "msno", "left_semi"))
+        months = months.join(keys, "msno", "left_semi")
     rows = features.assemble_features(
         keys, members, usage.usage_from_partials(usage.merge_partials(sums, ["msno"])),
         billing.billing_rollup(_newest(months, "msno", "transaction_month") if earlier else months))
@@ -66,8 +67,8 @@ def _changed_months(transactions: DataFrame, new_transactions: DataFrame) -> Dat
     Events are summed up by month before the join, so a user with very many of them is
     reduced in the scanning tasks.  Only the span of changed months is read.
     """
-    changed = billing.billing_events(new_transactions).select(
-        F.col("msno").alias("user"), F.col("transaction_month").alias("month")).distinct()
+    changed = checkpointed(billing.billing_events(new_transactions).select(
+        F.col("msno").alias("user"), F.col("transaction_month").alias("month")).distinct())
     first, last = changed.agg(F.min("month"), F.max("month")).first()
     within = F.col("transaction_date").isNull()
     if first:

@@ -51,6 +51,37 @@ def test_refresh_adds_only_users_with_new_events(spark, small_dir, scratch):
           features.user_features(t.churn_labels, t.members, t.user_logs, t.transactions))
 
 
+def test_refresh_computes_new_events_once(spark, small_dir, scratch):
+    t = load_inputs(spark, small_dir)
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    late = F.coalesce(F.col("transaction_date") > 20170301, F.lit(False))
+    parts = refresh.save_features(replace(t, transactions=t.transactions.where(~late)), f"{scratch}/first")
+    new = t.transactions.where(late)
+    refresh.add_arrival(parts, f"{scratch}/second", t.churn_labels, t.members, t.transactions,
+                        t.user_logs.limit(0), new.mapInPandas(count, new.schema))
+    assert seen.value == new.count() > 0
+
+
+def test_refresh_keeps_users_without_id_or_repeated(spark, small_dir, scratch):
+    t = load_inputs(spark, small_dir)
+    # Made up for the test: events and logs without a user, and a labelled user listed twice.
+    blank = lambda rows: rows.unionByName(rows.limit(5).withColumn("msno", F.lit(None).cast("string")))
+    heard = t.churn_labels.join(t.user_logs, "msno", "left_semi").orderBy("msno").limit(1)
+    labels = t.churn_labels.unionByName(heard).unionByName(heard.withColumn("msno", F.lit(None).cast("string")))
+    t = replace(t, churn_labels=labels, transactions=blank(t.transactions), user_logs=blank(t.user_logs))
+    parts = refresh.save_features(replace(t, user_logs=t.user_logs.limit(0)), f"{scratch}/first")
+    parts = refresh.add_arrival(parts, f"{scratch}/second", t.churn_labels, t.members, t.transactions,
+                                t.user_logs, t.transactions.limit(0))
+    _same(refresh.read_features(spark, parts),
+          features.user_features(t.churn_labels, t.members, t.user_logs, t.transactions))
+
+
 def test_ingest_quarantines_odd_rows(spark, scratch):
     # Made-up raw rows: a blank id, an impossible date and a flag of 2.
     rows = [("a", 41, 30, 99, 99, 1, 20170101, 20170201, 0),
