cohort_training_set: scan events once for labels, count features of cohort users only

Symptom: the labels scanned the billing events twice, and features were summed up for every user although only cohort users are kept.
Evidence: over the sf0.1 tables the query read 1,641,697 rows with 3 scans of the transactions, wrote 75 MB of shuffle and took 2,512 CPU seconds a GB for 3,698 rows of output.
Fix: windows over each user's reduced events find the record in force and the renewal, in place of a join of two scans; user-months meet the saved labels before they are rolled up.
Effect: at 1 GB of input CPU 1104 -> 926 s, shuffle 8.54 -> 4.51 GB, spill 0.00 -> 0.00 GB, read 4.28 -> 3.56 GB, longest task 23 -> 24 s, peak JVM execution memory of a task 336 -> 268 MB; at 6 GB of input CPU 5936 -> 3524 s, shuffle 53.05 -> 28.11 GB, spill 0.00 -> 0.00 GB, read 25.65 -> 21.34 GB, longest task 31 -> 25 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1298 -> 776 s, shuffle 8.53 -> 4.50 GB, spill 0.00 -> 0.00 GB, read 4.10 -> 3.38 GB, longest task 25 -> 21 s, peak JVM execution memory of a task 336 -> 268 MB.

@@ -17,6 +17,7 @@ from churnkit.operators.usage import (
     USAGE_ROLLUP_SQL, merge_partials, plausible_days, usage_from_partials, usage_partials, with_play_measures,
 )
 from churnkit.schemas import FEATURE_COLUMNS
+from churnkit.session import checkpointed
 
 FEBRUARY, MARCH = dt.date(2017, 2, 1), dt.date(2017, 3, 1)
 COHORT_COLUMNS = ["cohort_month", *FEATURE_COLUMNS]
@@ -40,14 +41,14 @@ def cohort_training_set(transactions: DataFrame, members: DataFrame, listening:
 
     The label is derived from billing, and the features see only activity before the
     cohort's month.  Logs and events are read once for all cohorts: they are reduced to
-    user-months first, and only those are counted for every cohort that they precede.
+    user-months first, and only those of cohort users are counted, for every cohort that
+    they precede.
     """
-    labels = monthly_churn_labels(transactions, first, last).select("cohort_month", "msno", "is_churn")
+    labels = checkpointed(monthly_churn_labels(transactions, first, last).select("cohort_month", "msno", "is_churn"))
     limit, keys = to_yyyymmdd(last), ("cohort_month", "msno")
-    cohorts = F.sequence(F.lit(first), F.lit(last), F.expr("INTERVAL 1 MONTH"))
 
     def known_to(rows: DataFrame, month: str) -> DataFrame:
-        return rows.withColumn("cohort_month", F.explode(F.filter(cohorts, lambda m: m > F.col(month))))
+        return rows.join(labels.select(*keys), "msno").where(F.col("cohort_month") > F.col(month))
 
     usage = known_to(monthly_usage_partials(listening.where(F.col("date") < limit)), "activity_month")
     billing = known_to(dated_billing(transactions.where(F.col("transaction_date") < limit)), "transaction_month")

@@ -39,6 +39,11 @@ def test_latest_event_is_hash_aggregated(spark, small_dir):
     assert "HashAggregate" in plan and "SortAggregate" not in plan
 
 
+def test_monthly_labels_read_the_events_once(spark, small_dir):
+    plan = plan_of(labelling.monthly_churn_labels(load_inputs(spark, small_dir).transactions))
+    assert plan.count("FileScan parquet") == 1
+
+
 def test_top_k_keeps_k_rows_per_task(spark, small_dir):
     t = load_inputs(spark, small_dir)
     assert "TakeOrderedAndProject" in plan_of(usage.top_listening_days(t.user_logs))
