@@ -88,29 +88,30 @@ def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float],
     return picked.select("column_name", "p", (F.col("a") + F.col("share") * (F.col("b") - F.col("a"))).alias("value")).union(empty)
 
 
-def grouped_medians(rows: DataFrame, keys: list[str], value: str, accuracy: int = 10_000) -> DataFrame:
+def grouped_medians(rows: DataFrame, keys: list[str], value: str, accuracy: int = 200) -> DataFrame:
     """The exact median of ``value`` for every combination of ``keys``, NULLs skipped.
 
-    Works like :func:`exact_quantiles` for many groups at once: a sketch of each group
-    brackets its middle, and only the distinct values inside the bracket are ordered.
-    Groups without values give no row.  ``rows`` is read twice; the number of groups has to
-    be small, as each task keeps one sketch for each.
+    Values are counted in narrow spans first, about ``accuracy`` of them for each e-fold of the
+    value.  Only the distinct values of the span that holds the middle are ordered.  Counts need
+    little memory, where a sketch of each of many groups makes Spark sort all rows.
+    Groups without values give no row.  ``rows`` is read twice; the number of groups has to be
+    small, as their middle spans are sent to every task.
     """
-    values = rows.select(*keys, F.col(value).alias("v")).where(F.col("v").isNotNull())
-    margin = 4.0 / accuracy
-    bounds = values.groupBy(*keys).agg(
-        F.percentile_approx("v", [0.5 - margin, 0.5 + margin], accuracy).alias("b"), F.count("v").alias("n"))
-    placed = values.join(F.broadcast(bounds), keys)
-    # Values below the bracket become one row, ahead of those inside.
-    inside = F.when(F.col("v") >= F.col("b")[0], F.col("v"))
-    counted = (placed.where(F.col("v") <= F.col("b")[1]).groupBy(*keys, inside.alias("at"))
-               .agg(F.count("v").alias("count"), F.first("n").alias("n")))
-    end = F.sum("count").over(Window.partitionBy(*keys).orderBy(F.col("at").asc_nulls_first()))
-    ranked = counted.withColumn("end", end).where("at is not null")
+    v = F.col("v").cast("double")
+    values = (rows.select(*keys, F.col(value).alias("v")).where(F.col("v").isNotNull())
+              .withColumn("span", F.rint(F.signum(v) * F.log1p(F.abs(v)) * accuracy)))
+    group = Window.partitionBy(*keys)
+    spans = (values.groupBy(*keys, "span").agg(F.count("v").alias("count"))
+             .withColumn("before", F.sum("count").over(group.orderBy("span")) - F.col("count"))
+             .withColumn("n", F.sum("count").over(group)))
+    lower, upper = F.floor((F.col("n") - 1) / 2), F.floor(F.col("n") / 2)
+    middle = spans.where((F.col("before") <= upper) & (F.col("before") + F.col("count") > lower)).drop("count")
+    counted = (values.join(F.broadcast(middle), [*keys, "span"]).groupBy(*keys, "span", "before", "n", "v")
+               .agg(F.count("v").alias("count")))
+    end = F.col("before") + F.sum("count").over(Window.partitionBy(*keys, "span").orderBy("v"))
+    ranked = counted.withColumn("end", end)
 
     def ranked_at(rank):
-        held = (rank < F.col("end")) & (rank >= F.col("end") - F.col("count"))
-        return F.coalesce(F.max(F.when(held, F.col("at"))), F.raise_error(F.lit("a median lies outside its bracket")).cast("double"))
+        return F.max(F.when((rank < F.col("end")) & (rank >= F.col("end") - F.col("count")), F.col("v")))
 
-    lower, upper = F.floor((F.col("n") - 1) / 2), F.floor(F.col("n") / 2)
     return ranked.groupBy(*keys).agg(((ranked_at(lower) + ranked_at(upper)) / 2).alias("median"))

@@ -43,6 +43,20 @@ def test_grouped_medians(spark):
     assert {r["g"]: r["median"] for r in grouped_medians(rows, ["g"], "v", accuracy=1000).collect()} == expected
 
 
+def test_grouped_medians_of_odd_values(spark):
+    groups = {"negative": [-3.5, -2.0, -2.0, -0.001, 7.0], "even": [-1.0, 1e9], "zeros": [0.0, -0.0, 0.0, 1e-9],
+              "missing": [None, 4.0, None], "empty": [None], "endless": [1.0, float("inf"), float("nan")]}
+    rows = spark.createDataFrame([(g, v) for g, vs in groups.items() for v in vs], "g string, v double")
+    assert {r["g"]: r["median"] for r in grouped_medians(rows, ["g"], "v").collect()} == {
+        "negative": -2.0, "even": (1e9 - 1) / 2, "zeros": 0.0, "missing": 4.0, "endless": float("inf")}
+
+
+def test_grouped_medians_sort_no_raw_rows(spark):
+    rows = spark.range(100).selectExpr("id % 3 AS g", "CAST(id AS DOUBLE) AS v")
+    plan = grouped_medians(rows, ["g"], "v")._jdf.queryExecution().executedPlan().toString()
+    assert "ObjectHashAggregate" not in plan and "SortAggregate" not in plan
+
+
 def test_shuffling_moves_values_and_changes_only_one_column(spark):
     users = spark.range(200).select(
         F.col("id").cast("string").alias("msno"), (F.col("id") % 2).cast("int").alias("is_churn"),
